@@ -86,20 +86,3 @@ def cap_weights(entities: DataFrame, limit: float | Column, group_cols=(),
         weighted = weighted.drop(_GROUP)
     return weighted
 
-
-def iterative_cap(values: list[float], limit: float, max_rounds: int = 10_000) -> list[float]:
-    """Plain-Python clip-and-redistribute loop, for checking small inputs."""
-    total = sum(values)
-    weights = [v / total for v in values]
-    for _ in range(max_rounds):
-        if max(weights) <= limit + 1e-15:
-            break
-        clipped = [min(w, limit) for w in weights]
-        excess = sum(w - c for w, c in zip(weights, clipped))
-        free = [i for i, c in enumerate(clipped) if c < limit]
-        free_total = sum(values[i] for i in free)
-        weights = list(clipped)
-        if free_total > 0:
-            for i in free:
-                weights[i] = clipped[i] + values[i] / free_total * excess
-    return weights

@@ -89,10 +89,18 @@ def month_end_weights(panel: DataFrame, limit: float = INDEX_LIMIT, group_cols=(
 
 def attach_rebalance_weights(panel: DataFrame, bond_weights: DataFrame,
                              group_cols=()) -> DataFrame:
-    """Panel rows with ``rebalance_weight`` set on month-end rows."""
-    g = list(group_cols)
-    w = bond_weights.select(*g, "bond_id", "dt", F.col("weight").alias("rebalance_weight"))
-    return panel.join(w, [*g, "bond_id", "dt"], "left")
+    """Panel rows with ``rebalance_weight`` set on month-end rows.
+
+    ``bond_weights`` are the panel's own month-end rows with their weight,
+    so the other panel rows are appended to them instead of joining the
+    whole panel on (bond, day): the per-bond windows that follow then
+    shuffle the panel once.
+    """
+    cols = panel.columns
+    month_end = bond_weights.select(*cols, F.col("weight").alias("rebalance_weight"))
+    others = (panel.where(~F.col("is_month_end"))
+              .withColumn("rebalance_weight", F.lit(None).cast("double")))
+    return others.unionByName(month_end)
 
 
 def bond_return_frame(panel: DataFrame, group_cols=()) -> DataFrame:

@@ -31,6 +31,7 @@ from bondlab.operators.returns import (INDEX_LIMIT, MAX_DAYS_TO_MATURITY, attach
 from bondlab.operators.shares import share_of_total as share_op
 from bondlab.plans.history import WINDOW_END, WINDOW_START, history_rows
 from bondlab.plans.universe import SCREEN_INDEX, YIELD_FLOOR, screened_universe
+from bondlab.session import checkpoint_dir
 from bondlab.sources.schemas import QUOTE_FIELDS
 from bondlab.sources.tables import BondTables
 
@@ -85,8 +86,12 @@ class IndexRun:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return build_panel(self.t, self.universe, self.start, self.end, self.calendar_name,
-                           self.floor, self.group_cols)
+        """The panel, checkpointed once: weights, returns and reports all
+        read it, and the quote scan and fill run a single time."""
+        checkpoint_dir(self.t.spark)
+        panel = build_panel(self.t, self.universe, self.start, self.end, self.calendar_name,
+                            self.floor, self.group_cols)
+        return panel.checkpoint(eager=True)
 
     @cached_property
     def _weights(self) -> tuple[DataFrame, DataFrame]:
