@@ -237,3 +237,146 @@ def quote_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = f"{store_root(spark, root)}/quote_stream"
     return run_quote_upsert(spark, root, f"{base}/table", f"{base}/_checkpoint",
                             glob="bond_quotes.parquet", max_files_per_trigger=1)
+
+
+# Reference SQL (DuckDB, source tables as views) stating what each job returns.
+# The forward fill is an ASOF join here, independent of the window used above.
+
+QUOTES_WITHIN_LIFE_SQL = """
+SELECT q.bond_id, q.src, q.dt, q.px_mid, q.loaded_at
+FROM bond_quotes q JOIN bond_master m USING (bond_id)
+WHERE q.dt >= m.issue_date
+  AND q.dt <= coalesce(m.called_date, m.stated_maturity, m.first_call_date)
+"""
+
+QUOTE_RESTATEMENT_AUDIT_SQL = """
+WITH loads AS (SELECT DISTINCT bond_id, src, dt, loaded_at, px_mid FROM bond_quotes),
+g AS (
+  SELECT bond_id, src, dt, count(*) AS loads, min(loaded_at) AS first_loaded_at,
+         max(loaded_at) AS last_loaded_at, arg_min_null(px_mid, loaded_at) AS first_px,
+         arg_max_null(px_mid, loaded_at) AS last_px
+  FROM loads GROUP BY bond_id, src, dt)
+SELECT *, first_px IS DISTINCT FROM last_px AS changed FROM g WHERE loads >= 2
+"""
+
+_CALENDAR_CTE = """
+all_days AS (
+  SELECT CAST(d AS DATE) AS dt FROM (
+    SELECT unnest(generate_series(
+      CAST(date_trunc('month', (SELECT min(dt) FROM bond_quotes)) - INTERVAL 2 MONTH AS TIMESTAMP),
+      CAST(date_trunc('month', (SELECT max(dt) FROM bond_quotes)) + INTERVAL 1 MONTH
+           - INTERVAL 1 DAY AS TIMESTAMP),
+      INTERVAL 1 DAY)) AS d)),
+flags AS (
+  SELECT dt, date_trunc('month', dt) AS month,
+         dayofweek(dt) NOT IN (0, 6)
+         AND dt NOT IN (SELECT holiday_date FROM market_holidays WHERE calendar_name = 'HK')
+           AS is_business
+  FROM all_days),
+months AS (SELECT month, max(CASE WHEN is_business THEN dt END) AS month_end
+           FROM flags GROUP BY month),
+cal AS (
+  SELECT f.dt, f.is_business, m.month_end, p.month_end AS prev_month_end,
+         coalesce(f.dt = m.month_end, false) AS is_month_end
+  FROM flags f JOIN months m USING (month)
+  LEFT JOIN months p ON p.month = f.month - INTERVAL 1 MONTH)"""
+
+QUOTE_SPAN_CALENDAR_SQL = f"""
+WITH {_CALENDAR_CTE}
+SELECT dt, is_business, month_end, prev_month_end, is_month_end FROM cal
+WHERE dt >= date_trunc('month', (SELECT min(dt) FROM bond_quotes)) - INTERVAL 1 MONTH
+"""
+
+QUOTE_DAY_MONTH_END_SQL = f"""
+WITH {_CALENDAR_CTE}
+SELECT DISTINCT q.dt, c.month_end, c.prev_month_end
+FROM bond_quotes q JOIN cal c USING (dt)
+"""
+
+CARRIED_QUOTES_SQL = """
+WITH latest AS (
+  SELECT bond_id, src, dt, px_mid, ytm FROM bond_quotes
+  QUALIFY row_number() OVER (PARTITION BY bond_id, src, dt ORDER BY loaded_at DESC) = 1),
+pairs AS (SELECT DISTINCT bond_id, src FROM bond_quotes),
+days AS (
+  SELECT p.bond_id, p.src, CAST(unnest(generate_series(
+           CAST((SELECT min(dt) FROM bond_quotes) AS TIMESTAMP),
+           CAST((SELECT max(dt) FROM bond_quotes) AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS dt
+  FROM pairs p)
+SELECT d.bond_id, d.src, d.dt, q.dt AS quote_dt, q.px_mid, q.ytm
+FROM days d ASOF LEFT JOIN latest q
+  ON d.bond_id = q.bond_id AND d.src = q.src AND d.dt >= q.dt
+"""
+
+_HISTORY_CTE = """
+universe AS (
+  SELECT bond_id, issue_date,
+         coalesce(called_date, stated_maturity, first_call_date) AS effective_maturity
+  FROM bond_master
+  WHERE bond_id IN (SELECT bond_id FROM index_members WHERE index_id = 'HYASIA')
+    AND issue_date IS NOT NULL
+    AND coalesce(called_date, stated_maturity, first_call_date) IS NOT NULL),
+latest AS (
+  SELECT bond_id, src, dt, px_mid, px_bid, px_ask, z_spread, oas_duration, ytm
+  FROM bond_quotes WHERE src IN ('BGN', 'BVAL')
+  QUALIFY row_number() OVER (PARTITION BY bond_id, src, dt ORDER BY loaded_at DESC) = 1),
+spans AS (
+  SELECT bond_id, greatest(issue_date, DATE '2018-10-01') AS lo,
+         least(effective_maturity, DATE '2019-09-30') AS hi FROM universe),
+bond_days AS (
+  SELECT bond_id, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP),
+                                              INTERVAL 1 DAY)) AS DATE) AS dt
+  FROM spans WHERE lo <= hi),
+days AS (
+  SELECT b.bond_id, s.src, b.dt FROM bond_days b
+  JOIN (VALUES ('BGN'), ('BVAL')) AS s(src) ON true),
+filled AS (
+  SELECT d.bond_id, d.src, d.dt, q.px_mid, q.px_bid, q.px_ask, q.z_spread, q.oas_duration, q.ytm
+  FROM days d ASOF LEFT JOIN latest q
+    ON d.bond_id = q.bond_id AND d.src = q.src AND d.dt >= q.dt),
+gaps AS (
+  SELECT bond_id, count(*) AS gap_days FROM filled
+  WHERE src = 'BGN' AND px_mid IS NULL GROUP BY bond_id),
+history AS (
+  SELECT f.* FROM filled f LEFT JOIN gaps g USING (bond_id)
+  WHERE (g.bond_id IS NULL AND f.src = 'BGN')
+     OR (g.bond_id IS NOT NULL AND f.src = 'BVAL' AND f.px_mid IS NOT NULL))"""
+
+GAP_BONDS_SQL = f"WITH {_HISTORY_CTE} SELECT bond_id, gap_days FROM gaps"
+
+COMPLETE_FIRST_SOURCE_SQL = f"""
+WITH {_HISTORY_CTE}
+SELECT bond_id, dt, px_mid FROM filled
+WHERE src = 'BGN' AND bond_id NOT IN (SELECT bond_id FROM gaps)
+"""
+
+HISTORY_SOURCE_SQL = f"WITH {_HISTORY_CTE} SELECT bond_id, dt, src AS source, px_mid FROM history"
+
+DENSE_PRICE_HISTORY_SQL = f"""
+WITH {_HISTORY_CTE}
+SELECT bond_id, dt, px_mid, px_bid, px_ask, z_spread, oas_duration, ytm FROM history
+"""
+
+VALID_CURRENT_QUOTES_SQL = """
+WITH checked AS (
+  SELECT q.*, m.bond_id IS NOT NULL AS known, m.issue_date AS life_start,
+         coalesce(m.called_date, m.stated_maturity, m.first_call_date) AS life_end
+  FROM bond_quotes q LEFT JOIN bond_master m USING (bond_id)),
+valid AS (
+  SELECT * FROM checked
+  WHERE known AND src IN ('BGN', 'BVAL')
+    AND NOT coalesce(px_bid > px_ask, false)
+    AND NOT coalesce(isnan(px_mid) OR px_mid <= 0, false)
+    AND NOT coalesce(isnan(px_bid) OR px_bid <= 0, false)
+    AND NOT coalesce(isnan(px_ask) OR px_ask <= 0, false)
+    AND NOT coalesce(dt < life_start, false) AND NOT coalesce(dt > life_end, false))
+SELECT bond_id, src, dt, px_mid, px_bid, px_ask, z_spread, oas_duration, ytm, loaded_at
+FROM valid
+QUALIFY row_number() OVER (PARTITION BY bond_id, src, dt ORDER BY loaded_at DESC) = 1
+"""
+
+LATEST_QUOTE_PER_KEY_SQL = """
+SELECT bond_id, src, dt, px_mid, px_bid, px_ask, z_spread, oas_duration, ytm, loaded_at
+FROM bond_quotes
+QUALIFY row_number() OVER (PARTITION BY bond_id, src, dt ORDER BY loaded_at DESC) = 1
+"""

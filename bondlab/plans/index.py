@@ -29,8 +29,9 @@ from bondlab.operators.returns import (INDEX_LIMIT, MAX_DAYS_TO_MATURITY, attach
                                        bond_return_frame, chain_levels, index_mtd,
                                        month_end_weights)
 from bondlab.operators.shares import share_of_total as share_op
-from bondlab.plans.history import WINDOW_END, WINDOW_START, history_rows
+from bondlab.plans.history import _CALENDAR_CTE, _HISTORY_CTE, WINDOW_END, WINDOW_START, history_rows
 from bondlab.plans.universe import SCREEN_INDEX, YIELD_FLOOR, screened_universe
+from bondlab.plans.weighting import redistribution_sql
 from bondlab.session import checkpoint_dir
 from bondlab.sources.schemas import QUOTE_FIELDS
 from bondlab.sources.tables import BondTables
@@ -231,3 +232,160 @@ def rebased_index_series(spark: SparkSession, root: str) -> DataFrame:
         F.col("index_level").alias("level"),
         (F.try_divide(F.col("index_level"), F.lag("index_level").over(order)) - 1)
         .alias("daily_change"))
+
+
+# Reference SQL (DuckDB, source tables as views) stating what each job returns.
+
+
+def days360_sql(a: str, b: str) -> str:
+    """30/360 bond-basis days from date expression ``a`` to ``b``."""
+    d1 = f"least(day({a}), 30)"
+    d2 = f"(CASE WHEN day({b}) = 31 AND least(day({a}), 30) = 30 THEN 30 ELSE day({b}) END)"
+    return (f"(360 * (year({b}) - year({a})) + 30 * (month({b}) - month({a})) "
+            f"+ {d2} - {d1})")
+
+
+_PANEL_CTE = f"""{_HISTORY_CTE}, {_CALENDAR_CTE},
+live AS (
+  SELECT m.bond_id, m.ticker, m.coupon, m.amount, m.stated_maturity, s.yld
+  FROM bond_master m JOIN bond_snapshot s USING (bond_id)
+  WHERE m.bond_id IN (SELECT bond_id FROM index_members WHERE index_id = 'HYASIA')
+    AND s.yld IS NOT NULL AND NOT isnan(s.yld) AND s.yld >= 4),
+panel AS (
+  SELECT h.bond_id, l.ticker, h.dt, c.month_end, c.is_month_end, c.prev_month_end, h.px_mid,
+         l.coupon, l.amount, l.stated_maturity, l.yld, h.ytm, h.z_spread, h.oas_duration
+  FROM history h JOIN live l USING (bond_id) JOIN cal c USING (dt)
+  WHERE c.is_business AND h.dt < l.stated_maturity)"""
+
+_WEIGHTS_CTE = f"""{_PANEL_CTE},
+me AS (
+  SELECT p.*, CAST({days360_sql("p.dt", "p.stated_maturity")} AS INTEGER) AS days360
+  FROM panel p WHERE p.is_month_end),
+me_flags AS (
+  SELECT *, coalesce(days360 <= 720, false) AS short_dated,
+         coalesce(days360 <= 720, false) AND ticker IS NOT NULL AND px_mid IS NOT NULL
+           AND NOT isnan(px_mid) AND amount IS NOT NULL AND NOT isnan(amount) AS eligible
+  FROM me),
+me_values AS (SELECT *, CASE WHEN eligible THEN px_mid * amount / 100 END AS market_value
+              FROM me_flags),
+ents AS (SELECT dt AS grp, ticker AS e, sum(market_value) AS cap FROM me_values
+         WHERE eligible GROUP BY dt, ticker),
+{redistribution_sql("ents", "0.05")},
+bond_w AS (
+  SELECT v.*, CASE WHEN v.eligible THEN v.market_value * c.w / nullif(c.cap, 0) ELSE 0 END
+           AS weight
+  FROM me_values v LEFT JOIN capped c ON c.grp = v.dt AND c.e = v.ticker)"""
+
+_RETURNS_CTE = f"""{_WEIGHTS_CTE},
+weighted AS (
+  SELECT p.*, b.weight AS rebalance_weight FROM panel p
+  LEFT JOIN bond_w b ON b.bond_id = p.bond_id AND b.dt = p.dt),
+r1 AS (SELECT *, min(CASE WHEN is_month_end THEN dt END) OVER (PARTITION BY bond_id)
+                   AS first_rebalance FROM weighted),
+r2 AS (SELECT *, coalesce(min(CASE WHEN dt > first_rebalance THEN prev_month_end END)
+                              OVER (PARTITION BY bond_id), first_rebalance) AS anchor FROM r1),
+r3 AS (SELECT *, CASE WHEN dt >= anchor
+                      THEN coupon * {days360_sql("anchor", "dt")} / 360.0 END AS accrued FROM r2),
+r4 AS (SELECT *, CASE WHEN dt >= anchor THEN px_mid + accrued END AS value FROM r3),
+r5 AS (
+  SELECT *,
+    last_value(CASE WHEN is_month_end AND dt >= anchor THEN {{'dt': dt, 'v': value}} END
+               IGNORE NULLS) OVER w AS base,
+    last_value(CASE WHEN is_month_end THEN {{'dt': dt, 'w': rebalance_weight}} END
+               IGNORE NULLS) OVER w AS held
+  FROM r4
+  WINDOW w AS (PARTITION BY bond_id ORDER BY dt
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+returns AS (
+  SELECT *, CASE WHEN dt > anchor THEN base.dt END AS base_dt,
+         CASE WHEN dt > anchor THEN value / nullif(base.v, 0) END AS factor,
+         CASE WHEN dt > first_rebalance THEN held.dt END AS rebalance_dt,
+         CASE WHEN dt > first_rebalance THEN held.w END AS weight
+  FROM r5),
+daily AS (
+  SELECT dt, any_value(prev_month_end) AS month_end, any_value(is_month_end) AS is_month_end,
+         CASE WHEN count(weight * factor) = count(*) THEN sum(weight * factor) END AS mtd_return,
+         sum(weight) AS weight_covered
+  FROM returns WHERE dt > first_rebalance GROUP BY dt),
+levels AS (
+  SELECT *, 100 * mtd_return * CASE
+      WHEN count(CASE WHEN is_month_end THEN 1 END) OVER w
+           = count(CASE WHEN is_month_end THEN mtd_return END) OVER w
+      THEN coalesce(product(CASE WHEN is_month_end THEN mtd_return END) OVER w, 1) END
+      AS index_level
+  FROM daily
+  WINDOW w AS (ORDER BY dt ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))"""
+
+LIVE_BUSINESS_DAY_PANEL_SQL = f"""
+WITH {_PANEL_CTE}
+SELECT bond_id, ticker, dt, month_end, is_month_end, px_mid, coupon, amount, stated_maturity, yld
+FROM panel
+"""
+
+MONTH_END_TENOR_SQL = f"""
+WITH RECURSIVE {_WEIGHTS_CTE}
+SELECT dt, bond_id, ticker, days360, days360 / 360.0 AS years_to_maturity,
+       short_dated AS eligible
+FROM me_flags
+"""
+
+MONTH_END_BOND_WEIGHTS_SQL = f"""
+WITH RECURSIVE {_WEIGHTS_CTE}
+SELECT dt, bond_id, ticker, market_value, weight FROM bond_w
+"""
+
+ISSUER_WEIGHTS_BY_DATE_SQL = f"""
+WITH RECURSIVE {_WEIGHTS_CTE}
+SELECT grp AS dt, e AS ticker, cap AS market_value, raw_w AS raw_weight, w AS weight FROM capped
+"""
+
+CAP_BREACH_BY_DATE_SQL = f"""
+WITH RECURSIVE {_WEIGHTS_CTE}
+SELECT grp AS dt, count(*) AS issuers, max(raw_w) AS max_raw_weight,
+       max(raw_w) > 0.05 AS breach, count(*) * 0.05 >= 1 AS feasible, sum(w) AS weight_sum
+FROM capped GROUP BY grp
+"""
+
+ELIGIBLE_VALUE_SHARE_SQL = f"""
+WITH RECURSIVE {_WEIGHTS_CTE}
+SELECT dt, bond_id, market_value,
+       market_value / nullif(sum(market_value) OVER (PARTITION BY dt), 0) AS share
+FROM bond_w WHERE market_value IS NOT NULL
+"""
+
+POSITIVE_HOLDINGS_SQL = f"""
+WITH RECURSIVE {_WEIGHTS_CTE}
+SELECT bond_id, ticker, weight FROM bond_w WHERE dt = DATE '2019-03-29' AND weight > 0
+"""
+
+HELD_WEIGHTS_SQL = f"""
+WITH RECURSIVE {_RETURNS_CTE}
+SELECT bond_id, dt, rebalance_dt, weight FROM returns WHERE dt > first_rebalance
+"""
+
+ACCRUED_VALUE_SQL = f"""
+WITH RECURSIVE {_RETURNS_CTE}
+SELECT bond_id, dt, anchor, accrued, value FROM returns WHERE dt >= anchor
+"""
+
+BOND_MTD_FACTOR_SQL = f"""
+WITH RECURSIVE {_RETURNS_CTE}
+SELECT bond_id, dt, base_dt, factor FROM returns WHERE dt > anchor
+"""
+
+INDEX_MTD_RETURN_SQL = f"""
+WITH RECURSIVE {_RETURNS_CTE}
+SELECT dt, month_end, mtd_return, weight_covered FROM daily
+"""
+
+INDEX_LEVEL_SQL = f"""
+WITH RECURSIVE {_RETURNS_CTE}
+SELECT dt, month_end, mtd_return, weight_covered, index_level FROM levels
+"""
+
+REBASED_LEVEL_SQL = f"""
+WITH RECURSIVE {_RETURNS_CTE}
+SELECT CAST(row_number() OVER (ORDER BY dt) AS INTEGER) AS position, dt,
+       index_level AS level, index_level / lag(index_level) OVER (ORDER BY dt) - 1 AS daily_change
+FROM levels
+"""

@@ -198,3 +198,167 @@ def id_crosswalk(spark: SparkSession, root: str) -> DataFrame:
             .select("bond_id", "ticker", "obligor_id", "local_code",
                     F.coalesce("has_obligor_rating", F.lit(False)).alias("has_obligor_rating"),
                     "local_rating"))
+
+
+# Reference SQL (DuckDB, source tables as views) stating what each job returns.
+# DuckDB's regular expressions also take the first matching alternative.
+
+_LABELS_CTE = """
+labels AS (
+  SELECT bond_id, 'sp' AS agency, sp AS label FROM agency_ratings
+  UNION ALL SELECT bond_id, 'moody', moody FROM agency_ratings
+  UNION ALL SELECT bond_id, 'fitch', fitch FROM agency_ratings
+  UNION ALL SELECT bond_id, 'composite', composite FROM agency_ratings)"""
+
+_GENERAL = r"'\*[+-]?|-u|-1|NR|WR|WD|pi|[()uPe ]'"
+
+_SCORES_CTE = _LABELS_CTE + f""",
+cleaned AS (SELECT bond_id, agency, label,
+                   regexp_replace(label, {_GENERAL}, '', 'g') AS cleaned FROM labels),
+scores AS (
+  SELECT c.bond_id, c.agency, c.cleaned, s.score FROM cleaned c
+  LEFT JOIN credit_scale s ON s.scale_name = 'offshore' AND s.rating = c.cleaned)"""
+
+_CANONICAL_CTE = """
+canon AS (SELECT score, min(rating) AS rating FROM credit_scale
+          WHERE scale_name = 'offshore' AND canonical GROUP BY score)"""
+
+AGENCY_LABELS_SQL = f"WITH {_LABELS_CTE} SELECT bond_id, agency, label FROM labels"
+
+GENERAL_CLEAN_SQL = f"""
+WITH {_LABELS_CTE}
+SELECT bond_id, agency, label AS raw, regexp_replace(label, {_GENERAL}, '', 'g') AS cleaned
+FROM labels
+"""
+
+PER_AGENCY_CLEAN_SQL = f"""
+WITH {_LABELS_CTE}
+SELECT bond_id, agency, label AS raw,
+       CASE agency
+         WHEN 'moody' THEN regexp_replace(label, '\\*-|NR|WR|[()uPe ]', '', 'g')
+         WHEN 'sp' THEN regexp_replace(label, '\\*-?|NR|[u ]', '', 'g')
+         ELSE regexp_replace(label, '\\*-?|NR|WD|[u ]', '', 'g') END AS cleaned
+FROM labels
+"""
+
+OFFSHORE_SCORES_SQL = f"WITH {_SCORES_CTE} SELECT bond_id, agency, cleaned, score FROM scores"
+
+LOWEST_BOND_RATING_SQL = f"""
+WITH {_SCORES_CTE}, {_CANONICAL_CTE},
+low AS (SELECT bond_id, min(score) AS min_score FROM scores GROUP BY bond_id)
+SELECT l.bond_id, l.min_score, CASE WHEN l.min_score IS NULL THEN 'unrated' ELSE c.rating END
+       AS rating
+FROM low l LEFT JOIN canon c ON c.score = l.min_score
+"""
+
+ISSUER_COUNTRY_RANGE_SQL = f"""
+WITH {_SCORES_CTE}
+SELECT m.ticker, m.country, max(s.score) AS max_score, min(s.score) AS min_score,
+       count(DISTINCT CASE WHEN s.score IS NOT NULL THEN s.bond_id END) AS rated_bonds
+FROM scores s JOIN bond_master m USING (bond_id)
+WHERE s.agency IN ('sp', 'moody', 'fitch')
+GROUP BY m.ticker, m.country
+"""
+
+ISSUER_RANGE_FOUR_AGENCIES_SQL = f"""
+WITH {_LABELS_CTE},
+cleaned AS (
+  SELECT bond_id, CASE agency
+    WHEN 'moody' THEN regexp_replace(label, '\\*-|NR|WR|[()uPe ]', '', 'g')
+    WHEN 'sp' THEN regexp_replace(label, '\\*-?|NR|[u ]', '', 'g')
+    ELSE regexp_replace(label, '\\*-?|NR|WD|[u ]', '', 'g') END AS cleaned FROM labels),
+per_bond AS (
+  SELECT c.bond_id, max(s.score) AS mx, min(s.score) AS mn FROM cleaned c
+  LEFT JOIN credit_scale s ON s.scale_name = 'offshore' AND s.rating = c.cleaned
+  GROUP BY c.bond_id)
+SELECT m.ticker, max(p.mx) AS max_score, min(p.mn) AS min_score
+FROM per_bond p JOIN bond_master m USING (bond_id)
+WHERE m.ticker IS NOT NULL GROUP BY m.ticker
+"""
+
+_MASTER_SCORES_CTE = _SCORES_CTE + """,
+master_scores AS (
+  SELECT m.bond_id, m.ticker, s.score FROM bond_master m
+  LEFT JOIN scores s ON s.bond_id = m.bond_id AND s.agency IN ('sp', 'moody', 'fitch')
+  WHERE m.ticker IS NOT NULL)"""
+
+HIGH_YIELD_BAND_ISSUERS_SQL = f"""
+WITH {_MASTER_SCORES_CTE}
+SELECT ticker, max(score) AS max_score, min(score) AS min_score FROM master_scores
+GROUP BY ticker HAVING max(score) < 21 AND min(score) > 14
+"""
+
+ISSUER_CONSENSUS_RATING_SQL = f"""
+WITH {_MASTER_SCORES_CTE}, {_CANONICAL_CTE},
+cons AS (SELECT ticker, coalesce(CAST(round_even(avg(score), 0) AS INTEGER), 15) AS score,
+                count(score) AS n_scores FROM master_scores GROUP BY ticker)
+SELECT c.ticker, c.score, k.rating, c.n_scores FROM cons c LEFT JOIN canon k USING (score)
+"""
+
+INDEX_ISSUER_POOL_SQL = f"""
+WITH {_SCORES_CTE},
+foreign_bonds AS (
+  SELECT m.bond_id, m.ticker, m.country FROM bond_master m
+  WHERE m.bond_id IN (SELECT bond_id FROM index_members WHERE index_id = 'HYASIA')
+    AND m.country IS NOT NULL AND m.country <> 'CN' AND m.capital_tier = ''
+    AND NOT coalesce(contains(m.payment_rank, 'Subordinated'), false)),
+ranges AS (
+  SELECT f.ticker, f.country, max(s.score) AS mx, min(s.score) AS mn
+  FROM foreign_bonds f JOIN scores s ON s.bond_id = f.bond_id
+  WHERE s.agency IN ('sp', 'moody', 'fitch') GROUP BY f.ticker, f.country)
+SELECT ticker, sector FROM issuers WHERE list_name = 'domestic'
+UNION ALL
+SELECT ticker, 'NON CHINA' FROM ranges WHERE mx IS NOT NULL AND mx < 21 AND mn > 14
+"""
+
+_ONSHORE_CTE = r"""
+bonds AS (
+  SELECT bond_id, ticker, obligor_id, local_code FROM bond_master
+  WHERE ticker IS NOT NULL
+    AND bond_id IN (SELECT bond_id FROM index_members WHERE index_id = 'HYCHINA')),
+ob AS (SELECT b.ticker, o.* FROM bonds b JOIN obligor_ratings o USING (obligor_id)),
+ol AS (
+  SELECT ticker, agency_1 AS label FROM ob UNION ALL SELECT ticker, agency_2 FROM ob
+  UNION ALL SELECT ticker, agency_3 FROM ob UNION ALL SELECT ticker, agency_4 FROM ob
+  UNION ALL SELECT ticker, agency_5 FROM ob),
+primary_scores AS (
+  SELECT l.ticker, max(s.score) AS primary_score FROM ol l
+  LEFT JOIN credit_scale s ON s.scale_name = 'onshore'
+   AND s.rating = trim(regexp_replace(l.label, '\*[+-]?|-u|-1|NR|WR|WD|pi|[()uPe ]', '', 'g'))
+  GROUP BY l.ticker),
+secondary_scores AS (
+  SELECT b.ticker, max(s.score) AS secondary_score FROM bonds b
+  JOIN local_ratings r USING (local_code)
+  LEFT JOIN credit_scale s ON s.scale_name = 'onshore' AND s.rating = nullif(r.rating, 'NaN')
+  GROUP BY b.ticker),
+tickers AS (SELECT DISTINCT ticker FROM bonds),
+both_sources AS (
+  SELECT t.ticker, p.primary_score, q.secondary_score FROM tickers t
+  LEFT JOIN primary_scores p USING (ticker) LEFT JOIN secondary_scores q USING (ticker))"""
+
+ONSHORE_SOURCE_FALLBACK_SQL = f"""
+WITH {_ONSHORE_CTE}
+SELECT ticker, primary_score, secondary_score, coalesce(primary_score, secondary_score) AS score,
+       CASE WHEN primary_score IS NOT NULL THEN 'primary'
+            WHEN secondary_score IS NOT NULL THEN 'secondary' END AS source
+FROM both_sources
+"""
+
+BEST_ONSHORE_RATING_SQL = f"""
+WITH {_ONSHORE_CTE},
+canon AS (SELECT score, min(rating) AS rating FROM credit_scale
+          WHERE scale_name = 'onshore' AND canonical GROUP BY score),
+rated AS (SELECT ticker, coalesce(primary_score, secondary_score) AS score FROM both_sources)
+SELECT r.ticker, r.score, c.rating FROM rated r LEFT JOIN canon c USING (score)
+WHERE r.score IS NOT NULL
+"""
+
+BOND_ID_CROSSWALK_SQL = """
+SELECT m.bond_id, m.ticker, m.obligor_id, m.local_code,
+       EXISTS (SELECT 1 FROM obligor_ratings o WHERE o.obligor_id = m.obligor_id
+               AND (o.agency_1 IS NOT NULL OR o.agency_2 IS NOT NULL OR o.agency_3 IS NOT NULL
+                    OR o.agency_4 IS NOT NULL OR o.agency_5 IS NOT NULL)) AS has_obligor_rating,
+       (SELECT nullif(l.rating, 'NaN') FROM local_ratings l WHERE l.local_code = m.local_code)
+         AS local_rating
+FROM bond_master m
+"""

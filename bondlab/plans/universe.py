@@ -172,3 +172,92 @@ def top_yield_per_issuer(spark: SparkSession, root: str) -> DataFrame:
     bonds = (t.bond_master.select("bond_id", "ticker")
              .join(t.bond_snapshot.select("bond_id", "yld"), "bond_id"))
     return top_per_group(bonds, "ticker", "yld").select("ticker", "bond_id", "yld")
+
+
+# Reference SQL (DuckDB, source tables as views) stating what each job returns.
+
+HOME_FOREIGN_SPLIT_SQL = """
+SELECT bond_id, country, CASE WHEN country = 'CN' THEN 'home' ELSE 'foreign' END AS region
+FROM bond_master WHERE country IS NOT NULL
+"""
+
+INDEX_MEMBER_BONDS_SQL = """
+SELECT bond_id, ticker FROM bond_master
+WHERE bond_id IN (SELECT bond_id FROM index_members WHERE index_id = 'HYASIA')
+"""
+
+UNCLASSIFIED_HOME_ISSUERS_SQL = """
+SELECT DISTINCT m.ticker FROM bond_master m
+WHERE m.bond_id IN (SELECT bond_id FROM index_members WHERE index_id = 'HYASIA')
+  AND m.country = 'CN' AND m.ticker IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM issuers i WHERE i.ticker = m.ticker AND i.sector IS NOT NULL)
+"""
+
+EFFECTIVE_MATURITY_SQL = """
+SELECT bond_id, coalesce(called_date, stated_maturity, first_call_date) AS effective_maturity
+FROM bond_master
+"""
+
+SCREENED_MASTER_SQL = """
+SELECT bond_id, ticker, name, coupon, amount, issue_date, stated_maturity,
+       coalesce(called_date, stated_maturity, first_call_date) AS effective_maturity,
+       country, pricing_source
+FROM bond_master
+WHERE bond_id IN (SELECT bond_id FROM index_members WHERE index_id = 'HYASIA')
+"""
+
+UNEXCLUDED_BONDS_SQL = "SELECT bond_id, ticker FROM bond_master"
+
+SENIOR_BONDS_SQL = """
+SELECT bond_id, ticker, capital_tier, payment_rank FROM bond_master
+WHERE capital_tier = '' AND NOT coalesce(contains(payment_rank, 'Subordinated'), false)
+"""
+
+YEARS_TO_MATURITY_30_360_SQL = """
+WITH d AS (
+  SELECT bond_id, DATE '2019-09-30' AS d1, stated_maturity AS d2,
+         least(day(DATE '2019-09-30'), 30) AS day1, day(stated_maturity) AS day2
+  FROM bond_master WHERE stated_maturity IS NOT NULL)
+SELECT bond_id,
+       CAST(360 * (year(d2) - year(d1)) + 30 * (month(d2) - month(d1))
+            + CASE WHEN day2 = 31 AND day1 = 30 THEN 30 ELSE day2 END - day1 AS INTEGER) AS days360,
+       (360 * (year(d2) - year(d1)) + 30 * (month(d2) - month(d1))
+            + CASE WHEN day2 = 31 AND day1 = 30 THEN 30 ELSE day2 END - day1) / 360.0 AS years
+FROM d
+"""
+
+SLEEVE_OF_BOND_SQL = """
+SELECT m.bond_id, m.ticker, i.sector,
+       CASE WHEN i.sector = 'PROPERTY' THEN 'property'
+            WHEN i.sector = 'NON CHINA' THEN 'foreign' ELSE 'other' END AS sleeve
+FROM bond_master m JOIN issuers i ON i.ticker = m.ticker
+WHERE i.sector IS NOT NULL
+"""
+
+BOND_MARKET_VALUE_SQL = """
+SELECT m.bond_id, m.ticker, s.price, m.amount, s.price * m.amount / 100 AS market_value
+FROM bond_master m JOIN bond_snapshot s USING (bond_id)
+"""
+
+YIELD_FLOOR_SQL = """
+SELECT bond_id, price, yld, duration FROM bond_snapshot
+WHERE yld IS NOT NULL AND NOT isnan(yld) AND yld >= 4
+"""
+
+ISSUER_MARKET_VALUE_SQL = """
+WITH b AS (
+  SELECT m.ticker, s.price * m.amount / 100 AS mv
+  FROM bond_master m JOIN bond_snapshot s USING (bond_id)
+  WHERE m.ticker IS NOT NULL),
+i AS (SELECT ticker, count(*) AS bonds, sum(mv) AS market_value FROM b
+      WHERE mv IS NOT NULL AND NOT isnan(mv) GROUP BY ticker)
+SELECT ticker, bonds, market_value, market_value / sum(market_value) OVER () AS raw_weight FROM i
+"""
+
+TOP_YIELD_BONDS_SQL = """
+WITH b AS (
+  SELECT m.ticker, m.bond_id, s.yld FROM bond_master m JOIN bond_snapshot s USING (bond_id)
+  WHERE m.ticker IS NOT NULL AND s.yld IS NOT NULL AND NOT isnan(s.yld))
+SELECT ticker, bond_id, yld FROM b
+WHERE yld = (SELECT max(yld) FROM b b2 WHERE b2.ticker = b.ticker)
+"""

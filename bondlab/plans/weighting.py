@@ -89,3 +89,68 @@ def capped_weights_with_sector(spark: SparkSession, root: str,
     bonds = sector_entities(t, valued_bonds(t, floor=None))
     return issuer_caps(bonds, limit, ("sector", "ticker")).select(
         "sector", "ticker", "market_value", "weight")
+
+
+# Reference SQL (DuckDB, source tables as views) stating what each job returns.
+# Capping is written as the clip-and-redistribute loop itself (a recursive
+# query run for a fixed number of rounds), independent of the closed form.
+
+CAP_ROUNDS = 80
+
+
+def redistribution_sql(source: str, limit_sql: str, rounds: int = CAP_ROUNDS) -> str:
+    """CTE text ``rounds`` over ``source(grp, e, cap)``: the weighting loop."""
+    return f"""
+rounds(step, grp, e, cap, lim, w) AS (
+  SELECT 0, grp, e, cap, {limit_sql}, cap / sum(cap) OVER (PARTITION BY grp) FROM {source}
+  UNION ALL
+  SELECT step + 1, grp, e, cap, lim,
+         CASE WHEN w >= lim THEN lim
+              ELSE w + cap / sum(CASE WHEN w < lim THEN cap END) OVER (PARTITION BY grp)
+                       * sum(greatest(w - lim, 0)) OVER (PARTITION BY grp) END
+  FROM rounds WHERE step < {rounds}),
+capped AS (
+  SELECT grp, e, cap, lim, w, cap / sum(cap) OVER (PARTITION BY grp) AS raw_w
+  FROM rounds WHERE step = {rounds})"""
+
+
+_VALUED_CTE = """
+valued AS (
+  SELECT m.bond_id, m.ticker, s.price * m.amount / 100 AS market_value
+  FROM bond_master m JOIN bond_snapshot s USING (bond_id)
+  WHERE m.ticker IS NOT NULL AND s.price IS NOT NULL AND NOT isnan(s.price)
+    AND m.amount IS NOT NULL AND NOT isnan(m.amount)
+    AND s.yld IS NOT NULL AND NOT isnan(s.yld) AND s.yld >= 4),
+ents AS (SELECT 'all' AS grp, ticker AS e, sum(market_value) AS cap FROM valued GROUP BY ticker)"""
+
+CAPPED_ISSUER_WEIGHTS_SQL = f"""
+WITH RECURSIVE {_VALUED_CTE}, {redistribution_sql("ents", "0.02")}
+SELECT e AS ticker, cap AS market_value, raw_w AS raw_weight, w AS weight, w = lim AS capped
+FROM capped
+"""
+
+BOND_SPLIT_WEIGHTS_SQL = f"""
+WITH RECURSIVE {_VALUED_CTE}, {redistribution_sql("ents", "0.02")}
+SELECT v.bond_id, v.ticker, v.market_value, c.w * v.market_value / nullif(c.cap, 0) AS weight
+FROM valued v JOIN capped c ON c.e = v.ticker
+"""
+
+ISSUER_WEIGHT_RANKING_SQL = f"""
+WITH RECURSIVE {_VALUED_CTE}, {redistribution_sql("ents", "0.02")}
+SELECT CAST(row_number() OVER (ORDER BY raw_w DESC, e ASC) AS INTEGER) AS position,
+       e AS ticker, raw_w AS raw_weight, w AS weight
+FROM capped
+"""
+
+SECTOR_ISSUER_ENTITY_WEIGHTS_SQL = f"""
+WITH RECURSIVE valued AS (
+  SELECT m.ticker, i.sector, s.price * m.amount / 100 AS market_value
+  FROM bond_master m JOIN bond_snapshot s USING (bond_id)
+  LEFT JOIN issuers i ON i.ticker = m.ticker
+  WHERE m.ticker IS NOT NULL AND s.price IS NOT NULL AND NOT isnan(s.price)
+    AND m.amount IS NOT NULL AND NOT isnan(m.amount)),
+ents AS (SELECT 'all' AS grp, {{'sector': sector, 'ticker': ticker}} AS e,
+                sum(market_value) AS cap FROM valued GROUP BY sector, ticker),
+{redistribution_sql("ents", "0.02")}
+SELECT e.sector AS sector, e.ticker AS ticker, cap AS market_value, w AS weight FROM capped
+"""

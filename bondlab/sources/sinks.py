@@ -44,10 +44,17 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0)
 
 
+def _csv_writer(df: DataFrame):
+    """Headed single-file CSV that keeps text exactly as it is (blanks too)."""
+    return (df.coalesce(1).write.mode("overwrite").option("header", True)
+            .option("nullValue", "").option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False))
+
+
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a headed CSV folder for spreadsheets; nulls are written blank."""
-    (df.coalesce(1).write.mode("overwrite").option("header", True)
-       .option("nullValue", "").option("emptyValue", "").csv(path))
+    _csv_writer(df).csv(path)
     return df.sparkSession.read.option("header", True).schema(df.schema).csv(path)
 
 
@@ -65,8 +72,7 @@ def write_report_bundle(tables: Mapping[str, DataFrame], folder: str,
         spark = table.sparkSession
         writer = table.write.mode("overwrite")
         if fmt == "csv":
-            table.coalesce(1).write.mode("overwrite").option("header", True) \
-                .option("nullValue", "").option("emptyValue", "").csv(path)
+            _csv_writer(table).csv(path)
             stored = spark.read.option("header", True).schema(table.schema).csv(path)
         else:
             writer.parquet(path)

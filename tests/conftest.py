@@ -7,14 +7,11 @@ data sets; it has no default.
 from __future__ import annotations
 
 import os
-import sys
 import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from bondlab.session import build_session  # noqa: E402
+from bondlab.session import build_session
 
 
 def data_dir(name: str) -> str:
@@ -43,7 +40,7 @@ def small_root():
 
 @pytest.fixture(scope="session")
 def odd_root():
-    path = os.path.join(os.path.dirname(os.environ["TEST_DATA_DIR"].rstrip("/")), "odd")
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     if not os.path.isdir(path):
-        pytest.skip("no odd data set beside the test data")
+        pytest.skip("no odd data set in the test data folder")
     return path
