@@ -257,10 +257,15 @@ panel AS (
   FROM history h JOIN live l USING (bond_id) JOIN cal c USING (dt)
   WHERE c.is_business AND h.dt < l.stated_maturity)"""
 
-_WEIGHTS_CTE = f"""{_PANEL_CTE},
+def month_end_weights_sql(panel: str = "panel", group: str = "", limit: str = "0.05") -> str:
+    """CTE text from ``panel`` rows to ``bond_w``: the tenor screen, the
+    capping loop per (group, date) and the split over bonds."""
+    grp = f"{{'g': {group}, 'dt': dt}}" if group else "dt"
+    vgrp = f"{{'g': v.{group}, 'dt': v.dt}}" if group else "v.dt"
+    return f"""
 me AS (
   SELECT p.*, CAST({days360_sql("p.dt", "p.stated_maturity")} AS INTEGER) AS days360
-  FROM panel p WHERE p.is_month_end),
+  FROM {panel} p WHERE p.is_month_end),
 me_flags AS (
   SELECT *, coalesce(days360 <= 720, false) AS short_dated,
          coalesce(days360 <= 720, false) AND ticker IS NOT NULL AND px_mid IS NOT NULL
@@ -268,13 +273,16 @@ me_flags AS (
   FROM me),
 me_values AS (SELECT *, CASE WHEN eligible THEN px_mid * amount / 100 END AS market_value
               FROM me_flags),
-ents AS (SELECT dt AS grp, ticker AS e, sum(market_value) AS cap FROM me_values
-         WHERE eligible GROUP BY dt, ticker),
-{redistribution_sql("ents", "0.05")},
+ents AS (SELECT {grp} AS grp, ticker AS e, sum(market_value) AS cap FROM me_values
+         WHERE eligible GROUP BY ALL),
+{redistribution_sql("ents", limit)},
 bond_w AS (
   SELECT v.*, CASE WHEN v.eligible THEN v.market_value * c.w / nullif(c.cap, 0) ELSE 0 END
            AS weight
-  FROM me_values v LEFT JOIN capped c ON c.grp = v.dt AND c.e = v.ticker)"""
+  FROM me_values v LEFT JOIN capped c ON c.grp = {vgrp} AND c.e = v.ticker)"""
+
+
+_WEIGHTS_CTE = f"{_PANEL_CTE}, {month_end_weights_sql()}"
 
 _RETURNS_CTE = f"""{_WEIGHTS_CTE},
 weighted AS (

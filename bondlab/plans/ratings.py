@@ -295,21 +295,22 @@ cons AS (SELECT ticker, coalesce(CAST(round_even(avg(score), 0) AS INTEGER), 15)
 SELECT c.ticker, c.score, k.rating, c.n_scores FROM cons c LEFT JOIN canon k USING (score)
 """
 
-INDEX_ISSUER_POOL_SQL = f"""
-WITH {_SCORES_CTE},
+_POOL_CTE = _SCORES_CTE + """,
 foreign_bonds AS (
   SELECT m.bond_id, m.ticker, m.country FROM bond_master m
   WHERE m.bond_id IN (SELECT bond_id FROM index_members WHERE index_id = 'HYASIA')
     AND m.country IS NOT NULL AND m.country <> 'CN' AND m.capital_tier = ''
     AND NOT coalesce(contains(m.payment_rank, 'Subordinated'), false)),
-ranges AS (
+foreign_ranges AS (
   SELECT f.ticker, f.country, max(s.score) AS mx, min(s.score) AS mn
   FROM foreign_bonds f JOIN scores s ON s.bond_id = f.bond_id
-  WHERE s.agency IN ('sp', 'moody', 'fitch') GROUP BY f.ticker, f.country)
-SELECT ticker, sector FROM issuers WHERE list_name = 'domestic'
-UNION ALL
-SELECT ticker, 'NON CHINA' FROM ranges WHERE mx IS NOT NULL AND mx < 21 AND mn > 14
-"""
+  WHERE s.agency IN ('sp', 'moody', 'fitch') GROUP BY f.ticker, f.country),
+pool AS (
+  SELECT ticker, sector FROM issuers WHERE list_name = 'domestic'
+  UNION ALL
+  SELECT ticker, 'NON CHINA' FROM foreign_ranges WHERE mx IS NOT NULL AND mx < 21 AND mn > 14)"""
+
+INDEX_ISSUER_POOL_SQL = f"WITH {_POOL_CTE} SELECT ticker, sector FROM pool"
 
 _ONSHORE_CTE = r"""
 bonds AS (

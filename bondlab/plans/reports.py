@@ -17,6 +17,7 @@ from bondlab.plans.history import WINDOW_END, WINDOW_START
 from bondlab.session import checkpoint_dir, store_root
 from bondlab.sources.sinks import write_report_bundle
 from bondlab.sources.tables import BondTables
+from bondlab.plans import index as _index_sql
 
 
 def rebalance_dates(t: BondTables, calendar_name: str = "HK", start=WINDOW_START,
@@ -123,3 +124,54 @@ def report_bundle_export(spark: SparkSession, root: str) -> DataFrame:
         "consensus_rating": consensus_rating(spark, root),
     }
     return write_report_bundle(tables, f"{store_root(spark, root)}/reports/bundle")
+
+
+# Reference SQL (DuckDB, source tables as views) stating what each job returns.
+
+_PIVOT_DATES = ("2018-10-31", "2018-11-30", "2018-12-31", "2019-01-31", "2019-02-28",
+                "2019-03-29", "2019-04-30", "2019-05-31", "2019-06-28", "2019-07-31",
+                "2019-08-29", "2019-09-30")
+
+
+def _pivot_sql(key: str, source: str, fill_zero: bool) -> str:
+    cells = []
+    for d in _PIVOT_DATES:
+        cell = f"sum(CASE WHEN dt = DATE '{d}' THEN weight END)"
+        if fill_zero:
+            cell = f"coalesce({cell}, 0)"
+        cells.append(f"{cell} AS w_{d.replace('-', '_')}")
+    dates = ", ".join(f"DATE '{d}'" for d in _PIVOT_DATES)
+    return (f"SELECT {key}, " + ", ".join(cells) +
+            f" FROM {source} WHERE dt IN ({dates}) GROUP BY {key}")
+
+
+_STATS_SELECT = """
+SELECT dt,
+  coalesce(sum(CASE WHEN NOT isnan(weight * ytm) THEN weight * ytm END), 0) / 100 AS index_yield,
+  round_even(coalesce(sum(CASE WHEN NOT isnan(weight * z_spread) THEN weight * z_spread END), 0),
+             0) AS spread,
+  round_even(coalesce(sum(CASE WHEN NOT isnan(weight * oas_duration)
+                               THEN weight * oas_duration END), 0), 2) AS duration
+FROM bond_w GROUP BY dt
+"""
+
+INDEX_STATISTICS_SQL = f"WITH RECURSIVE {_index_sql._WEIGHTS_CTE} {_STATS_SELECT}"
+
+BOND_WEIGHT_MATRIX_SQL = (f"WITH RECURSIVE {_index_sql._WEIGHTS_CTE} "
+                          + _pivot_sql("bond_id", "bond_w", True))
+
+ISSUER_WEIGHT_MATRIX_SQL = (f"WITH RECURSIVE {_index_sql._WEIGHTS_CTE} "
+                            + _pivot_sql("ticker", "bond_w", False))
+
+SECTOR_WEIGHT_MATRIX_SQL = (
+    f"WITH RECURSIVE {_index_sql._WEIGHTS_CTE}, sector_w AS ("
+    "SELECT b.*, i.sector FROM bond_w b LEFT JOIN issuers i ON i.ticker = b.ticker) "
+    + _pivot_sql("sector", "sector_w", False))
+
+ORACLE_CASES = {
+    "index_statistics": (index_statistics, INDEX_STATISTICS_SQL),
+    "index_report": (index_report, INDEX_STATISTICS_SQL),
+    "pivot_bond_weights": (pivot_bond_weights, BOND_WEIGHT_MATRIX_SQL),
+    "pivot_issuer_weights": (pivot_issuer_weights, ISSUER_WEIGHT_MATRIX_SQL),
+    "pivot_sector_weights": (pivot_sector_weights, SECTOR_WEIGHT_MATRIX_SQL),
+}
