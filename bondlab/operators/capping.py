@@ -73,7 +73,15 @@ def cap_weights(entities: DataFrame, limit: float | Column, group_cols=(),
         F.first("_cap_total").alias("_cap_total"),
         F.first("_cap_n").alias("_cap_n"))
 
-    weighted = entities.join(F.broadcast(lam), groups)
+    if groups == [_GROUP]:
+        # One group: lambda, total and count are three numbers, so they are
+        # read once and used as literals instead of joining a one-row table.
+        one = lam.first()
+        weighted = (entities.withColumn("_cap_lambda", F.lit(one["_cap_lambda"]).cast("double"))
+                    .withColumn("_cap_total", F.lit(one["_cap_total"]).cast("double"))
+                    .withColumn("_cap_n", F.lit(one["_cap_n"]).cast("long")))
+    else:
+        weighted = entities.join(F.broadcast(lam), groups)
     scaled = F.col("_cap_lambda") * value
     weighted = (weighted
                 .withColumn("raw_weight", F.try_divide(value, F.col("_cap_total")))

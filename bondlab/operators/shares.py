@@ -5,21 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY = "_share_group"
-
 
 def share_of_total(df: DataFrame, value_col: str, group_cols=(), out: str = "share") -> DataFrame:
     """Add ``out = value / sum(value)`` over the group (null for a zero total).
 
     The totals are an aggregate with map-side combine, one row per group
     (dates, sleeves or indices, never bonds), broadcast back by equi-join.
+    Without groups the total is one number.
     """
     groups = list(group_cols)
     if not groups:
-        df = df.withColumn(_KEY, F.lit(0))
-        groups = [_KEY]
+        # One group: its total is a single number, read once as a literal.
+        total = df.agg(F.sum(value_col)).first()[0]
+        return df.withColumn(out, F.try_divide(F.col(value_col), F.lit(total).cast("double")))
     totals = df.groupBy(*groups).agg(F.sum(value_col).alias("_share_total"))
-    out_df = (df.join(F.broadcast(totals), groups)
-              .withColumn(out, F.try_divide(F.col(value_col), F.col("_share_total")))
-              .drop("_share_total"))
-    return out_df.drop(_KEY) if _KEY in out_df.columns else out_df
+    return (df.join(F.broadcast(totals), groups)
+            .withColumn(out, F.try_divide(F.col(value_col), F.col("_share_total")))
+            .drop("_share_total"))

@@ -308,7 +308,9 @@ FROM days d ASOF LEFT JOIN latest q
   ON d.bond_id = q.bond_id AND d.src = q.src AND d.dt >= q.dt
 """
 
-_HISTORY_CTE = """
+def history_cte(start: str = "DATE '2018-10-01'", end: str = "DATE '2019-09-30'") -> str:
+    """CTE text of the dense price history for a window of SQL date expressions."""
+    return f"""
 universe AS (
   SELECT bond_id, issue_date,
          coalesce(called_date, stated_maturity, first_call_date) AS effective_maturity
@@ -321,8 +323,8 @@ latest AS (
   FROM bond_quotes WHERE src IN ('BGN', 'BVAL')
   QUALIFY row_number() OVER (PARTITION BY bond_id, src, dt ORDER BY loaded_at DESC) = 1),
 spans AS (
-  SELECT bond_id, greatest(issue_date, DATE '2018-10-01') AS lo,
-         least(effective_maturity, DATE '2019-09-30') AS hi FROM universe),
+  SELECT bond_id, greatest(issue_date, {start}) AS lo,
+         least(effective_maturity, {end}) AS hi FROM universe),
 bond_days AS (
   SELECT bond_id, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP),
                                               INTERVAL 1 DAY)) AS DATE) AS dt
@@ -342,6 +344,9 @@ history AS (
   WHERE (g.bond_id IS NULL AND f.src = 'BGN')
      OR (g.bond_id IS NOT NULL AND f.src = 'BVAL' AND f.px_mid IS NOT NULL))"""
 
+
+_HISTORY_CTE = history_cte()
+
 GAP_BONDS_SQL = f"WITH {_HISTORY_CTE} SELECT bond_id, gap_days FROM gaps"
 
 COMPLETE_FIRST_SOURCE_SQL = f"""
@@ -380,3 +385,8 @@ SELECT bond_id, src, dt, px_mid, px_bid, px_ask, z_spread, oas_duration, ytm, lo
 FROM bond_quotes
 QUALIFY row_number() OVER (PARTITION BY bond_id, src, dt ORDER BY loaded_at DESC) = 1
 """
+
+TRAILING_WINDOW_HISTORY_SQL = f"""
+WITH {history_cte("(SELECT max(dt) FROM bond_quotes) - 29", "(SELECT max(dt) FROM bond_quotes)")}
+SELECT bond_id, dt, px_mid, px_bid, px_ask, z_spread, oas_duration, ytm FROM history
+"""
