@@ -28,34 +28,41 @@ def _last_of_month(day: _dt.date) -> _dt.date:
     return nxt - _dt.timedelta(days=1)
 
 
+CALENDAR_SCHEMA = ("dt date, is_business boolean, month_end date, prev_month_end date, "
+                   "is_month_end boolean")
+
+
 def business_calendar(holidays: DataFrame, calendar_name: str, first_day, last_day) -> DataFrame:
     """Days of the whole months from ``first_day``'s to ``last_day``'s.
 
     Columns: dt, is_business, month_end, prev_month_end, is_month_end.  The
     month before the span is evaluated too, so the first month also has a
-    previous month-end.
+    previous month-end.  A calendar is one row per day and a market's
+    holidays a few dozen dates a year, so the dates are read once and the
+    calendar is built as a small local relation that joins by broadcast.
     """
     spark = holidays.sparkSession
     lo = _previous_month(as_date(first_day))
     hi = _last_of_month(as_date(last_day))
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("dt"))
-    closed = (holidays.where(F.col("calendar_name") == calendar_name)
-              .select(F.col("holiday_date").alias("dt")).distinct()
-              .withColumn("_holiday", F.lit(True)))
-    cal = (days.join(F.broadcast(closed), "dt", "left")
-           .withColumn("is_business", (~F.dayofweek("dt").isin(1, 7))
-                       & F.col("_holiday").isNull())
-           .withColumn("month", F.trunc("dt", "month"))
-           .drop("_holiday"))
-    month_ends = cal.groupBy("month").agg(
-        F.max(F.when(F.col("is_business"), F.col("dt"))).alias("month_end"))
-    previous = month_ends.select(F.add_months("month", 1).alias("month"),
-                                 F.col("month_end").alias("prev_month_end"))
-    months = month_ends.join(previous, "month", "left")
-    cal = (cal.join(F.broadcast(months), "month")
-           .withColumn("is_month_end", F.coalesce(F.col("dt") == F.col("month_end"),
-                                                  F.lit(False)))
-           .where(F.col("dt") >= F.lit(_first_of_month(as_date(first_day))))
-           .select("dt", "is_business", "month_end", "prev_month_end", "is_month_end"))
-    return cal
+    closed = {r[0] for r in holidays.where(
+        (F.col("calendar_name") == calendar_name)
+        & F.col("holiday_date").between(F.lit(lo), F.lit(hi)))
+        .select("holiday_date").distinct().collect()}
+    days = [lo + _dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+    business = {d: d.weekday() < 5 and d not in closed for d in days}
+    month_end: dict[_dt.date, _dt.date | None] = {}
+    for d in days:
+        if business[d]:
+            month_end[d.replace(day=1)] = max(d, month_end.get(d.replace(day=1)) or d)
+        else:
+            month_end.setdefault(d.replace(day=1), None)
+    start = _first_of_month(as_date(first_day))
+    rows = []
+    for d in days:
+        if d < start:
+            continue
+        month = d.replace(day=1)
+        end = month_end.get(month)
+        prev = month_end.get(_previous_month(d))
+        rows.append((d, business[d], end, prev, end is not None and d == end))
+    return spark.createDataFrame(rows, CALENDAR_SCHEMA)

@@ -240,6 +240,8 @@ def quote_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, source tables as views) stating what each job returns.
+# NaN tests round-trip through text: DuckDB may fold isnan() on a Parquet column
+# from min/max statistics that leave NaN values out.
 # The forward fill is an ASOF join here, independent of the window used above.
 
 QUOTES_WITHIN_LIFE_SQL = """
@@ -371,9 +373,9 @@ valid AS (
   SELECT * FROM checked
   WHERE known AND src IN ('BGN', 'BVAL')
     AND NOT coalesce(px_bid > px_ask, false)
-    AND NOT coalesce(isnan(px_mid) OR px_mid <= 0, false)
-    AND NOT coalesce(isnan(px_bid) OR px_bid <= 0, false)
-    AND NOT coalesce(isnan(px_ask) OR px_ask <= 0, false)
+    AND NOT coalesce(isnan(CAST(CAST(px_mid AS VARCHAR) AS DOUBLE)) OR px_mid <= 0, false)
+    AND NOT coalesce(isnan(CAST(CAST(px_bid AS VARCHAR) AS DOUBLE)) OR px_bid <= 0, false)
+    AND NOT coalesce(isnan(CAST(CAST(px_ask AS VARCHAR) AS DOUBLE)) OR px_ask <= 0, false)
     AND NOT coalesce(dt < life_start, false) AND NOT coalesce(dt > life_end, false))
 SELECT bond_id, src, dt, px_mid, px_bid, px_ask, z_spread, oas_duration, ytm, loaded_at
 FROM valid

@@ -235,6 +235,8 @@ def rebased_index_series(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, source tables as views) stating what each job returns.
+# NaN tests round-trip through text: DuckDB may fold isnan() on a Parquet column
+# from min/max statistics that leave NaN values out.
 
 
 def days360_sql(a: str, b: str) -> str:
@@ -250,7 +252,7 @@ live AS (
   SELECT m.bond_id, m.ticker, m.coupon, m.amount, m.stated_maturity, s.yld
   FROM bond_master m JOIN bond_snapshot s USING (bond_id)
   WHERE m.bond_id IN (SELECT bond_id FROM index_members WHERE index_id = 'HYASIA')
-    AND s.yld IS NOT NULL AND NOT isnan(s.yld) AND s.yld >= 4),
+    AND s.yld IS NOT NULL AND NOT isnan(CAST(CAST(s.yld AS VARCHAR) AS DOUBLE)) AND s.yld >= 4),
 panel AS (
   SELECT h.bond_id, l.ticker, h.dt, c.month_end, c.is_month_end, c.prev_month_end, h.px_mid,
          l.coupon, l.amount, l.stated_maturity, l.yld, h.ytm, h.z_spread, h.oas_duration
@@ -269,7 +271,7 @@ me AS (
 me_flags AS (
   SELECT *, coalesce(days360 <= 720, false) AS short_dated,
          coalesce(days360 <= 720, false) AND ticker IS NOT NULL AND px_mid IS NOT NULL
-           AND NOT isnan(px_mid) AND amount IS NOT NULL AND NOT isnan(amount) AS eligible
+           AND NOT isnan(CAST(CAST(px_mid AS VARCHAR) AS DOUBLE)) AND amount IS NOT NULL AND NOT isnan(CAST(CAST(amount AS VARCHAR) AS DOUBLE)) AS eligible
   FROM me),
 me_values AS (SELECT *, CASE WHEN eligible THEN px_mid * amount / 100 END AS market_value
               FROM me_flags),

@@ -127,6 +127,8 @@ def report_bundle_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, source tables as views) stating what each job returns.
+# NaN tests round-trip through text: DuckDB may fold isnan() on a Parquet column
+# from min/max statistics that leave NaN values out.
 
 _PIVOT_DATES = ("2018-10-31", "2018-11-30", "2018-12-31", "2019-01-31", "2019-02-28",
                 "2019-03-29", "2019-04-30", "2019-05-31", "2019-06-28", "2019-07-31",
@@ -147,10 +149,10 @@ def _pivot_sql(key: str, source: str, fill_zero: bool) -> str:
 
 _STATS_SELECT = """
 SELECT dt,
-  coalesce(sum(CASE WHEN NOT isnan(weight * ytm) THEN weight * ytm END), 0) / 100 AS index_yield,
-  round_even(coalesce(sum(CASE WHEN NOT isnan(weight * z_spread) THEN weight * z_spread END), 0),
+  coalesce(sum(CASE WHEN NOT isnan(CAST(CAST(weight * ytm AS VARCHAR) AS DOUBLE)) THEN weight * ytm END), 0) / 100 AS index_yield,
+  round_even(coalesce(sum(CASE WHEN NOT isnan(CAST(CAST(weight * z_spread AS VARCHAR) AS DOUBLE)) THEN weight * z_spread END), 0),
              0) AS spread,
-  round_even(coalesce(sum(CASE WHEN NOT isnan(weight * oas_duration)
+  round_even(coalesce(sum(CASE WHEN NOT isnan(CAST(CAST(weight * oas_duration AS VARCHAR) AS DOUBLE))
                                THEN weight * oas_duration END), 0), 2) AS duration
 FROM bond_w GROUP BY dt
 """

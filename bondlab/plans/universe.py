@@ -175,6 +175,8 @@ def top_yield_per_issuer(spark: SparkSession, root: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB, source tables as views) stating what each job returns.
+# NaN tests round-trip through text: DuckDB may fold isnan() on a Parquet column
+# from min/max statistics that leave NaN values out.
 
 HOME_FOREIGN_SPLIT_SQL = """
 SELECT bond_id, country, CASE WHEN country = 'CN' THEN 'home' ELSE 'foreign' END AS region
@@ -241,7 +243,7 @@ FROM bond_master m JOIN bond_snapshot s USING (bond_id)
 
 YIELD_FLOOR_SQL = """
 SELECT bond_id, price, yld, duration FROM bond_snapshot
-WHERE yld IS NOT NULL AND NOT isnan(yld) AND yld >= 4
+WHERE yld IS NOT NULL AND NOT isnan(CAST(CAST(yld AS VARCHAR) AS DOUBLE)) AND yld >= 4
 """
 
 ISSUER_MARKET_VALUE_SQL = """
@@ -250,14 +252,14 @@ WITH b AS (
   FROM bond_master m JOIN bond_snapshot s USING (bond_id)
   WHERE m.ticker IS NOT NULL),
 i AS (SELECT ticker, count(*) AS bonds, sum(mv) AS market_value FROM b
-      WHERE mv IS NOT NULL AND NOT isnan(mv) GROUP BY ticker)
+      WHERE mv IS NOT NULL AND NOT isnan(CAST(CAST(mv AS VARCHAR) AS DOUBLE)) GROUP BY ticker)
 SELECT ticker, bonds, market_value, market_value / sum(market_value) OVER () AS raw_weight FROM i
 """
 
 TOP_YIELD_BONDS_SQL = """
 WITH b AS (
   SELECT m.ticker, m.bond_id, s.yld FROM bond_master m JOIN bond_snapshot s USING (bond_id)
-  WHERE m.ticker IS NOT NULL AND s.yld IS NOT NULL AND NOT isnan(s.yld))
+  WHERE m.ticker IS NOT NULL AND s.yld IS NOT NULL AND NOT isnan(CAST(CAST(s.yld AS VARCHAR) AS DOUBLE)))
 SELECT ticker, bond_id, yld FROM b
 WHERE yld = (SELECT max(yld) FROM b b2 WHERE b2.ticker = b.ticker)
 """

@@ -92,6 +92,8 @@ def capped_weights_with_sector(spark: SparkSession, root: str,
 
 
 # Reference SQL (DuckDB, source tables as views) stating what each job returns.
+# NaN tests round-trip through text: DuckDB may fold isnan() on a Parquet column
+# from min/max statistics that leave NaN values out.
 # Capping is written as the clip-and-redistribute loop itself (a recursive
 # query run for a fixed number of rounds), independent of the closed form.
 
@@ -118,9 +120,9 @@ _VALUED_CTE = """
 valued AS (
   SELECT m.bond_id, m.ticker, s.price * m.amount / 100 AS market_value
   FROM bond_master m JOIN bond_snapshot s USING (bond_id)
-  WHERE m.ticker IS NOT NULL AND s.price IS NOT NULL AND NOT isnan(s.price)
-    AND m.amount IS NOT NULL AND NOT isnan(m.amount)
-    AND s.yld IS NOT NULL AND NOT isnan(s.yld) AND s.yld >= 4),
+  WHERE m.ticker IS NOT NULL AND s.price IS NOT NULL AND NOT isnan(CAST(CAST(s.price AS VARCHAR) AS DOUBLE))
+    AND m.amount IS NOT NULL AND NOT isnan(CAST(CAST(m.amount AS VARCHAR) AS DOUBLE))
+    AND s.yld IS NOT NULL AND NOT isnan(CAST(CAST(s.yld AS VARCHAR) AS DOUBLE)) AND s.yld >= 4),
 ents AS (SELECT 'all' AS grp, ticker AS e, sum(market_value) AS cap FROM valued GROUP BY ticker)"""
 
 CAPPED_ISSUER_WEIGHTS_SQL = f"""
@@ -147,8 +149,8 @@ WITH RECURSIVE valued AS (
   SELECT m.ticker, i.sector, s.price * m.amount / 100 AS market_value
   FROM bond_master m JOIN bond_snapshot s USING (bond_id)
   LEFT JOIN issuers i ON i.ticker = m.ticker
-  WHERE m.ticker IS NOT NULL AND s.price IS NOT NULL AND NOT isnan(s.price)
-    AND m.amount IS NOT NULL AND NOT isnan(m.amount)),
+  WHERE m.ticker IS NOT NULL AND s.price IS NOT NULL AND NOT isnan(CAST(CAST(s.price AS VARCHAR) AS DOUBLE))
+    AND m.amount IS NOT NULL AND NOT isnan(CAST(CAST(m.amount AS VARCHAR) AS DOUBLE))),
 ents AS (SELECT 'all' AS grp, {{'sector': sector, 'ticker': ticker}} AS e,
                 sum(market_value) AS cap FROM valued GROUP BY sector, ticker),
 {redistribution_sql("ents", "0.02")}
