@@ -147,8 +147,9 @@ def calendar_fill(spark: SparkSession, root: str, start=None, end=None) -> DataF
 def quote_restatements(spark: SparkSession, root: str) -> DataFrame:
     """Quote keys delivered in more than one load, first and last mid price."""
     t = BondTables(spark, root)
-    loads = t.bond_quotes.select(*QUOTE_KEY, "loaded_at", "px_mid")
-    # Copies share key and load time; one row per load keeps counts exact.
+    # One shuffle by quote key serves both steps: copies share key and load
+    # time, so one row per load keeps the counts exact, then loads per key.
+    loads = t.bond_quotes.select(*QUOTE_KEY, "loaded_at", "px_mid").repartition(*QUOTE_KEY)
     per_load = loads.groupBy(*QUOTE_KEY, "loaded_at").agg(F.first("px_mid").alias("px_mid"))
     audit = per_load.groupBy(*QUOTE_KEY).agg(
         F.count(F.lit(1)).alias("loads"),

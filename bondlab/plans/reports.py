@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlab.functions.numeric import sum_or_zero
+from bondlab.functions.text import fixed_text, percent_text
 from bondlab.operators.calendar import business_calendar
 from bondlab.plans.index import IndexRun
 from bondlab.plans.history import WINDOW_END, WINDOW_START
@@ -93,10 +94,17 @@ def index_report(spark: SparkSession, root: str, dates=None) -> DataFrame:
     weights = run.bond_weights.select("dt", "bond_id", "ticker", "weight", "ytm", "z_spread",
                                       "oas_duration").checkpoint()
     stats = statistics_of(weights)
+    names = [column_name(d) for d in dates]
+    issuer_matrix = pivot_weights(weights, "ticker", dates)
     tables = {
         "statistics": stats,
+        "statistics_display": stats.select(
+            "dt", percent_text("index_yield").alias("index_yield"),
+            fixed_text("spread", 0).alias("spread"), fixed_text("duration", 2).alias("duration")),
+        "issuer_weights_display": issuer_matrix.select(
+            "ticker", *[percent_text(c).alias(c) for c in names]),
         "bond_weights": pivot_weights(weights, "bond_id", dates, fill=0.0),
-        "issuer_weights": pivot_weights(weights, "ticker", dates),
+        "issuer_weights": issuer_matrix,
         "sector_weights": pivot_weights(with_sector(run.t, weights), "sector", dates),
         "index_level": run.levels.select("dt", F.col("index_level").alias("index_value")),
     }

@@ -54,8 +54,10 @@ def _csv_writer(df: DataFrame):
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:
     """Write a headed CSV folder for spreadsheets; nulls are written blank."""
+    from bondlab.sources.tables import read_lookup
+
     _csv_writer(df).csv(path)
-    return df.sparkSession.read.option("header", True).schema(df.schema).csv(path)
+    return read_lookup(df.sparkSession, path, df.schema)
 
 
 def write_report_bundle(tables: Mapping[str, DataFrame], folder: str,
@@ -65,6 +67,8 @@ def write_report_bundle(tables: Mapping[str, DataFrame], folder: str,
     The manifest has one row per table (name, path, rows), counted from the
     written files so that it reflects what a reader of the folder sees.
     """
+    from bondlab.sources.tables import read_lookup
+
     manifest = None
     spark = None
     for name, table in tables.items():
@@ -73,7 +77,7 @@ def write_report_bundle(tables: Mapping[str, DataFrame], folder: str,
         writer = table.write.mode("overwrite")
         if fmt == "csv":
             _csv_writer(table).csv(path)
-            stored = spark.read.option("header", True).schema(table.schema).csv(path)
+            stored = read_lookup(spark, path, table.schema)
         else:
             writer.parquet(path)
             stored = spark.read.parquet(path)

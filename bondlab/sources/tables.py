@@ -54,6 +54,27 @@ def read_table(spark: SparkSession, root: str, name: str, validate: bool = False
     return spark.read.schema(declared).parquet(path)
 
 
+def register_views(spark: SparkSession, root: str, names=None) -> list[str]:
+    """Register the source tables as temporary views, for ``spark.sql``.
+
+    Views are lazy: a query over them is planned by Catalyst like any
+    DataFrame plan, with column pruning and filter pushdown into the scan.
+    """
+    names = list(names or SCHEMAS)
+    for name in names:
+        read_table(spark, root, name).createOrReplaceTempView(name)
+    return names
+
+
+def read_lookup(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """Read a headed mapping table (CSV, as exported for spreadsheets).
+
+    The schema is declared, never inferred; text keeps its blanks.
+    """
+    return (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).schema(schema).csv(path))
+
+
 class BondTables:
     """Lazy accessors for every source table of one data set."""
 

@@ -92,3 +92,25 @@ def test_calendar_month_end_with_holiday(spark):
     assert not ends[D(2019, 3, 30)].is_business
     assert ends[D(2019, 3, 29)].is_month_end
     assert min(ends) == D(2018, 3, 1) and max(ends) == D(2019, 3, 31)
+
+
+def test_text_helpers(spark):
+    from bondlab.functions.text import fixed_text, parse_date, percent_text, qualify_identifier
+    df = spark.createDataFrame([("XS1", "2019/3/29", 0.01234, 2.345)],
+                               "id string, d string, w double, x double")
+    r = df.select(qualify_identifier("id", "BGN").alias("q"), parse_date("d").alias("d"),
+                  parse_date(F.lit("2019-03-29")).alias("iso"),
+                  parse_date(F.lit("not a date")).alias("bad"),
+                  percent_text("w").alias("p"), fixed_text("x", 1).alias("f")).first()
+    assert (r.q, r.d, r.iso, r.bad, r.p, r.f) == ("XS1@BGN", D(2019, 3, 29), D(2019, 3, 29), None,
+                                                 "1.23%", "2.3")
+
+
+def test_sql_over_registered_views(spark):
+    import os
+    from bondlab.sources.tables import register_views
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    register_views(spark, root, ["bond_master", "index_members"])
+    n = spark.sql("SELECT count(*) FROM bond_master WHERE bond_id IN "
+                  "(SELECT bond_id FROM index_members WHERE index_id = 'HYASIA')").first()[0]
+    assert n > 0
