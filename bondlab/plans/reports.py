@@ -134,6 +134,52 @@ def report_bundle_export(spark: SparkSession, root: str) -> DataFrame:
     return write_report_bundle(tables, f"{store_root(spark, root)}/reports/bundle")
 
 
+def turnover_of(weights: DataFrame) -> DataFrame:
+    """One-way turnover per rebalance date: half the absolute weight change.
+
+    Each bond weight enters its own date with a plus sign and the next
+    rebalance date with a minus sign, so the change per bond is one
+    aggregate, with no outer join of consecutive dates.  Bonds that enter
+    or leave count in full.  The date map is one row per rebalance date.
+    """
+    from pyspark.sql import Window
+
+    dates = weights.select("dt").distinct()
+    following = (dates.withColumn("next_dt", F.lead("dt").over(
+        Window.partitionBy(F.lit(0)).orderBy("dt"))).where(F.col("next_dt").isNotNull()))
+    w = weights.select("dt", "bond_id", F.coalesce("weight", F.lit(0.0)).alias("weight"))
+    leaving = (w.join(F.broadcast(following), "dt")
+               .select(F.col("next_dt").alias("dt"), "bond_id", (-F.col("weight")).alias("weight")))
+    later = following.select(F.col("next_dt").alias("dt"))
+    change = (w.unionByName(leaving).groupBy("dt", "bond_id")
+              .agg(F.sum("weight").alias("change")))
+    return (change.groupBy("dt").agg((F.sum(F.abs("change")) / 2).alias("turnover"),
+                                     F.count(F.when(F.col("change") != 0, 1)).alias("bonds_changed"))
+            .join(F.broadcast(later), "dt"))
+
+
+def index_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """One-way turnover of the index at each rebalance after the first."""
+    return turnover_of(IndexRun(spark, root).bond_weights).select("dt", "turnover",
+                                                                   "bonds_changed")
+
+
+def issuer_concentration(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """Herfindahl index and the top issuers' share of capped index weight,
+    per rebalance date.  The top-k is a row-number filter (partial before
+    the shuffle); the index sum is a map-side-combined aggregate."""
+    from pyspark.sql import Window
+
+    issuers = IndexRun(spark, root).issuer_weights.select("dt", "ticker", "weight")
+    hhi = issuers.groupBy("dt").agg(F.sum(F.col("weight") * F.col("weight")).alias("hhi"),
+                                    F.count(F.lit(1)).alias("issuers"))
+    ranked = issuers.withColumn("_r", F.row_number().over(
+        Window.partitionBy("dt").orderBy(F.col("weight").desc(), F.col("ticker"))))
+    top_share = (ranked.where(F.col("_r") <= top).groupBy("dt")
+                 .agg(F.sum("weight").alias("top_share")))
+    return hhi.join(top_share, "dt").select("dt", "issuers", "hhi", "top_share")
+
+
 # Reference SQL (DuckDB, source tables as views) stating what each job returns.
 # NaN tests round-trip through text: DuckDB may fold isnan() on a Parquet column
 # from min/max statistics that leave NaN values out.
@@ -178,7 +224,35 @@ SECTOR_WEIGHT_MATRIX_SQL = (
     "SELECT b.*, i.sector FROM bond_w b LEFT JOIN issuers i ON i.ticker = b.ticker) "
     + _pivot_sql("sector", "sector_w", False))
 
+INDEX_TURNOVER_SQL = f"""
+WITH RECURSIVE {_index_sql._WEIGHTS_CTE},
+dates AS (SELECT DISTINCT dt FROM bond_w),
+nxt AS (SELECT d.dt, min(n.dt) AS next_dt FROM dates d JOIN dates n ON n.dt > d.dt GROUP BY d.dt),
+prev AS (SELECT next_dt AS dt, dt AS prev_dt FROM nxt),
+now_w AS (SELECT p.dt, w.bond_id, coalesce(w.weight, 0) AS w_now
+          FROM prev p JOIN bond_w w ON w.dt = p.dt),
+old_w AS (SELECT p.dt, w.bond_id, coalesce(w.weight, 0) AS w_old
+          FROM prev p JOIN bond_w w ON w.dt = p.prev_dt),
+pairs AS (
+  SELECT coalesce(c.dt, o.dt) AS dt, coalesce(c.w_now, 0) - coalesce(o.w_old, 0) AS change
+  FROM now_w c FULL JOIN old_w o ON c.dt = o.dt AND c.bond_id = o.bond_id)
+SELECT dt, sum(abs(change)) / 2 AS turnover, count(*) FILTER (WHERE change <> 0) AS bonds_changed
+FROM pairs WHERE dt IS NOT NULL GROUP BY dt
+"""
+
+ISSUER_CONCENTRATION_SQL = f"""
+WITH RECURSIVE {_index_sql._WEIGHTS_CTE},
+iw AS (SELECT grp AS dt, e AS ticker, w AS weight FROM capped),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY dt ORDER BY weight DESC, ticker) AS r
+           FROM iw)
+SELECT dt, count(*) AS issuers, sum(weight * weight) AS hhi,
+       sum(CASE WHEN r <= 10 THEN weight END) AS top_share
+FROM ranked GROUP BY dt
+"""
+
 ORACLE_CASES = {
+    "index_turnover": (index_turnover, INDEX_TURNOVER_SQL),
+    "issuer_concentration": (issuer_concentration, ISSUER_CONCENTRATION_SQL),
     "index_statistics": (index_statistics, INDEX_STATISTICS_SQL),
     "index_report": (index_report, INDEX_STATISTICS_SQL),
     "pivot_bond_weights": (pivot_bond_weights, BOND_WEIGHT_MATRIX_SQL),
