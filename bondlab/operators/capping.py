@@ -24,11 +24,14 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bondlab.operators.joins import join_bounded
+
 _GROUP = "_cap_group"
 
 
 def cap_weights(entities: DataFrame, limit: float | Column, group_cols=(),
-                value_col: str = "market_value", min_limit: float | None = None) -> DataFrame:
+                value_col: str = "market_value", min_limit: float | None = None,
+                groups_bound: int | None = None) -> DataFrame:
     """Add ``raw_weight``, ``weight`` and ``capped`` to one row per entity.
 
     ``entities`` holds one row per entity and group with a usable
@@ -36,6 +39,8 @@ def cap_weights(entities: DataFrame, limit: float | Column, group_cols=(),
     differs by group) together with ``min_limit``, the smallest value it
     takes, which sizes the top-k.  Group totals are one row per group: the
     groups are rebalance dates, sleeves or indices, never bonds.
+    ``groups_bound``, when the caller knows it, bounds the number of groups
+    and lets the per-group solution join back by broadcast.
     """
     if isinstance(limit, Column):
         if min_limit is None:
@@ -81,7 +86,7 @@ def cap_weights(entities: DataFrame, limit: float | Column, group_cols=(),
                     .withColumn("_cap_total", F.lit(one["_cap_total"]).cast("double"))
                     .withColumn("_cap_n", F.lit(one["_cap_n"]).cast("long")))
     else:
-        weighted = entities.join(F.broadcast(lam), groups)
+        weighted = join_bounded(entities, lam, groups, bound_rows=groups_bound)
     scaled = F.col("_cap_lambda") * value
     weighted = (weighted
                 .withColumn("raw_weight", F.try_divide(value, F.col("_cap_total")))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bondlab.functions.numeric import usable
+from bondlab.operators.joins import join_bounded
 
 # Model-portfolio sleeves: the sector that selects each and its allocation.
 PROPERTY_SECTOR = "PROPERTY"
@@ -70,6 +71,7 @@ def global_positions(df: DataFrame, order_cols, name: str = "position") -> DataF
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(
             Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (numbered.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
+    parts = sorted_rows.rdd.getNumPartitions()
+    return (join_bounded(numbered, offsets.select("_part", "_offset"), "_part", bound_rows=parts)
             .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
             .drop("_mid", "_part", "_local", "_offset"))

@@ -48,7 +48,7 @@ def score_labels(labels: DataFrame, credit_scale: DataFrame, scale_name: str = "
     """Add the score of each label by exact match; unknown labels get null."""
     s = scale(credit_scale, scale_name).select(
         F.col("rating").alias("_label"), F.col("score").alias(score_col))
-    return (labels.join(F.broadcast(s), F.col(label_col) == F.col("_label"), "left")
+    return (labels.join(s, F.col(label_col) == F.col("_label"), "left")
             .drop("_label"))
 
 
@@ -58,7 +58,7 @@ def name_scores(df: DataFrame, credit_scale: DataFrame, scale_name: str = "offsh
     """Add the canonical label of a score column (``unrated`` when null)."""
     labels = canonical_labels(credit_scale, scale_name).select(
         F.col("score").alias("_score"), F.col("rating").alias("_rating"))
-    out = df.join(F.broadcast(labels), F.col(score_col) == F.col("_score"), "left")
+    out = df.join(labels, F.col(score_col) == F.col("_score"), "left")
     rating = F.col("_rating")
     if unrated is not None:
         rating = F.when(F.col(score_col).isNull(), F.lit(unrated)).otherwise(rating)

@@ -53,13 +53,16 @@ def tenor_rows(panel: DataFrame, max_days: int = MAX_DAYS_TO_MATURITY) -> DataFr
 
 
 def issuer_weights_by_date(month_end: DataFrame, limit: float = INDEX_LIMIT,
-                           group_cols=()) -> DataFrame:
-    """Capped issuer weights per rebalance date over eligible month-end rows."""
+                           group_cols=(), groups_bound: int | None = None) -> DataFrame:
+    """Capped issuer weights per rebalance date over eligible month-end rows.
+
+    ``groups_bound`` bounds the number of (group, date) pairs when known.
+    """
     g = list(group_cols)
     issuers = (month_end.where(F.col("eligible"))
                .groupBy(*g, "dt", "ticker")
                .agg(F.sum("market_value").alias("market_value")))
-    return cap_weights(issuers, limit, group_cols=[*g, "dt"])
+    return cap_weights(issuers, limit, group_cols=[*g, "dt"], groups_bound=groups_bound)
 
 
 def split_to_bonds(month_end: DataFrame, issuer_weights: DataFrame, group_cols=()) -> DataFrame:
@@ -80,10 +83,11 @@ def split_to_bonds(month_end: DataFrame, issuer_weights: DataFrame, group_cols=(
 
 
 def month_end_weights(panel: DataFrame, limit: float = INDEX_LIMIT, group_cols=(),
-                      max_days: int = MAX_DAYS_TO_MATURITY) -> tuple[DataFrame, DataFrame]:
+                      max_days: int = MAX_DAYS_TO_MATURITY,
+                      groups_bound: int | None = None) -> tuple[DataFrame, DataFrame]:
     """(issuer weights by date, bond weights on every month-end panel row)."""
     month_end = tenor_rows(panel, max_days)
-    issuers = issuer_weights_by_date(month_end, limit, group_cols)
+    issuers = issuer_weights_by_date(month_end, limit, group_cols, groups_bound)
     return issuers, split_to_bonds(month_end, issuers, group_cols)
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlab.functions.dates import as_date, effective_maturity as eff_maturity, trailing_window
-from bondlab.operators.calendar import business_calendar as build_calendar
+from bondlab.operators.calendar import business_calendar as build_calendar, calendar_rows
+from bondlab.operators.joins import join_bounded
 from bondlab.operators.history import (FIRST_SOURCE, QUOTE_KEY, SECOND_SOURCE, apply_fallback,
                                        fill_forward, filled_sources, flag_gaps,
                                        latest_per_key, reduce_seed, within_life)
@@ -223,7 +224,8 @@ def business_month_end(spark: SparkSession, root: str, calendar_name: str = "HK"
     lo, hi = _quote_span(t)
     cal = build_calendar(t.market_holidays, calendar_name, lo, hi)
     days = t.bond_quotes.select("dt").distinct()
-    return (days.join(F.broadcast(cal.select("dt", "month_end", "prev_month_end")), "dt")
+    return (join_bounded(days, cal.select("dt", "month_end", "prev_month_end"), "dt",
+                         bound_rows=calendar_rows(lo, hi))
             .select("dt", "month_end", "prev_month_end"))
 
 

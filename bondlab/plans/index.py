@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from bondlab.functions.dates import as_date, effective_maturity as eff_maturity
 from bondlab.functions.numeric import at_least
-from bondlab.operators.calendar import business_calendar
+from bondlab.operators.calendar import business_calendar, calendar_rows
+from bondlab.operators.joins import dates_bound, join_bounded
 from bondlab.operators.returns import (INDEX_LIMIT, MAX_DAYS_TO_MATURITY, attach_rebalance_weights,
                                        bond_return_frame, chain_levels, index_mtd,
                                        month_end_weights)
@@ -58,9 +59,10 @@ def build_panel(t: BondTables, universe: DataFrame, start=WINDOW_START, end=WIND
     if g:
         bonds = bonds.dropDuplicates(["bond_id"])
     rows = history_rows(t, bonds, start, end, attrs=PANEL_ATTRS)
-    cal = business_calendar(t.market_holidays, calendar_name, start, end)
-    panel = (rows.join(F.broadcast(cal), "dt")
-             .where(F.col("is_business") & (F.col("dt") < F.col("stated_maturity"))))
+    cal = business_calendar(t.market_holidays, calendar_name, start, end).where(
+        F.col("is_business"))
+    panel = (join_bounded(rows, cal, "dt", bound_rows=calendar_rows(start, end))
+             .where(F.col("dt") < F.col("stated_maturity")))
     if g:
         panel = panel.join(live.select(*g, "bond_id").distinct(), "bond_id")
     return panel.select(*g, *PANEL_COLUMNS, "prev_month_end",
@@ -96,7 +98,10 @@ class IndexRun:
 
     @cached_property
     def _weights(self) -> tuple[DataFrame, DataFrame]:
-        return month_end_weights(self.panel, self.limit, self.group_cols, self.max_days)
+        # One solution row per rebalance date for a single index; with group
+        # columns the number of groups is not known up front.
+        bound = None if self.group_cols else dates_bound(self.start, self.end)
+        return month_end_weights(self.panel, self.limit, self.group_cols, self.max_days, bound)
 
     @property
     def issuer_weights(self) -> DataFrame:
@@ -161,8 +166,10 @@ def cap_breach(spark: SparkSession, root: str, limit: float = INDEX_LIMIT) -> Da
 
 def share_of_total(spark: SparkSession, root: str) -> DataFrame:
     """Each eligible bond's share of its rebalance date's market value."""
-    rows = IndexRun(spark, root).bond_weights.where(F.col("market_value").isNotNull())
-    return share_op(rows.select("dt", "bond_id", "market_value"), "market_value", ["dt"])
+    run = IndexRun(spark, root)
+    rows = run.bond_weights.where(F.col("market_value").isNotNull())
+    return share_op(rows.select("dt", "bond_id", "market_value"), "market_value", ["dt"],
+                    groups_bound=dates_bound(run.start, run.end))
 
 
 def holdings_on_date(spark: SparkSession, root: str, d=HOLDINGS_DATE) -> DataFrame:

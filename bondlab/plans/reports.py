@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bondlab.functions.numeric import sum_or_zero
 from bondlab.functions.text import fixed_text, percent_text
 from bondlab.operators.calendar import business_calendar
+from bondlab.operators.joins import dates_bound, join_bounded
 from bondlab.plans.index import IndexRun
 from bondlab.plans.history import WINDOW_END, WINDOW_START
 from bondlab.session import checkpoint_dir, store_root
@@ -134,13 +135,14 @@ def report_bundle_export(spark: SparkSession, root: str) -> DataFrame:
     return write_report_bundle(tables, f"{store_root(spark, root)}/reports/bundle")
 
 
-def turnover_of(weights: DataFrame) -> DataFrame:
+def turnover_of(weights: DataFrame, dates_bound_rows: int | None = None) -> DataFrame:
     """One-way turnover per rebalance date: half the absolute weight change.
 
     Each bond weight enters its own date with a plus sign and the next
     rebalance date with a minus sign, so the change per bond is one
     aggregate, with no outer join of consecutive dates.  Bonds that enter
-    or leave count in full.  The date map is one row per rebalance date.
+    or leave count in full.  The date map is one row per rebalance date;
+    ``dates_bound_rows`` bounds it when the caller knows the window.
     """
     from pyspark.sql import Window
 
@@ -148,20 +150,21 @@ def turnover_of(weights: DataFrame) -> DataFrame:
     following = (dates.withColumn("next_dt", F.lead("dt").over(
         Window.partitionBy(F.lit(0)).orderBy("dt"))).where(F.col("next_dt").isNotNull()))
     w = weights.select("dt", "bond_id", F.coalesce("weight", F.lit(0.0)).alias("weight"))
-    leaving = (w.join(F.broadcast(following), "dt")
+    leaving = (join_bounded(w, following, "dt", bound_rows=dates_bound_rows)
                .select(F.col("next_dt").alias("dt"), "bond_id", (-F.col("weight")).alias("weight")))
     later = following.select(F.col("next_dt").alias("dt"))
     change = (w.unionByName(leaving).groupBy("dt", "bond_id")
               .agg(F.sum("weight").alias("change")))
     return (change.groupBy("dt").agg((F.sum(F.abs("change")) / 2).alias("turnover"),
                                      F.count(F.when(F.col("change") != 0, 1)).alias("bonds_changed"))
-            .join(F.broadcast(later), "dt"))
+            .transform(lambda d: join_bounded(d, later, "dt", bound_rows=dates_bound_rows)))
 
 
 def index_turnover(spark: SparkSession, root: str) -> DataFrame:
     """One-way turnover of the index at each rebalance after the first."""
-    return turnover_of(IndexRun(spark, root).bond_weights).select("dt", "turnover",
-                                                                   "bonds_changed")
+    run = IndexRun(spark, root)
+    return turnover_of(run.bond_weights, dates_bound(run.start, run.end)).select(
+        "dt", "turnover", "bonds_changed")
 
 
 def issuer_concentration(spark: SparkSession, root: str, top: int = 10) -> DataFrame:

@@ -45,15 +45,23 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; a private one is made only when unset."""
+    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+
+    On a cluster the folder must be one every executor reaches, so an unset
+    setting is an error there.  Only a single-machine (``local``) session,
+    whose tasks all share one disk, gets a private folder when unset.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
-    else:
+    elif spark.sparkContext.master.startswith("local"):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bondlab-ckpt-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on the "
+                           "cluster's distributed file system) before running the jobs")
     return spark.sparkContext.getCheckpointDir()
 
 

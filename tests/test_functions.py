@@ -114,3 +114,34 @@ def test_sql_over_registered_views(spark):
     n = spark.sql("SELECT count(*) FROM bond_master WHERE bond_id IN "
                   "(SELECT bond_id FROM index_members WHERE index_id = 'HYASIA')").first()[0]
     assert n > 0
+
+
+def test_calendar_month_without_business_day(spark):
+    # Made-up closures covering every weekday of February 2019.
+    closed = [D(2019, 2, d) for d in range(1, 29) if D(2019, 2, d).weekday() < 5]
+    holidays = spark.createDataFrame([("HK", d, "made-up closure") for d in closed],
+                                     "calendar_name string, holiday_date date, holiday_name string")
+    cal = {r.dt: r for r in business_calendar(holidays, "HK", D(2019, 2, 1),
+                                              D(2019, 3, 31)).collect()}
+    assert cal[D(2019, 2, 28)].month_end is None
+    assert not cal[D(2019, 2, 28)].is_month_end
+    assert cal[D(2019, 3, 5)].prev_month_end is None
+    assert cal[D(2019, 2, 1)].prev_month_end == D(2019, 1, 31)
+
+
+def test_join_bounded_broadcasts_only_under_the_bound(spark):
+    from bondlab.operators.joins import MAX_BROADCAST_ROWS, join_bounded
+
+    big = spark.range(0, 1000).withColumnRenamed("id", "k")
+    small = spark.range(0, 10).withColumnRenamed("id", "k").groupBy("k").count()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hinted = join_bounded(big, small, "k", bound_rows=10)
+        unbounded = join_bounded(big, small, "k")
+        too_big = join_bounded(big, small, "k", bound_rows=MAX_BROADCAST_ROWS + 1)
+        assert "BroadcastHashJoin" in hinted._jdf.queryExecution().sparkPlan().toString()
+        for df in (unbounded, too_big):
+            assert "BroadcastHashJoin" not in df._jdf.queryExecution().sparkPlan().toString()
+        assert hinted.count() == unbounded.count() == 10
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
