@@ -33,7 +33,7 @@ from bondlab.operators.shares import share_of_total as share_op
 from bondlab.plans.history import _CALENDAR_CTE, _HISTORY_CTE, WINDOW_END, WINDOW_START, history_rows
 from bondlab.plans.universe import SCREEN_INDEX, YIELD_FLOOR, screened_universe
 from bondlab.plans.weighting import redistribution_sql
-from bondlab.session import checkpoint_dir
+from bondlab.session import materialize
 from bondlab.sources.schemas import QUOTE_FIELDS
 from bondlab.sources.tables import BondTables
 
@@ -89,12 +89,13 @@ class IndexRun:
 
     @cached_property
     def panel(self) -> DataFrame:
-        """The panel, checkpointed once: weights, returns and reports all
-        read it, and the quote scan and fill run a single time."""
-        checkpoint_dir(self.t.spark)
+        """The panel, stored once: weights, returns and reports all read it,
+        and the quote scan and fill run a single time.  It is split by
+        ``is_month_end`` so that the rebalance steps read only month-end
+        rows (about one day in twenty) and only the columns they use."""
         panel = build_panel(self.t, self.universe, self.start, self.end, self.calendar_name,
                             self.floor, self.group_cols)
-        return panel.checkpoint(eager=True)
+        return materialize(panel, "index-panel", partition_by=["is_month_end"])
 
     @cached_property
     def _weights(self) -> tuple[DataFrame, DataFrame]:

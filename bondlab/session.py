@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "spark.bondlab.store.dir"
 
@@ -79,3 +80,20 @@ def store_root(spark: SparkSession, source_root: str) -> str:
     tag = os.path.basename(source) or "root"
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:10]
     return f"{base.rstrip('/')}/{tag}-{digest}"
+
+
+def materialize(df: DataFrame, name: str, partition_by=()) -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage like a checkpoint, but later steps read the stored
+    table with column pruning, filter pushdown and (with ``partition_by``)
+    partition pruning, and a lost executor costs a re-read, not a rerun of
+    the plan.  Each call writes a new folder, so concurrent runs never meet.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
