@@ -183,6 +183,37 @@ def issuer_concentration(spark: SparkSession, root: str, top: int = 10) -> DataF
     return hhi.join(top_share, "dt").select("dt", "issuers", "hhi", "top_share")
 
 
+def sector_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each issuer sector's contribution to the index month-to-date return.
+
+    Per day, the held bonds' ``weight * factor`` terms are summed by the
+    issuer's sector (exact ticker match; no sector is a group of its own),
+    so the contributions of one day add up to that day's month-to-date
+    return.  A sector with a missing term has a null contribution, as the
+    index has.  The terms are first combined per (day, issuer) on the map
+    side, so a large issuer never reaches the sector join as raw rows.
+    """
+    run = IndexRun(spark, root)
+    held = run.returns.where(F.col("dt") > F.col("first_rebalance"))
+    term = F.col("weight") * F.col("factor")
+    per_issuer = held.groupBy("dt", "ticker").agg(
+        F.first("prev_month_end").alias("month_end"),
+        F.sum("weight").alias("weight"),
+        F.sum(term).alias("_sum"),
+        F.count(term).alias("_known"),
+        F.count(F.lit(1)).alias("bonds"))
+    sectors = run.t.issuers.select("ticker", "sector")
+    per_sector = (per_issuer.join(sectors, "ticker", "left").groupBy("dt", "sector")
+                  .agg(F.first("month_end").alias("month_end"),
+                       F.sum("weight").alias("weight"),
+                       F.sum("_sum").alias("_sum"),
+                       F.sum("_known").alias("_known"),
+                       F.sum("bonds").alias("bonds")))
+    contribution = F.when(F.col("_known") == F.col("bonds"), F.col("_sum"))
+    return per_sector.select("dt", "month_end", "sector", "weight",
+                             contribution.alias("contribution"), "bonds")
+
+
 # Reference SQL (DuckDB, source tables as views) stating what each job returns.
 # NaN tests round-trip through text: DuckDB may fold isnan() on a Parquet column
 # from min/max statistics that leave NaN values out.
@@ -253,7 +284,19 @@ SELECT dt, count(*) AS issuers, sum(weight * weight) AS hhi,
 FROM ranked GROUP BY dt
 """
 
+SECTOR_ATTRIBUTION_SQL = f"""
+WITH RECURSIVE {_index_sql._RETURNS_CTE}
+SELECT r.dt, any_value(r.prev_month_end) AS month_end, i.sector, sum(r.weight) AS weight,
+       CASE WHEN count(r.weight * r.factor) = count(*) THEN sum(r.weight * r.factor) END
+         AS contribution,
+       count(*) AS bonds
+FROM returns r LEFT JOIN issuers i ON i.ticker = r.ticker
+WHERE r.dt > r.first_rebalance
+GROUP BY r.dt, i.sector
+"""
+
 ORACLE_CASES = {
+    "sector_attribution": (sector_attribution, SECTOR_ATTRIBUTION_SQL),
     "index_turnover": (index_turnover, INDEX_TURNOVER_SQL),
     "issuer_concentration": (issuer_concentration, ISSUER_CONCENTRATION_SQL),
     "index_statistics": (index_statistics, INDEX_STATISTICS_SQL),

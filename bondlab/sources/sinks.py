@@ -1,8 +1,8 @@
 """Writers: stored tables, spreadsheet exports and report bundles.
 
 Stored tables are Parquet folders that are replaced whole, or partition by
-partition for windowed refreshes.  Exports are headed CSV folders that a
-spreadsheet opens directly.  Each writer returns the table read back from
+partition for windowed refreshes.  Exports are folders of headed CSV part
+files that a spreadsheet opens directly.  Each writer returns the table read back from
 storage, which also cuts the lineage for downstream jobs.
 """
 
@@ -45,8 +45,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _csv_writer(df: DataFrame):
-    """Headed single-file CSV that keeps text exactly as it is (blanks too)."""
-    return (df.coalesce(1).write.mode("overwrite").option("header", True)
+    """Headed CSV that keeps text exactly as it is (blanks too).
+
+    Every task writes its own headed part file, so an export never funnels
+    a table through one task; a spreadsheet opens the parts one by one.
+    """
+    return (df.write.mode("overwrite").option("header", True)
             .option("nullValue", "").option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False))

@@ -161,3 +161,20 @@ def test_quote_scan_prunes_columns_and_pushes_filters(spark, small_root):
                     "loaded_at:timestamp>" in scan[0]
     flagship = _plan(index.total_return_index(spark, small_root))
     assert "Window" in flagship
+
+
+def test_sector_contributions_add_up_to_the_index_return(spark, small_root):
+    parts = reports.sector_attribution(spark, small_root)
+    whole = index.index_mtd_return(spark, small_root)
+    summed = {r.dt: (r.c, r.w, r.nulls) for r in parts.groupBy("dt").agg(
+        F.sum("contribution").alias("c"), F.sum("weight").alias("w"),
+        F.count(F.when(F.col("contribution").isNull(), 1)).alias("nulls")).collect()}
+    rows = whole.collect()
+    assert rows and set(summed) == {r.dt for r in rows}
+    for r in rows:
+        c, w, nulls = summed[r.dt]
+        assert math.isclose(w, r.weight_covered, rel_tol=1e-9, abs_tol=1e-12)
+        if r.mtd_return is None:
+            assert nulls > 0
+        else:
+            assert nulls == 0 and math.isclose(c, r.mtd_return, rel_tol=1e-9)
