@@ -178,3 +178,24 @@ def test_sector_contributions_add_up_to_the_index_return(spark, small_root):
             assert nulls > 0
         else:
             assert nulls == 0 and math.isclose(c, r.mtd_return, rel_tol=1e-9)
+
+
+def test_index_does_not_depend_on_partitioning(spark, small_root):
+    def levels():
+        return sorted((r.dt, r.index_level) for r in
+                      index.total_return_index(spark, small_root).collect())
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for n in ("1", "3", "16"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            results.append(levels())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    first = results[0]
+    assert first
+    for other in results[1:]:
+        assert [d for d, _ in other] == [d for d, _ in first]
+        for (_, a), (_, b) in zip(first, other):
+            assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12)
