@@ -96,3 +96,91 @@ def test_flat_prices_give_flat_index(spark):
     daily = index_mtd(bond_return_frame(attach_rebalance_weights(panel, bw)))
     for r in chain_levels(daily).collect():
         assert r.index_level == pytest.approx(100.0)
+
+
+def _days360(a, b):
+    d1 = min(a.day, 30)
+    d2 = 30 if (b.day == 31 and d1 == 30) else b.day
+    return 360 * (b.year - a.year) + 30 * (b.month - a.month) + d2 - d1
+
+
+def brute_force_index(panel_rows, weight_rows):
+    """The index chain by plain loops over bonds and days, from the panel and
+    the month-end weights, following the formulas step by step."""
+    from collections import defaultdict
+
+    month_end = {(r.dt.year, r.dt.month): r.month_end for r in panel_rows}
+
+    def previous_month_end(d):
+        y, m = (d.year, d.month - 1) if d.month > 1 else (d.year - 1, 12)
+        return month_end.get((y, m))
+
+    weight = {(r.bond_id, r.dt): r.weight for r in weight_rows}
+    by_bond = defaultdict(list)
+    for r in panel_rows:
+        by_bond[r.bond_id].append(r)
+    terms = defaultdict(list)
+    day_is_month_end = {r.dt: r.is_month_end for r in panel_rows}
+    for bond, rows in by_bond.items():
+        rows.sort(key=lambda r: r.dt)
+        rebalances = [r.dt for r in rows if (bond, r.dt) in weight]
+        if not rebalances:
+            continue
+        held = [r for r in rows if r.dt > rebalances[0]]
+        if not held:
+            continue
+        anchor = previous_month_end(held[0].dt)
+
+        def value(r):
+            if r.px_mid is None or r.coupon is None or r.dt < anchor:
+                return None
+            return r.px_mid + r.coupon * _days360(anchor, r.dt) / 360.0
+
+        for r in held:
+            w = weight[(bond, [d for d in rebalances if d < r.dt][-1])]
+            factor = None
+            if r.dt > anchor:
+                bases = [x for x in rows if x.is_month_end and anchor <= x.dt < r.dt]
+                vb, vt = (value(bases[-1]) if bases else None), value(r)
+                if vb not in (None, 0) and vt is not None:
+                    factor = vt / vb
+            terms[r.dt].append((w, factor))
+    out, chain, broken = {}, 1.0, False
+    for day in sorted(terms):
+        ws = [w for w, _ in terms[day]]
+        products = [None if w is None or f is None else w * f for w, f in terms[day]]
+        mtd = None if any(p is None for p in products) else sum(products)
+        level = None if broken or mtd is None else 100.0 * mtd * chain
+        out[day] = (previous_month_end(day), mtd, sum(w for w in ws if w is not None), level)
+        if day_is_month_end[day]:
+            if mtd is None:
+                broken = True
+            else:
+                chain *= mtd
+    return out
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+def test_index_matches_brute_force(spark, data):
+    import math
+    import os
+
+    from bondlab.plans import index
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], data)
+    if not os.path.isdir(root):
+        pytest.skip(f"no {data} data set")
+    expected = brute_force_index(index.daily_panel(spark, root).collect(),
+                                 index.monthend_bond_weights(spark, root).collect())
+    got = {r.dt: r for r in index.total_return_index(spark, root).collect()}
+    assert expected and set(got) == set(expected)
+
+    def same(a, b):
+        return (a is None and b is None) or (a is not None and b is not None
+                                             and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12))
+
+    for day, (month_end, mtd, covered, level) in expected.items():
+        r = got[day]
+        assert r.month_end == month_end
+        assert same(r.mtd_return, mtd) and same(r.weight_covered, covered)
+        assert same(r.index_level, level), (day, r.index_level, level)
