@@ -19,7 +19,7 @@ from bondlab.plans.history import WINDOW_END, WINDOW_START
 from bondlab.session import checkpoint_dir, store_root
 from bondlab.sources.sinks import write_report_bundle
 from bondlab.sources.tables import BondTables
-from bondlab.plans import index as _index_sql
+from bondlab.plans import index as _index_sql, ratings as _ratings_sql
 
 
 def rebalance_dates(t: BondTables, calendar_name: str = "HK", start=WINDOW_START,
@@ -214,6 +214,27 @@ def sector_attribution(spark: SparkSession, root: str) -> DataFrame:
                              contribution.alias("contribution"), "bonds")
 
 
+def index_rating_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Index weight on each rebalance date by the issuer's consensus rating.
+
+    Held bonds (weight above 0) are first summed per (date, issuer) on the
+    map side, then labelled with the issuer's consensus offshore score and
+    label (15 when unrated) and summed per rating, so one large issuer
+    reaches the join as one row per date.  Bonds whose issuer has no
+    consensus form a group with a null rating.
+    """
+    from bondlab.plans.ratings import consensus_rating
+
+    run = IndexRun(spark, root)
+    held = run.bond_weights.where(F.col("weight") > 0)
+    per_issuer = held.groupBy("dt", "ticker").agg(F.sum("weight").alias("weight"),
+                                                 F.count(F.lit(1)).alias("bonds"))
+    ratings = consensus_rating(spark, root).select("ticker", "score", "rating")
+    mix = (per_issuer.join(ratings, "ticker", "left").groupBy("dt", "score", "rating")
+           .agg(F.sum("weight").alias("weight"), F.sum("bonds").alias("bonds")))
+    return mix.select("dt", "score", "rating", "weight", "bonds")
+
+
 # Reference SQL (DuckDB, source tables as views) stating what each job returns.
 # NaN tests round-trip through text: DuckDB may fold isnan() on a Parquet column
 # from min/max statistics that leave NaN values out.
@@ -295,7 +316,19 @@ WHERE r.dt > r.first_rebalance
 GROUP BY r.dt, i.sector
 """
 
+INDEX_RATING_MIX_SQL = f"""
+WITH RECURSIVE {_index_sql._WEIGHTS_CTE}, {_ratings_sql._MASTER_SCORES_CTE},
+{_ratings_sql._CANONICAL_CTE},
+cons AS (SELECT ticker, coalesce(CAST(round_even(avg(score), 0) AS INTEGER), 15) AS score
+         FROM master_scores GROUP BY ticker),
+held AS (SELECT dt, ticker, weight FROM bond_w WHERE weight > 0)
+SELECT h.dt, c.score, k.rating, sum(h.weight) AS weight, count(*) AS bonds
+FROM held h LEFT JOIN cons c ON c.ticker = h.ticker LEFT JOIN canon k ON k.score = c.score
+GROUP BY h.dt, c.score, k.rating
+"""
+
 ORACLE_CASES = {
+    "index_rating_mix": (index_rating_mix, INDEX_RATING_MIX_SQL),
     "sector_attribution": (sector_attribution, SECTOR_ATTRIBUTION_SQL),
     "index_turnover": (index_turnover, INDEX_TURNOVER_SQL),
     "issuer_concentration": (issuer_concentration, ISSUER_CONCENTRATION_SQL),
