@@ -4,8 +4,11 @@ Notation, for bond ``b`` and panel day ``t`` (business days only):
 
 * month-end rows are the panel rows dated on their month's last business day;
   each rebalances the index with capped issuer weights split over bonds;
-* ``m1`` is the bond's first month-end row, and ``anchor`` is the month-end
-  before the first day the bond is held (normally ``m1`` itself);
+* ``m1`` is the bond's first month-end row.  ``anchor`` is where its coupon
+  starts to accrue: by default the month-end before ``m1``, so every panel
+  day of the bond carries a value; with ``anchor_rule='first_rebalance'`` it
+  is the month-end before the first day the bond is held (normally ``m1``
+  itself), the rule of the original index scripts;
 * ``V(b, t) = px_mid + coupon * days360(anchor, t) / 360``; accrual never
   resets;
 * the bond's factor on ``t`` is ``V(b, t) / V(b, base)``, ``base`` being its
@@ -32,6 +35,8 @@ from bondlab.operators.capping import cap_weights
 
 INDEX_LIMIT = 0.05
 MAX_DAYS_TO_MATURITY = 720
+# Where a bond's accrual starts (see the module notes).
+ANCHOR_RULES = ("previous_month_end", "first_rebalance")
 
 
 def tenor_rows(panel: DataFrame, max_days: int = MAX_DAYS_TO_MATURITY) -> DataFrame:
@@ -107,7 +112,8 @@ def attach_rebalance_weights(panel: DataFrame, bond_weights: DataFrame,
     return others.unionByName(month_end)
 
 
-def bond_return_frame(panel: DataFrame, group_cols=()) -> DataFrame:
+def bond_return_frame(panel: DataFrame, group_cols=(),
+                      anchor_rule: str = "previous_month_end") -> DataFrame:
     """Per panel row: anchor, accrued, value, base, factor and held weight.
 
     ``panel`` needs bond_id, dt, px_mid, coupon, is_month_end,
@@ -115,19 +121,27 @@ def bond_return_frame(panel: DataFrame, group_cols=()) -> DataFrame:
     anchor, accrued and value (rows from the anchor on), base_dt and factor
     (rows after the anchor), rebalance_dt and weight (rows after ``m1``).
     """
+    if anchor_rule not in ANCHOR_RULES:
+        raise ValueError(f"anchor_rule must be one of {ANCHOR_RULES}")
     keys = [*group_cols, "bond_id"]
     whole = Window.partitionBy(*keys)
     before = Window.partitionBy(*keys).orderBy("dt").rowsBetween(
         Window.unboundedPreceding, -1)
     me = F.col("is_month_end")
     frame = panel.withColumn("first_rebalance", F.min(F.when(me, F.col("dt"))).over(whole))
-    # prev_month_end grows with dt, so its minimum over the days after m1 is
-    # the month-end before the first held day.
-    frame = frame.withColumn(
-        "anchor", F.coalesce(
-            F.min(F.when(F.col("dt") > F.col("first_rebalance"),
-                         F.col("prev_month_end"))).over(whole),
-            F.col("first_rebalance")))
+    if anchor_rule == "previous_month_end":
+        # The previous month-end carried by the bond's first month-end row.
+        first_me = F.min(F.when(me, F.struct(F.col("dt").alias("dt"),
+                                             F.col("prev_month_end").alias("prev"))))
+        frame = frame.withColumn("anchor", first_me.over(whole).getField("prev"))
+    else:
+        # prev_month_end grows with dt, so its minimum over the days after m1
+        # is the month-end before the first held day.
+        frame = frame.withColumn(
+            "anchor", F.coalesce(
+                F.min(F.when(F.col("dt") > F.col("first_rebalance"),
+                             F.col("prev_month_end"))).over(whole),
+                F.col("first_rebalance")))
     since_anchor = F.col("dt") >= F.col("anchor")
     accrued = F.col("coupon") * days360("anchor", "dt") / F.lit(360.0)
     frame = (frame.withColumn("accrued", F.when(since_anchor, accrued))

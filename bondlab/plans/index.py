@@ -76,7 +76,8 @@ class IndexRun:
                  limit: float = INDEX_LIMIT, start=WINDOW_START, end=WINDOW_END,
                  calendar_name: str = "HK", floor: float = YIELD_FLOOR,
                  max_days: int = MAX_DAYS_TO_MATURITY, on_exit: str = "drop",
-                 universe: DataFrame | None = None, group_cols=()):
+                 universe: DataFrame | None = None, group_cols=(),
+                 anchor_rule: str = "previous_month_end"):
         self.t = BondTables(spark, root)
         self.limit = limit
         self.start, self.end = as_date(start), as_date(end)
@@ -84,6 +85,7 @@ class IndexRun:
         self.floor = floor
         self.max_days = max_days
         self.on_exit = on_exit
+        self.anchor_rule = anchor_rule
         self.group_cols = list(group_cols)
         self.universe = universe if universe is not None else screened_universe(self.t, index_id)
 
@@ -115,7 +117,7 @@ class IndexRun:
     @cached_property
     def returns(self) -> DataFrame:
         weighted = attach_rebalance_weights(self.panel, self.bond_weights, self.group_cols)
-        return bond_return_frame(weighted, self.group_cols)
+        return bond_return_frame(weighted, self.group_cols, self.anchor_rule)
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -189,7 +191,8 @@ def weights_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def accrued_interest(spark: SparkSession, root: str) -> DataFrame:
-    """Clean price plus 30/360 coupon accrued since the bond's entry anchor."""
+    """Clean price plus 30/360 coupon accrued since the bond's entry anchor,
+    the month-end before its first rebalance, on every panel day from it."""
     r = IndexRun(spark, root).returns
     return (r.where(F.col("dt") >= F.col("anchor"))
             .select("bond_id", "dt", "anchor", "accrued", "value"))
@@ -300,8 +303,8 @@ weighted AS (
   LEFT JOIN bond_w b ON b.bond_id = p.bond_id AND b.dt = p.dt),
 r1 AS (SELECT *, min(CASE WHEN is_month_end THEN dt END) OVER (PARTITION BY bond_id)
                    AS first_rebalance FROM weighted),
-r2 AS (SELECT *, coalesce(min(CASE WHEN dt > first_rebalance THEN prev_month_end END)
-                              OVER (PARTITION BY bond_id), first_rebalance) AS anchor FROM r1),
+r2 AS (SELECT *, max(CASE WHEN dt = first_rebalance THEN prev_month_end END)
+                  OVER (PARTITION BY bond_id) AS anchor FROM r1),
 r3 AS (SELECT *, CASE WHEN dt >= anchor
                       THEN coupon * {days360_sql("anchor", "dt")} / 360.0 END AS accrued FROM r2),
 r4 AS (SELECT *, CASE WHEN dt >= anchor THEN px_mid + accrued END AS value FROM r3),

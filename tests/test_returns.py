@@ -38,15 +38,17 @@ def panel_frames(spark, b_matures=None):
     return panel, bw
 
 
-def levels(spark, on_exit="drop", b_matures=None):
+def levels(spark, on_exit="drop", b_matures=None, anchor_rule="previous_month_end"):
     panel, bw = panel_frames(spark, b_matures)
-    returns = bond_return_frame(attach_rebalance_weights(panel, bw))
+    returns = bond_return_frame(attach_rebalance_weights(panel, bw), anchor_rule=anchor_rule)
     daily = index_mtd(returns, on_exit=on_exit)
     return returns, {r.dt: r for r in chain_levels(daily).collect()}
 
 
-def test_worked_index(spark):
-    returns, out = levels(spark)
+def test_worked_index_with_the_scripts_anchor(spark):
+    # The worked example accrues from the first rebalance itself, as the
+    # original index scripts do.
+    returns, out = levels(spark, anchor_rule="first_rebalance")
     expected = {D(2019, 2, 15): 100.97222222, D(2019, 2, 28): 101.00592593,
                 D(2019, 3, 15): 101.54237080, D(2019, 3, 29): 104.04387537,
                 D(2019, 4, 1): 104.94753554}
@@ -63,9 +65,46 @@ def test_worked_index(spark):
     assert out[D(2019, 3, 15)].month_end == D(2019, 2, 28)
 
 
+def test_worked_index_with_the_previous_month_end_anchor(spark):
+    # Both bonds accrue from 2018-12-31, the month-end before their first
+    # rebalance on 2019-01-31.  30/360 days from it: 30 on 01-31, 45 on
+    # 02-15, 58 on 02-28, 75 on 03-15, 89 on 03-29 and 91 on 04-01.
+    days = {D(2019, 1, 31): 30, D(2019, 2, 15): 45, D(2019, 2, 28): 58,
+            D(2019, 3, 15): 75, D(2019, 3, 29): 89, D(2019, 4, 1): 91}
+
+    def v(day):
+        pa, pb = PRICES[day]
+        return pa + 6.0 * days[day] / 360.0, pb + 12.0 * days[day] / 360.0
+
+    def r(day, base, weights):
+        (a, b), (a0, b0) = v(day), v(base)
+        return weights[0] * a / a0 + weights[1] * b / b0
+
+    w1, w2, w3 = WEIGHTS[D(2019, 1, 31)], WEIGHTS[D(2019, 2, 28)], WEIGHTS[D(2019, 3, 29)]
+    r_feb = r(D(2019, 2, 28), D(2019, 1, 31), w1)
+    r_mar = r(D(2019, 3, 29), D(2019, 2, 28), w2)
+    expected = {
+        D(2019, 2, 15): 100 * r(D(2019, 2, 15), D(2019, 1, 31), w1),
+        D(2019, 2, 28): 100 * r_feb,
+        D(2019, 3, 15): 100 * r(D(2019, 3, 15), D(2019, 2, 28), w2) * r_feb,
+        D(2019, 3, 29): 100 * r_mar * r_feb,
+        D(2019, 4, 1): 100 * r(D(2019, 4, 1), D(2019, 3, 29), w3) * r_feb * r_mar,
+    }
+    returns, out = levels(spark)
+    assert set(out) == set(expected)
+    for day, level in expected.items():
+        assert out[day].index_level == pytest.approx(level, rel=1e-12)
+    rows = {(x.bond_id, x.dt): x for x in returns.collect()}
+    first = rows[("A", D(2019, 1, 31))]
+    assert first.anchor == D(2018, 12, 31)
+    assert first.accrued == pytest.approx(0.5) and first.value == pytest.approx(100.5)
+    assert first.factor is None and first.base_dt is None
+    assert rows[("B", D(2019, 2, 15))].factor == pytest.approx(91.5 / 91.0)
+
+
 @pytest.mark.parametrize("on_exit, level", [("drop", 51.25048567), ("renormalize", 102.50097135)])
 def test_bond_leaving_mid_month(spark, on_exit, level):
-    _, out = levels(spark, on_exit, b_matures=D(2019, 3, 20))
+    _, out = levels(spark, on_exit, b_matures=D(2019, 3, 20), anchor_rule="first_rebalance")
     assert out[D(2019, 3, 29)].index_level == pytest.approx(level, abs=1e-7)
     assert out[D(2019, 3, 29)].weight_covered == pytest.approx(0.5)
 
@@ -104,16 +143,17 @@ def _days360(a, b):
     return 360 * (b.year - a.year) + 30 * (b.month - a.month) + d2 - d1
 
 
-def brute_force_index(panel_rows, weight_rows):
-    """The index chain by plain loops over bonds and days, from the panel and
-    the month-end weights, following the formulas step by step."""
+def brute_force_index(panel_rows, weight_rows, holidays):
+    """The index chain by plain loops over bonds and days, from the panel,
+    the month-end weights and the market's holiday dates, following the
+    formulas step by step."""
     from collections import defaultdict
 
-    month_end = {(r.dt.year, r.dt.month): r.month_end for r in panel_rows}
-
     def previous_month_end(d):
-        y, m = (d.year, d.month - 1) if d.month > 1 else (d.year - 1, 12)
-        return month_end.get((y, m))
+        day = d.replace(day=1) - dt.timedelta(days=1)
+        while day.weekday() >= 5 or day in holidays:
+            day -= dt.timedelta(days=1)
+        return day
 
     weight = {(r.bond_id, r.dt): r.weight for r in weight_rows}
     by_bond = defaultdict(list)
@@ -129,7 +169,7 @@ def brute_force_index(panel_rows, weight_rows):
         held = [r for r in rows if r.dt > rebalances[0]]
         if not held:
             continue
-        anchor = previous_month_end(held[0].dt)
+        anchor = previous_month_end(rebalances[0])
 
         def value(r):
             if r.px_mid is None or r.coupon is None or r.dt < anchor:
@@ -170,8 +210,10 @@ def test_index_matches_brute_force(spark, data):
     root = os.path.join(os.environ["TEST_DATA_DIR"], data)
     if not os.path.isdir(root):
         pytest.skip(f"no {data} data set")
+    holidays = {r.holiday_date for r in spark.read.parquet(f"{root}/market_holidays.parquet")
+                .where("calendar_name = 'HK'").collect()}
     expected = brute_force_index(index.daily_panel(spark, root).collect(),
-                                 index.monthend_bond_weights(spark, root).collect())
+                                 index.monthend_bond_weights(spark, root).collect(), holidays)
     got = {r.dt: r for r in index.total_return_index(spark, root).collect()}
     assert expected and set(got) == set(expected)
 
