@@ -199,3 +199,14 @@ def test_index_does_not_depend_on_partitioning(spark, small_root):
         assert [d for d, _ in other] == [d for d, _ in first]
         for (_, a), (_, b) in zip(first, other):
             assert (a is None and b is None) or math.isclose(a, b, rel_tol=1e-12)
+
+
+def test_rebalance_steps_read_only_month_end_rows(spark, small_root):
+    df = index.total_return_index(spark, small_root)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line
+             and "is_month_end" in line]
+    assert scans
+    for line in scans:
+        assert "PartitionFilters: [isnotnull(is_month_end" in line
