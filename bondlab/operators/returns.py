@@ -8,7 +8,7 @@ Notation, for bond ``b`` and panel day ``t`` (business days only):
   starts to accrue: by default the month-end before ``m1``, so every panel
   day of the bond carries a value; with ``anchor_rule='first_rebalance'`` it
   is the month-end before the first day the bond is held (normally ``m1``
-  itself), the rule of the original index scripts;
+  itself), so accrual starts when the bond enters the index;
 * ``V(b, t) = px_mid + coupon * days360(anchor, t) / 360``; accrual never
   resets;
 * the bond's factor on ``t`` is ``V(b, t) / V(b, base)``, ``base`` being its

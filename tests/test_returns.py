@@ -45,9 +45,9 @@ def levels(spark, on_exit="drop", b_matures=None, anchor_rule="previous_month_en
     return returns, {r.dt: r for r in chain_levels(daily).collect()}
 
 
-def test_worked_index_with_the_scripts_anchor(spark):
-    # The worked example accrues from the first rebalance itself, as the
-    # original index scripts do.
+def test_worked_index_with_the_first_rebalance_anchor(spark):
+    # This worked example accrues from the first rebalance itself, the
+    # month-end after which the bond is first held.
     returns, out = levels(spark, anchor_rule="first_rebalance")
     expected = {D(2019, 2, 15): 100.97222222, D(2019, 2, 28): 101.00592593,
                 D(2019, 3, 15): 101.54237080, D(2019, 3, 29): 104.04387537,
