@@ -210,3 +210,15 @@ def test_rebalance_steps_read_only_month_end_rows(spark, small_root):
     assert scans
     for line in scans:
         assert "PartitionFilters: [isnotnull(is_month_end" in line
+
+
+@pytest.mark.parametrize("job", [index.total_return_index, index.rebased_index_series])
+def test_single_partition_steps_see_one_row_per_day(spark, small_root, job):
+    df = job(spark, small_root)
+    df.collect()
+    lines = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert singles
+    for i in singles:
+        below = "\n".join(lines[i + 1:i + 4])
+        assert "HashAggregate(keys=[dt" in below, below
