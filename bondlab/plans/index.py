@@ -77,7 +77,7 @@ class IndexRun:
                  calendar_name: str = "HK", floor: float = YIELD_FLOOR,
                  max_days: int = MAX_DAYS_TO_MATURITY, on_exit: str = "drop",
                  universe: DataFrame | None = None, group_cols=(),
-                 anchor_rule: str = "previous_month_end"):
+                 anchor_rule: str = "previous_month_end", groups: int | None = None):
         self.t = BondTables(spark, root)
         self.limit = limit
         self.start, self.end = as_date(start), as_date(end)
@@ -87,6 +87,8 @@ class IndexRun:
         self.on_exit = on_exit
         self.anchor_rule = anchor_rule
         self.group_cols = list(group_cols)
+        # Number of distinct group values (indices), when the caller knows it.
+        self.groups = groups
         self.universe = universe if universe is not None else screened_universe(self.t, index_id)
 
     @cached_property
@@ -101,9 +103,14 @@ class IndexRun:
 
     @cached_property
     def _weights(self) -> tuple[DataFrame, DataFrame]:
-        # One solution row per rebalance date for a single index; with group
-        # columns the number of groups is not known up front.
-        bound = None if self.group_cols else dates_bound(self.start, self.end)
+        # One solution row per rebalance date and group; without a known
+        # group count the join is left to adaptive execution.
+        if not self.group_cols:
+            bound = dates_bound(self.start, self.end)
+        elif self.groups is not None:
+            bound = dates_bound(self.start, self.end, per_date=self.groups)
+        else:
+            bound = None
         return month_end_weights(self.panel, self.limit, self.group_cols, self.max_days, bound)
 
     @property
@@ -225,8 +232,10 @@ def multi_index_returns(spark: SparkSession, root: str, limit: float = INDEX_LIM
     members = t.index_members.select("index_id", "bond_id").distinct()
     universe = (t.bond_master.join(members, "bond_id")
                 .withColumn("effective_maturity", eff_maturity()))
+    # The number of parent indices bounds the per-date capping tables.
+    n_indices = t.index_members.select("index_id").distinct().count()
     run = IndexRun(spark, root, limit=limit, start=start, end=end, universe=universe,
-                   group_cols=["index_id"])
+                   group_cols=["index_id"], groups=n_indices)
     return run.levels.select("index_id", "dt", "month_end", "mtd_return", "weight_covered",
                              "index_level")
 
