@@ -235,6 +235,44 @@ def index_rating_mix(spark: SparkSession, root: str) -> DataFrame:
     return mix.select("dt", "score", "rating", "weight", "bonds")
 
 
+def membership_changes_of(weights: DataFrame, dates_bound_rows: int | None = None) -> DataFrame:
+    """Bonds that enter or leave the index at each rebalance after the first.
+
+    A bond enters when it has a positive weight on a rebalance date and had
+    none (no row, or 0) on the previous one, and leaves in the opposite
+    case.  Each weight is set against the next rebalance date by an append
+    and one aggregate per (date, bond), as for turnover, with no outer join.
+    """
+    from pyspark.sql import Window
+
+    dates = weights.select("dt").distinct()
+    following = (dates.withColumn("next_dt", F.lead("dt").over(
+        Window.partitionBy(F.lit(0)).orderBy("dt"))).where(F.col("next_dt").isNotNull()))
+    held = (weights.where(F.col("weight") > 0)
+            .select("dt", "bond_id", "ticker", F.col("weight").alias("weight_after"),
+                    F.lit(None).cast("double").alias("weight_before")))
+    before = (join_bounded(held, following, "dt", bound_rows=dates_bound_rows)
+              .select(F.col("next_dt").alias("dt"), "bond_id", "ticker",
+                      F.lit(None).cast("double").alias("weight_after"),
+                      F.col("weight_after").alias("weight_before")))
+    per_bond = (held.unionByName(before).groupBy("dt", "bond_id")
+                .agg(F.max("ticker").alias("ticker"),
+                     F.sum("weight_before").alias("weight_before"),
+                     F.sum("weight_after").alias("weight_after")))
+    change = (F.when(F.col("weight_before").isNull(), F.lit("enter"))
+              .when(F.col("weight_after").isNull(), F.lit("leave")))
+    later = following.select(F.col("next_dt").alias("dt"))
+    return (join_bounded(per_bond.withColumn("change", change).where(F.col("change").isNotNull()),
+                         later, "dt", bound_rows=dates_bound_rows)
+            .select("dt", "bond_id", "ticker", "change", "weight_before", "weight_after"))
+
+
+def index_membership_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Bonds entering and leaving the capped index at each rebalance."""
+    run = IndexRun(spark, root)
+    return membership_changes_of(run.bond_weights, dates_bound(run.start, run.end))
+
+
 # Reference SQL (DuckDB, source tables as views) stating what each job returns.
 # NaN tests round-trip through text: DuckDB may fold isnan() on a Parquet column
 # from min/max statistics that leave NaN values out.
@@ -327,7 +365,25 @@ FROM held h LEFT JOIN cons c ON c.ticker = h.ticker LEFT JOIN canon k ON k.score
 GROUP BY h.dt, c.score, k.rating
 """
 
+INDEX_MEMBERSHIP_CHANGES_SQL = f"""
+WITH RECURSIVE {_index_sql._WEIGHTS_CTE},
+dates AS (SELECT DISTINCT dt FROM bond_w),
+prev AS (SELECT d.dt, max(p.dt) AS prev_dt FROM dates d JOIN dates p ON p.dt < d.dt GROUP BY d.dt),
+held AS (SELECT dt, bond_id, ticker, weight FROM bond_w WHERE weight > 0),
+pairs AS (
+  SELECT coalesce(n.dt, p.dt) AS dt, coalesce(n.bond_id, o.bond_id) AS bond_id,
+         coalesce(n.ticker, o.ticker) AS ticker, o.weight AS weight_before, n.weight AS weight_after
+  FROM (SELECT h.*, pr.prev_dt FROM held h JOIN prev pr USING (dt)) n
+  FULL JOIN (SELECT o.*, pr.dt AS next_dt FROM held o JOIN prev pr ON pr.prev_dt = o.dt) o
+    ON o.next_dt = n.dt AND o.bond_id = n.bond_id
+  LEFT JOIN prev p ON p.prev_dt = o.dt)
+SELECT dt, bond_id, ticker, CASE WHEN weight_before IS NULL THEN 'enter' ELSE 'leave' END AS change,
+       weight_before, weight_after
+FROM pairs WHERE weight_before IS NULL OR weight_after IS NULL
+"""
+
 ORACLE_CASES = {
+    "index_membership_changes": (index_membership_changes, INDEX_MEMBERSHIP_CHANGES_SQL),
     "index_rating_mix": (index_rating_mix, INDEX_RATING_MIX_SQL),
     "sector_attribution": (sector_attribution, SECTOR_ATTRIBUTION_SQL),
     "index_turnover": (index_turnover, INDEX_TURNOVER_SQL),
