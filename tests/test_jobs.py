@@ -222,3 +222,25 @@ def test_single_partition_steps_see_one_row_per_day(spark, small_root, job):
     for i in singles:
         below = "\n".join(lines[i + 1:i + 4])
         assert "HashAggregate(keys=[dt" in below, below
+
+
+def test_membership_changes_on_built_rows(spark):
+    rows = [  # dt, bond_id, ticker, weight
+        (D(2019, 1, 31), "stay", "T1", 0.5), (D(2019, 2, 28), "stay", "T1", 0.4),
+        (D(2019, 1, 31), "leaves", "T2", 0.5),
+        (D(2019, 2, 28), "enters", "T3", 0.6),
+        (D(2019, 1, 31), "zeroed", "T4", 0.0), (D(2019, 2, 28), "zeroed", "T4", 0.0),
+        (D(2019, 2, 28), "drops", "T5", 0.0), (D(2019, 1, 31), "drops", "T5", 0.2),
+        (D(2019, 3, 29), "drops", "T5", 0.3),
+    ]
+    weights = spark.createDataFrame(rows, "dt date, bond_id string, ticker string, weight double")
+    got = {(r.dt, r.bond_id): (r.change, r.weight_before, r.weight_after)
+           for r in reports.membership_changes_of(weights).collect()}
+    assert got == {
+        (D(2019, 2, 28), "leaves"): ("leave", 0.5, None),
+        (D(2019, 2, 28), "enters"): ("enter", None, 0.6),
+        (D(2019, 2, 28), "drops"): ("leave", 0.2, None),
+        (D(2019, 3, 29), "drops"): ("enter", None, 0.3),
+        (D(2019, 3, 29), "stay"): ("leave", 0.4, None),
+        (D(2019, 3, 29), "enters"): ("leave", 0.6, None),
+    }
