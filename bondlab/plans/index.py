@@ -254,6 +254,22 @@ def rebased_index_series(spark: SparkSession, root: str) -> DataFrame:
         .alias("daily_change"))
 
 
+def index_drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """The index level beside its running peak and the drawdown from it.
+
+    peak_level is the highest level on or before the day (days with no
+    level are skipped); drawdown = level / peak - 1, null on a day without a
+    level.  One row per day, so the date-ordered window is bounded by the
+    calendar.
+    """
+    levels = total_return_index(spark, root)
+    upto = (Window.partitionBy(F.lit(0)).orderBy("dt")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    peak = F.max("index_level").over(upto)
+    return levels.select("dt", "index_level", peak.alias("peak_level")).withColumn(
+        "drawdown", F.try_divide(F.col("index_level"), F.col("peak_level")) - 1)
+
+
 # Reference SQL (DuckDB, source tables as views) stating what each job returns.
 # NaN tests round-trip through text: DuckDB may fold isnan() on a Parquet column
 # from min/max statistics that leave NaN values out.
@@ -419,3 +435,12 @@ SELECT CAST(row_number() OVER (ORDER BY dt) AS INTEGER) AS position, dt,
        index_level AS level, index_level / lag(index_level) OVER (ORDER BY dt) - 1 AS daily_change
 FROM levels
 """
+
+INDEX_DRAWDOWN_SQL = f"""
+WITH RECURSIVE {_RETURNS_CTE},
+peaks AS (SELECT dt, index_level,
+                 max(index_level) OVER (ORDER BY dt ROWS BETWEEN UNBOUNDED PRECEDING
+                                        AND CURRENT ROW) AS peak_level
+          FROM levels)
+SELECT dt, index_level, peak_level, index_level / peak_level - 1 AS drawdown FROM peaks
+"""
