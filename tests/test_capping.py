@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -101,3 +102,51 @@ def test_top_k_is_enough_for_many_entities(spark):
     assert math.isclose(sum(r.weight for r in got.values()), 1.0, rel_tol=1e-9)
     for i, w in enumerate(want):
         assert got[("g", f"T{i}")].weight == pytest.approx(w, rel=1e-9)
+
+
+def test_hot_issuer_weights_survive_skew_handling(spark):
+    from bondlab.operators.returns import month_end_weights
+
+    # Built rows: issuer HOT holds a third of the bonds on every date.
+    rows = []
+    for day in (dt.date(2019, 1, 31), dt.date(2019, 2, 28), dt.date(2019, 3, 29)):
+        for i in range(300):
+            ticker = "HOT" if i % 3 == 0 else f"T{i % 40}"
+            rows.append((f"B{i}", ticker, day, True, 90.0 + i % 17, 1e6 * (1 + i % 5),
+                         dt.date(2020, 6, 30) if i % 11 else dt.date(2025, 1, 1)))
+    panel = spark.createDataFrame(
+        rows, "bond_id string, ticker string, dt date, is_month_end boolean, px_mid double, "
+              "amount double, stated_maturity date")
+
+    plans = []
+
+    def weights():
+        _, bonds = month_end_weights(panel, 0.05)
+        rows = bonds.collect()
+        plans.append(bonds._jdf.queryExecution().executedPlan().toString())
+        return sorted((r.dt, r.bond_id, r.weight) for r in rows)
+
+    plain = weights()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        skewed = weights()
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+    assert "SortMergeJoin(skew=true)" in plans[-1]
+    assert [r[:2] for r in plain] == [r[:2] for r in skewed]
+    for a, b in zip(plain, skewed):
+        assert a[2] == pytest.approx(b[2], rel=1e-12, abs=1e-15)
+    per_date = {}
+    for day, _, w in plain:
+        per_date[day] = per_date.get(day, 0.0) + w
+    assert all(total == pytest.approx(1.0) for total in per_date.values())
