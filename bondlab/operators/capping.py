@@ -69,7 +69,7 @@ def cap_weights(entities: DataFrame, limit: float | Column, group_cols=(),
     before = Window.partitionBy(*groups).orderBy("_cap_rank").rowsBetween(
         Window.unboundedPreceding, -1)
     top = top.withColumn("_cap_before", F.coalesce(F.sum(value).over(before), F.lit(0.0)))
-    candidates = top.join(totals, groups).withColumn(
+    candidates = join_bounded(top, totals, groups, bound_rows=groups_bound).withColumn(
         "_cap_candidate",
         F.try_divide(F.lit(1.0) - (F.col("_cap_rank") - 1) * F.col("_cap_limit"),
                      F.col("_cap_total") - F.col("_cap_before")))
