@@ -262,7 +262,11 @@ def index_drawdown(spark: SparkSession, root: str) -> DataFrame:
     level.  One row per day, so the date-ordered window is bounded by the
     calendar.
     """
-    levels = total_return_index(spark, root)
+    return drawdown_of(total_return_index(spark, root))
+
+
+def drawdown_of(levels: DataFrame) -> DataFrame:
+    """(dt, index_level, peak_level, drawdown) from one row per day."""
     upto = (Window.partitionBy(F.lit(0)).orderBy("dt")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     peak = F.max("index_level").over(upto)

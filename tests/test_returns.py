@@ -226,3 +226,17 @@ def test_index_matches_brute_force(spark, data):
         assert r.month_end == month_end
         assert same(r.mtd_return, mtd) and same(r.weight_covered, covered)
         assert same(r.index_level, level), (day, r.index_level, level)
+
+
+def test_drawdown_on_built_levels(spark):
+    from bondlab.plans.index import drawdown_of
+
+    days = [D(2019, 2, d) for d in (1, 4, 5, 6, 7, 8)]
+    levels = [100.0, 105.0, None, 98.0, 110.0, 99.0]
+    df = spark.createDataFrame(list(zip(days, levels)), "dt date, index_level double")
+    got = {r.dt: (r.peak_level, r.drawdown) for r in drawdown_of(df).collect()}
+    assert [got[d][0] for d in days] == [100.0, 105.0, 105.0, 105.0, 110.0, 110.0]
+    assert got[days[0]][1] == 0 and got[days[1]][1] == 0 and got[days[4]][1] == 0
+    assert got[days[2]][1] is None
+    assert got[days[3]][1] == pytest.approx(98.0 / 105.0 - 1)
+    assert got[days[5]][1] == pytest.approx(99.0 / 110.0 - 1)
