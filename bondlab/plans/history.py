@@ -23,7 +23,7 @@ from bondlab.operators.history import (FIRST_SOURCE, QUOTE_KEY, SECOND_SOURCE, a
 from bondlab.plans.universe import SCREEN_INDEX, screened_universe
 from bondlab.session import store_root
 from bondlab.sources.schemas import QUOTE_FIELDS
-from bondlab.sources.sinks import overwrite_table, replace_partitions, table_exists
+from bondlab.sources.sinks import is_folder, overwrite_table, replace_partitions, table_exists
 from bondlab.sources.tables import BondTables
 
 WINDOW_START = _dt.date(2018, 10, 1)
@@ -238,6 +238,11 @@ def quote_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     from bondlab.streaming.quote_upsert import run_quote_upsert
 
     base = f"{store_root(spark, root)}/quote_stream"
+    source = f"{root.rstrip('/')}/bond_quotes.parquet"
+    if is_folder(spark, source):
+        # A folder of part files: each new file is a new load.
+        return run_quote_upsert(spark, source, f"{base}/table", f"{base}/_checkpoint",
+                                max_files_per_trigger=1)
     return run_quote_upsert(spark, root, f"{base}/table", f"{base}/_checkpoint",
                             glob="bond_quotes.parquet", max_files_per_trigger=1)
 

@@ -244,3 +244,19 @@ def test_membership_changes_on_built_rows(spark):
         (D(2019, 3, 29), "stay"): ("leave", 0.4, None),
         (D(2019, 3, 29), "enters"): ("leave", 0.6, None),
     }
+
+
+def test_stream_upsert_reads_a_quote_table_stored_as_a_folder(spark, small_root, scratch):
+    quotes = spark.read.parquet(f"{small_root}/bond_quotes.parquet")
+    cut = quotes.agg(F.expr("percentile_approx(loaded_at, 0.5)")).first()[0]
+    root = tempfile.mkdtemp(prefix="folder-quotes-", dir=scratch)
+    target = f"{root}/bond_quotes.parquet"
+    quotes.where(F.col("loaded_at") <= cut).coalesce(1).write.parquet(target)
+    quotes.where(F.col("loaded_at") > cut).coalesce(1).write.mode("append").parquet(target)
+    got = history.quote_stream_upsert(spark, root)
+    key = ["bond_id", "src", "dt"]
+    latest = (quotes.groupBy(*key).agg(F.max("loaded_at").alias("loaded_at")))
+    assert got.count() == latest.count()
+    assert got.join(latest, [*key, "loaded_at"], "left_anti").count() == 0
+    again = history.quote_stream_upsert(spark, root)
+    assert again.count() == latest.count()
