@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlab.llm.decontamination import find_passages
+from bondlab.llm.language import detect_language, fit_languages
 from bondlab.llm.near_duplicates import near_duplicates
 from bondlab.llm.packing import pack
 from bondlab.llm.personal_data import KINDS, find_personal_data
+from bondlab.llm.secrets import common_words, find_secrets
 from bondlab.llm.toxicity import find_toxic_passages, fit_toxicity
 
 TOXIC_SCORE = 0.7
@@ -70,3 +72,19 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into training sequences of 1,024 tokens."""
     return pack(table(spark, root, "documents"), sequence_tokens=1024, end_id=2)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict every document's language with filters learned from the other folds."""
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang")
+    return detect_language(docs, fit_languages(docs.where(~held_out(3))), keep=["doc_id"]).select(
+        "doc_id", held_out(3).alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Count and list the secrets in every document."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = find_secrets(docs, common_words(docs))
+    known = F.filter("secrets", lambda s: s["known"])
+    return found.select("doc_id", *(count_of(known, kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+                        F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"))

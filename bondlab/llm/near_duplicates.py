@@ -35,7 +35,7 @@ from bondlab.session import materialize
 
 COORDINATES = 32
 MATCHES = 17
-LIST_BLOCK = 4096            # members of a posting list that one block holds
+LIST_BLOCK = 1024            # members of a list or group that one block holds
 SET_BLOCK_BYTES = 32 << 20   # shingle sets that one block holds
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(
     1, 2**62, size=COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -247,7 +247,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     candidates = _in_blocks(postings, lists).mapInArrow(_merge_lists, "a long, b long")
     members = materialize(connected_components(candidates).withColumnRenamed("component", "grp"), "candidates")
     volumes = members.join(classes.select("id", "n"), "id").groupBy("grp").agg(
-        F.ceil(F.sum("n") * 8 / SET_BLOCK_BYTES).alias("blocks")).where("blocks > 1")
+        F.greatest(F.ceil(F.sum("n") * 8 / SET_BLOCK_BYTES), F.ceil(F.count("*") / LIST_BLOCK)).alias("blocks")
+    ).where("blocks > 1")
     links = _in_blocks(_with_sets(docs, members, shingle_words), volumes).mapInArrow(
         _compare_sets(similarity), "a long, b long")
     components = connected_components(links)
