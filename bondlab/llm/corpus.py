@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from bondlab.llm.decontamination import find_passages
 from bondlab.llm.language import detect_language, fit_languages
+from bondlab.llm.language_model import fit_language_model, score_texts
 from bondlab.llm.near_duplicates import near_duplicates
 from bondlab.llm.packing import pack
 from bondlab.llm.personal_data import KINDS, find_personal_data
@@ -88,3 +89,12 @@ def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     known = F.filter("secrets", lambda s: s["known"])
     return found.select("doc_id", *(count_of(known, kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
                         F.sha2(span_list(known), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"))
+
+
+def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document with a language model of the other folds' texts."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    model = fit_language_model(docs.where(~held_out(5)))
+    return score_texts(docs, model, keep=["doc_id"]).select(
+        "doc_id", held_out(5).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens if model else 0).cast("long").alias("train_tokens"), "base_score", "score")
