@@ -15,6 +15,7 @@ from bondlab.llm.language_model import fit_language_model, score_texts
 from bondlab.llm.near_duplicates import near_duplicates
 from bondlab.llm.packing import pack
 from bondlab.llm.personal_data import KINDS, find_personal_data
+from bondlab.llm.search import search
 from bondlab.llm.secrets import common_words, find_secrets
 from bondlab.llm.toxicity import find_toxic_passages, fit_toxicity
 
@@ -98,3 +99,9 @@ def text_probabilities(spark: SparkSession, root: str) -> DataFrame:
     return score_texts(docs, model, keep=["doc_id"]).select(
         "doc_id", held_out(5).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens if model else 0).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best matches in the corpus for every fiftieth document's text."""
+    docs = table(spark, root, "documents")
+    return search(docs, docs.where(F.col("doc_id") % 50 == 0))
