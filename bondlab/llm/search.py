@@ -26,7 +26,7 @@ K1, B = 1.2, 0.75
 BLOCK = 32
 SHARD_BYTES = 12 << 20
 QUERY_TERMS_PER_BLOCK = 4_000_000
-FREQUENT = 0.05  # share of a shard's documents from which a term is kept as a dense column
+FREQUENT = 0.2  # share of a shard's documents from which a term is kept as a dense column
 
 
 def build_shards(docs: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ class _Shard:
         self.docs, counts = np.frombuffer(row["docs"], np.int32), np.frombuffer(row["counts"], np.int32)
         norm = K1 * (1 - B + B * lengths / average)
         self.impact = counts * (K1 + 1) / (counts + norm[self.docs])
-        sizes = np.diff(self.bounds)
+        self.sizes = sizes = np.diff(self.bounds)
         frequent = np.flatnonzero(sizes > max(FREQUENT * len(self.ids), 16))
         self.column = np.full(len(self.terms), -1)
         self.column[frequent] = np.arange(len(frequent))
@@ -104,7 +104,7 @@ class _Shard:
         at, rarity = at[here], rarity[here]
         column = self.column[at]
         rare, often = column < 0, column >= 0
-        starts, sizes = self.bounds[at[rare]], np.diff(self.bounds)[at[rare]]
+        starts, sizes = self.bounds[at[rare]], self.sizes[at[rare]]
         places = np.repeat(starts - np.append(0, np.cumsum(sizes)[:-1]), sizes) + np.arange(sizes.sum())
         score = np.bincount(self.docs[places], self.impact[places] * np.repeat(rarity[rare], sizes), len(self.ids))
         column, rarity = column[often], rarity[often]
