@@ -93,7 +93,7 @@ class _Shard:
         for column, term in enumerate(frequent):
             lo, hi = self.bounds[term], self.bounds[term + 1]
             self.dense[column, self.docs[lo:hi]] = self.impact[lo:hi]
-        self.block_max = self.dense.reshape(len(frequent), -1, BLOCK).max(axis=2)
+        self.block_max = self.dense.reshape(len(frequent), self.dense.shape[1] // BLOCK, BLOCK).max(axis=2)
 
     def search(self, terms: np.ndarray, rarity: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Documents and scores of the k best, ties by the smaller id."""
