@@ -29,10 +29,10 @@ def percent_text(value: Column | str, digits: int = 2) -> Column:
     in the returned tables, only exports carry the text.
     """
     value = _col(value)
-    return F.when(value.isNotNull(), F.concat(F.format_number(value * 100, digits), F.lit("%")))
+    return F.when(value.isNotNull(), F.format_string(f"%.{digits}f%%", value * 100))
 
 
 def fixed_text(value: Column | str, digits: int) -> Column:
     """Display a number with a fixed number of decimals."""
     value = _col(value)
-    return F.when(value.isNotNull(), F.format_number(value, digits))
+    return F.when(value.isNotNull(), F.format_string(f"%.{digits}f", value.cast("double")))

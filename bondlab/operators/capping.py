@@ -81,7 +81,7 @@ def cap_weights(entities: DataFrame, limit: float | Column, group_cols=(),
     if groups == [_GROUP]:
         # One group: lambda, total and count are three numbers, so they are
         # read once and used as literals instead of joining a one-row table.
-        one = lam.first()
+        one = lam.first() or {"_cap_lambda": None, "_cap_total": None, "_cap_n": None}  # no entities
         weighted = (entities.withColumn("_cap_lambda", F.lit(one["_cap_lambda"]).cast("double"))
                     .withColumn("_cap_total", F.lit(one["_cap_total"]).cast("double"))
                     .withColumn("_cap_n", F.lit(one["_cap_n"]).cast("long")))

@@ -34,9 +34,8 @@ def latest_per_key(df: DataFrame, keys=QUOTE_KEY, order_col: str = "loaded_at")
     """
     keys = list(keys)
     rest = [c for c in df.columns if c not in keys]
-    latest = df.groupBy(*keys).agg(
-        F.max_by(F.struct(*rest), F.col(order_col)).alias("_latest"))
-    return latest.select(*keys, "_latest.*")
+    # One max_by per column keeps fixed-width buffers, which Spark hashes instead of sorting.
+    return df.groupBy(*keys).agg(*(F.max_by(c, order_col).alias(c) for c in rest)).select(*keys, *rest)
 
 
 def within_life(quotes: DataFrame, bonds: DataFrame) -> DataFrame:

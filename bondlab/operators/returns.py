@@ -164,22 +164,32 @@ def bond_return_frame(panel: DataFrame, group_cols=(),
             .drop("_base", "_held"))
 
 
-def index_mtd(returns: DataFrame, group_cols=(), on_exit: str = "drop") -> DataFrame:
+def index_mtd(returns: DataFrame, group_cols=(), on_exit: str = "drop",
+              missing: str = "void") -> DataFrame:
     """Per day: mtd_return = sum(weight * factor), strict; weight_covered.
 
     ``on_exit='drop'`` leaves the weight of bonds that left the panel out of
     the day's return; ``'renormalize'`` divides by the covered weight.
+    ``missing='void'`` makes a day's return null when any bond's term is
+    missing; ``'skip'`` leaves such terms out and divides by the weight of the
+    others, which then is the ``weight_covered``.
     """
+    if missing not in ("void", "skip"):
+        raise ValueError("missing must be 'void' or 'skip'")
     if on_exit not in ("drop", "renormalize"):
         raise ValueError("on_exit must be 'drop' or 'renormalize'")
     g = list(group_cols)
     held = returns.where(F.col("dt") > F.col("first_rebalance"))
+    if missing == "skip":
+        term = F.col("weight") * F.col("factor")
+        known = term.isNotNull() & ~F.isnan(term)
+        held = held.withColumns({c: F.when(known, F.col(c)).otherwise(0.0) for c in ("weight", "factor")})
     daily = held.groupBy(*g, "dt").agg(
         F.first("prev_month_end").alias("month_end"),
         F.first("is_month_end").alias("is_month_end"),
         strict_sum(F.col("weight") * F.col("factor")).alias("mtd_return"),
         F.sum("weight").alias("weight_covered"))
-    if on_exit == "renormalize":
+    if on_exit == "renormalize" or missing == "skip":
         daily = daily.withColumn("mtd_return",
                                  F.try_divide(F.col("mtd_return"), F.col("weight_covered")))
     return daily

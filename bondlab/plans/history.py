@@ -21,9 +21,9 @@ from bondlab.operators.history import (FIRST_SOURCE, QUOTE_KEY, SECOND_SOURCE, a
                                        fill_forward, filled_sources, flag_gaps,
                                        latest_per_key, reduce_seed, within_life)
 from bondlab.plans.universe import SCREEN_INDEX, screened_universe
-from bondlab.session import store_root
+from bondlab.session import materialize, store_root
 from bondlab.sources.schemas import QUOTE_FIELDS
-from bondlab.sources.sinks import is_folder, overwrite_table, replace_partitions, table_exists
+from bondlab.sources.sinks import file_version, is_folder, overwrite_table, replace_partitions, table_exists
 from bondlab.sources.tables import BondTables
 
 WINDOW_START = _dt.date(2018, 10, 1)
@@ -88,24 +88,29 @@ def price_source_fallback(spark: SparkSession, root: str, index_id: str = SCREEN
 
 
 def price_history(spark: SparkSession, root: str, index_id: str = SCREEN_INDEX,
-                  start=WINDOW_START, end=WINDOW_END) -> DataFrame:
+                  start=WINDOW_START, end=WINDOW_END, exclude_bonds=(),
+                  exclude_tickers=()) -> DataFrame:
     """Build the dense daily price history and replace the stored table.
 
     Restated and repeated quote rows collapse to the latest load per bond,
     source and day.  Rerunning with the same window rewrites the same rows.
     """
     t = BondTables(spark, root)
-    rows = history_rows(t, screened_universe(t, index_id), start, end).select(*HISTORY_COLUMNS)
+    bonds = screened_universe(t, index_id, exclude_bonds, exclude_tickers)
+    rows = history_rows(t, bonds, start, end).select(*HISTORY_COLUMNS)
     stored = overwrite_table(rows, f"{store_root(spark, root)}/price_history", partition_by="dt")
     return stored.select(*HISTORY_COLUMNS)
 
 
 def trailing_window_refresh(spark: SparkSession, root: str, as_of=None, n: int = 30,
-                            index_id: str = SCREEN_INDEX) -> DataFrame:
+                            index_id: str = SCREEN_INDEX, exclude_bonds=(),
+                            exclude_tickers=()) -> DataFrame:
     """Refresh the stored history for the ``n`` days before ``as_of``.
 
     Only the window's day partitions are replaced, so a rerun with the same
     arguments changes nothing and days outside the window keep their rows.
+    If a stored day of the window has no rows any more, the table is written
+    anew without it.
     ``as_of`` defaults to the day after the latest quote date.
     """
     t = BondTables(spark, root)
@@ -113,14 +118,22 @@ def trailing_window_refresh(spark: SparkSession, root: str, as_of=None, n: int =
         latest = t.bond_quotes.agg(F.max("dt")).first()[0]
         as_of = latest + _dt.timedelta(days=1)
     start, end = trailing_window(as_of, n)
-    rows = history_rows(t, screened_universe(t, index_id), start, end).select(*HISTORY_COLUMNS)
+    bonds = screened_universe(t, index_id, exclude_bonds, exclude_tickers)
+    rows = history_rows(t, bonds, start, end).select(*HISTORY_COLUMNS)
     path = f"{store_root(spark, root)}/price_history"
+    within = F.col("dt").between(F.lit(start), F.lit(end))
     if table_exists(spark, path):
-        replace_partitions(rows, path, "dt")
+        rows = materialize(rows, "refresh")
+        old = spark.read.schema(rows.schema).parquet(path)
+        emptied = old.where(within).select("dt").distinct().join(rows.select("dt").distinct(), "dt", "left_anti")
+        if emptied.isEmpty():
+            replace_partitions(rows, path, "dt")
+        else:
+            kept = materialize(old.where(~within).select(*HISTORY_COLUMNS).unionByName(rows), "refresh")
+            overwrite_table(kept, path, partition_by="dt")
     else:
         overwrite_table(rows, path, partition_by="dt")
-    stored = spark.read.parquet(path).where(F.col("dt").between(F.lit(start), F.lit(end)))
-    return stored.select(*HISTORY_COLUMNS)
+    return spark.read.schema(rows.schema).parquet(path).where(within).select(*HISTORY_COLUMNS)
 
 
 def calendar_fill(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
@@ -193,7 +206,8 @@ def quote_ingest(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(F.col("_known"), F.lit(False)), F.col("src"), F.col("px_bid"),
         F.col("px_ask"), [(c, F.col(c)) for c in ("px_mid", "px_bid", "px_ask")],
         F.col("dt"), F.col("_start"), F.col("_end"))
-    checked = rows.withColumn("reason", reason).drop("_start", "_end", "_known")
+    # Checked once; both outputs below read the stored result.
+    checked = materialize(rows.withColumn("reason", reason).drop("_start", "_end", "_known"), "checked-quotes")
     store = store_root(spark, root)
     quarantine = checked.where(F.col("reason") != "")
     quarantine.write.mode("overwrite").parquet(f"{store}/quote_quarantine")
@@ -233,18 +247,19 @@ def quote_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream the raw quote table into the stored quote history by key.
 
     The stream's checkpoint lives beside the target, so rerunning resumes
-    where the last run stopped and never duplicates rows.
+    where the last run stopped and never duplicates rows.  A single file is
+    known by its name, length and modification time, so new contents under
+    the same name are loaded as well.
     """
     from bondlab.streaming.quote_upsert import run_quote_upsert
 
     base = f"{store_root(spark, root)}/quote_stream"
     source = f"{root.rstrip('/')}/bond_quotes.parquet"
     if is_folder(spark, source):
-        # A folder of part files: each new file is a new load.
-        return run_quote_upsert(spark, source, f"{base}/table", f"{base}/_checkpoint",
-                                max_files_per_trigger=1)
-    return run_quote_upsert(spark, root, f"{base}/table", f"{base}/_checkpoint",
-                            glob="bond_quotes.parquet", max_files_per_trigger=1)
+        # A folder of part files: all files that are new since the last run are one load.
+        return run_quote_upsert(spark, source, f"{base}/table", f"{base}/_checkpoint")
+    return run_quote_upsert(spark, root, f"{base}/table", f"{base}/_checkpoint-{file_version(spark, source)}",
+                            glob="bond_quotes.parquet")
 
 
 # Reference SQL (DuckDB, source tables as views) stating what each job returns.

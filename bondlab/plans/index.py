@@ -12,6 +12,10 @@ One lazy plan runs from the quotes to the daily level:
 
 Several indices run in one plan by carrying ``index_id`` as a group column;
 the price history is built once for the union of their bonds.
+
+Every job here, and every report or portfolio job built on the index, takes
+the settings of ``IndexRun`` as keyword arguments: the window (``start``,
+``end``), the market calendar, the exclusion lists and so on.
 """
 
 from __future__ import annotations
@@ -77,7 +81,8 @@ class IndexRun:
                  calendar_name: str = "HK", floor: float = YIELD_FLOOR,
                  max_days: int = MAX_DAYS_TO_MATURITY, on_exit: str = "drop",
                  universe: DataFrame | None = None, group_cols=(),
-                 anchor_rule: str = "previous_month_end", groups: int | None = None):
+                 anchor_rule: str = "previous_month_end", groups: int | None = None,
+                 exclude_bonds=(), exclude_tickers=(), missing: str = "void"):
         self.t = BondTables(spark, root)
         self.limit = limit
         self.start, self.end = as_date(start), as_date(end)
@@ -85,11 +90,21 @@ class IndexRun:
         self.floor = floor
         self.max_days = max_days
         self.on_exit = on_exit
+        self.missing = missing
         self.anchor_rule = anchor_rule
         self.group_cols = list(group_cols)
         # Number of distinct group values (indices), when the caller knows it.
         self.groups = groups
-        self.universe = universe if universe is not None else screened_universe(self.t, index_id)
+        self.universe = universe if universe is not None else screened_universe(
+            self.t, index_id, exclude_bonds, exclude_tickers)
+
+    def date_within(self, d) -> _dt.date:
+        """``d`` as a date; an error if the run's window doesn't hold it."""
+        d = as_date(d)
+        if not self.start <= d <= self.end:
+            raise ValueError(f"{d} is outside the window {self.start} to {self.end}; "
+                             "pass start and end to move it")
+        return d
 
     @cached_property
     def panel(self) -> DataFrame:
@@ -128,7 +143,7 @@ class IndexRun:
 
     @cached_property
     def daily(self) -> DataFrame:
-        return index_mtd(self.returns, self.group_cols, self.on_exit)
+        return index_mtd(self.returns, self.group_cols, self.on_exit, self.missing)
 
     @cached_property
     def levels(self) -> DataFrame:
@@ -136,36 +151,36 @@ class IndexRun:
 
 
 def daily_panel(spark: SparkSession, root: str, index_id: str = SCREEN_INDEX,
-                calendar_name: str = "HK") -> DataFrame:
+                calendar_name: str = "HK", **settings) -> DataFrame:
     """Business-day prices of live bonds over the yield floor, with month-end."""
-    return IndexRun(spark, root, index_id, calendar_name=calendar_name).panel.select(
+    return IndexRun(spark, root, index_id, calendar_name=calendar_name, **settings).panel.select(
         *PANEL_COLUMNS)
 
 
-def tenor_screen(spark: SparkSession, root: str, max_days: int = MAX_DAYS_TO_MATURITY) -> DataFrame:
+def tenor_screen(spark: SparkSession, root: str, max_days: int = MAX_DAYS_TO_MATURITY, **settings) -> DataFrame:
     """Month-end panel rows with 30/360 time to maturity and the 2-year flag."""
     from bondlab.operators.returns import tenor_rows
 
-    rows = tenor_rows(IndexRun(spark, root).panel, max_days)
+    rows = tenor_rows(IndexRun(spark, root, **settings).panel, max_days)
     return rows.select("dt", "bond_id", "ticker", "days360", "years_to_maturity",
                        F.col("short_dated").alias("eligible"))
 
 
-def monthend_bond_weights(spark: SparkSession, root: str, limit: float = INDEX_LIMIT) -> DataFrame:
+def monthend_bond_weights(spark: SparkSession, root: str, limit: float = INDEX_LIMIT, **settings) -> DataFrame:
     """Each panel bond's index weight on every month-end (0 if not eligible)."""
-    return IndexRun(spark, root, limit=limit).bond_weights.select(
+    return IndexRun(spark, root, limit=limit, **settings).bond_weights.select(
         "dt", "bond_id", "ticker", "market_value", "weight")
 
 
-def capped_weights_by_date(spark: SparkSession, root: str, limit: float = INDEX_LIMIT) -> DataFrame:
+def capped_weights_by_date(spark: SparkSession, root: str, limit: float = INDEX_LIMIT, **settings) -> DataFrame:
     """Capped issuer weights per rebalance date over eligible short bonds."""
-    return IndexRun(spark, root, limit=limit).issuer_weights.select(
+    return IndexRun(spark, root, limit=limit, **settings).issuer_weights.select(
         "dt", "ticker", "market_value", "raw_weight", "weight")
 
 
-def cap_breach(spark: SparkSession, root: str, limit: float = INDEX_LIMIT) -> DataFrame:
+def cap_breach(spark: SparkSession, root: str, limit: float = INDEX_LIMIT, **settings) -> DataFrame:
     """Per rebalance date: issuer count, largest raw share, breach, feasibility."""
-    issuers = IndexRun(spark, root, limit=limit).issuer_weights
+    issuers = IndexRun(spark, root, limit=limit, **settings).issuer_weights
     return (issuers.groupBy("dt").agg(F.count(F.lit(1)).alias("issuers"),
                                       F.max("raw_weight").alias("max_raw_weight"),
                                       F.sum("weight").alias("weight_sum"))
@@ -174,54 +189,81 @@ def cap_breach(spark: SparkSession, root: str, limit: float = INDEX_LIMIT) -> Da
             .select("dt", "issuers", "max_raw_weight", "breach", "feasible", "weight_sum"))
 
 
-def share_of_total(spark: SparkSession, root: str) -> DataFrame:
+def share_of_total(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Each eligible bond's share of its rebalance date's market value."""
-    run = IndexRun(spark, root)
+    run = IndexRun(spark, root, **settings)
     rows = run.bond_weights.where(F.col("market_value").isNotNull())
     return share_op(rows.select("dt", "bond_id", "market_value"), "market_value", ["dt"],
                     groups_bound=dates_bound(run.start, run.end))
 
 
-def holdings_on_date(spark: SparkSession, root: str, d=HOLDINGS_DATE) -> DataFrame:
+def holdings_on_date(spark: SparkSession, root: str, d=HOLDINGS_DATE, **settings) -> DataFrame:
     """Bonds held with positive weight on one rebalance date."""
-    w = IndexRun(spark, root).bond_weights
-    return (w.where((F.col("dt") == F.lit(as_date(d))) & (F.col("weight") > 0))
+    run = IndexRun(spark, root, **settings)
+    on_date = F.col("dt") == F.lit(run.date_within(d))
+    return (run.bond_weights.where(on_date & (F.col("weight") > 0))
             .select("bond_id", "ticker", "weight"))
 
 
-def weights_as_of(spark: SparkSession, root: str) -> DataFrame:
+def weights_as_of(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Each held bond's weight on every panel day, from the last rebalance
     strictly before that day."""
-    r = IndexRun(spark, root).returns
+    r = IndexRun(spark, root, **settings).returns
     return (r.where(F.col("dt") > F.col("first_rebalance"))
             .select("bond_id", "dt", "rebalance_dt", "weight"))
 
 
-def accrued_interest(spark: SparkSession, root: str) -> DataFrame:
+def accrued_interest(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Clean price plus 30/360 coupon accrued since the bond's entry anchor,
     the month-end before its first rebalance, on every panel day from it."""
-    r = IndexRun(spark, root).returns
+    r = IndexRun(spark, root, **settings).returns
     return (r.where(F.col("dt") >= F.col("anchor"))
             .select("bond_id", "dt", "anchor", "accrued", "value"))
 
 
-def bond_mtd_return(spark: SparkSession, root: str) -> DataFrame:
+def bond_mtd_return(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Each bond's month-to-date gross factor over its previous month-end."""
-    r = IndexRun(spark, root).returns
+    r = IndexRun(spark, root, **settings).returns
     return r.where(F.col("dt") > F.col("anchor")).select("bond_id", "dt", "base_dt", "factor")
 
 
-def index_mtd_return(spark: SparkSession, root: str, on_exit: str = "drop") -> DataFrame:
+def index_mtd_return(spark: SparkSession, root: str, on_exit: str = "drop", **settings) -> DataFrame:
     """Index month-to-date gross return per day and the weight it covers."""
-    return IndexRun(spark, root, on_exit=on_exit).daily.select(
+    return IndexRun(spark, root, on_exit=on_exit, **settings).daily.select(
         "dt", "month_end", "mtd_return", "weight_covered")
 
 
+def return_gaps(spark: SparkSession, root: str, **settings) -> DataFrame:
+    """Held bonds without a usable return, per day and cause, with their weight.
+
+    Bonds of the last rebalance with no price row on the day have matured or
+    lack a price; they only lower the covered weight.  Bonds with a row but no
+    coupon or another unusable value void the day's index return, unless the
+    index runs with ``missing="skip"``.
+    """
+    run = IndexRun(spark, root, **settings)
+    term = F.col("weight") * F.col("factor")
+    cause = F.when(F.col("coupon").isNull(), "no_coupon").when(term.isNull() | F.isnan(term), "bad_value")
+    present = run.returns.where(F.col("dt") > F.col("first_rebalance")).select(
+        "dt", F.col("prev_month_end").alias("month_end"), "weight", cause.alias("cause"))
+    days = run.panel.select(F.col("dt").alias("day"), F.col("prev_month_end").alias("dt")).distinct()
+    due = join_bounded(run.bond_weights.select("dt", "bond_id", "weight", "stated_maturity"), days, "dt",
+                       bound_rows=dates_bound(run.start, run.end))
+    seen = run.panel.select(F.col("dt").alias("day"), "bond_id")
+    absent = due.join(seen, ["day", "bond_id"], "left_anti").select(
+        F.col("day").alias("dt"), F.col("dt").alias("month_end"), "weight",
+        F.when(F.col("stated_maturity") <= F.col("day"), "matured").otherwise("no_price").alias("cause"))
+    return (present.where(F.col("cause").isNotNull()).unionByName(absent).groupBy("dt", "cause")
+            .agg(F.first("month_end").alias("month_end"), F.count(F.lit(1)).alias("bonds"),
+                 F.sum("weight").alias("weight"))
+            .withColumn("voids_return", F.col("cause").isin("no_coupon", "bad_value")))
+
+
 def total_return_index(spark: SparkSession, root: str, index_id: str = SCREEN_INDEX,
                        limit: float = INDEX_LIMIT, start=WINDOW_START, end=WINDOW_END,
-                       on_exit: str = "drop") -> DataFrame:
+                       on_exit: str = "drop", **settings) -> DataFrame:
     """Daily level (base 100) of the monthly rebalanced, capped index."""
-    run = IndexRun(spark, root, index_id, limit, start, end, on_exit=on_exit)
+    run = IndexRun(spark, root, index_id, limit, start, end, on_exit=on_exit, **settings)
     return run.levels.select("dt", "month_end", "mtd_return", "weight_covered", "index_level")
 
 
@@ -240,12 +282,12 @@ def multi_index_returns(spark: SparkSession, root: str, limit: float = INDEX_LIM
                              "index_level")
 
 
-def rebased_index_series(spark: SparkSession, root: str) -> DataFrame:
+def rebased_index_series(spark: SparkSession, root: str, **settings) -> DataFrame:
     """The index on a base of 100 in date order with its daily change.
 
     One row per day, so the date-ordered window is bounded by the calendar.
     """
-    levels = total_return_index(spark, root)
+    levels = total_return_index(spark, root, **settings)
     order = Window.partitionBy(F.lit(0)).orderBy("dt")
     return levels.select(
         F.row_number().over(order).alias("position"), "dt",
@@ -254,7 +296,7 @@ def rebased_index_series(spark: SparkSession, root: str) -> DataFrame:
         .alias("daily_change"))
 
 
-def index_drawdown(spark: SparkSession, root: str) -> DataFrame:
+def index_drawdown(spark: SparkSession, root: str, **settings) -> DataFrame:
     """The index level beside its running peak and the drawdown from it.
 
     peak_level is the highest level on or before the day (days with no
@@ -262,7 +304,7 @@ def index_drawdown(spark: SparkSession, root: str) -> DataFrame:
     level.  One row per day, so the date-ordered window is bounded by the
     calendar.
     """
-    return drawdown_of(total_return_index(spark, root))
+    return drawdown_of(total_return_index(spark, root, **settings))
 
 
 def drawdown_of(levels: DataFrame) -> DataFrame:

@@ -56,22 +56,22 @@ def statistics_of(weights: DataFrame) -> DataFrame:
         F.bround(wsum("oas_duration"), 2).alias("duration"))
 
 
-def index_statistics(spark: SparkSession, root: str) -> DataFrame:
+def index_statistics(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Per rebalance date, the index's weighted yield, spread and duration."""
-    return statistics_of(IndexRun(spark, root).bond_weights)
+    return statistics_of(IndexRun(spark, root, **settings).bond_weights)
 
 
-def pivot_bond_weights(spark: SparkSession, root: str, dates=None) -> DataFrame:
+def pivot_bond_weights(spark: SparkSession, root: str, dates=None, **settings) -> DataFrame:
     """Bond x rebalance-date index weights, gaps filled with zero."""
-    run = IndexRun(spark, root)
-    dates = dates or rebalance_dates(run.t)
+    run = IndexRun(spark, root, **settings)
+    dates = dates or rebalance_dates(run.t, run.calendar_name, run.start, run.end)
     return pivot_weights(run.bond_weights, "bond_id", dates, fill=0.0)
 
 
-def pivot_issuer_weights(spark: SparkSession, root: str, dates=None) -> DataFrame:
+def pivot_issuer_weights(spark: SparkSession, root: str, dates=None, **settings) -> DataFrame:
     """Issuer x rebalance-date summed weights, gaps left empty."""
-    run = IndexRun(spark, root)
-    dates = dates or rebalance_dates(run.t)
+    run = IndexRun(spark, root, **settings)
+    dates = dates or rebalance_dates(run.t, run.calendar_name, run.start, run.end)
     return pivot_weights(run.bond_weights, "ticker", dates)
 
 
@@ -79,18 +79,18 @@ def with_sector(t: BondTables, weights: DataFrame) -> DataFrame:
     return weights.join(t.issuers.select("ticker", "sector"), "ticker", "left")
 
 
-def pivot_sector_weights(spark: SparkSession, root: str, dates=None) -> DataFrame:
+def pivot_sector_weights(spark: SparkSession, root: str, dates=None, **settings) -> DataFrame:
     """Sector x rebalance-date summed weights via each issuer's sector."""
-    run = IndexRun(spark, root)
-    dates = dates or rebalance_dates(run.t)
+    run = IndexRun(spark, root, **settings)
+    dates = dates or rebalance_dates(run.t, run.calendar_name, run.start, run.end)
     return pivot_weights(with_sector(run.t, run.bond_weights), "sector", dates)
 
 
-def index_report(spark: SparkSession, root: str, dates=None) -> DataFrame:
+def index_report(spark: SparkSession, root: str, dates=None, **settings) -> DataFrame:
     """Index statistics over all rebalance dates; writes them with the bond,
     issuer and sector matrices and the rebased index as one report bundle."""
-    run = IndexRun(spark, root)
-    dates = dates or rebalance_dates(run.t)
+    run = IndexRun(spark, root, **settings)
+    dates = dates or rebalance_dates(run.t, run.calendar_name, run.start, run.end)
     checkpoint_dir(spark)
     weights = run.bond_weights.select("dt", "bond_id", "ticker", "weight", "ytm", "z_spread",
                                       "oas_duration").checkpoint()
@@ -160,20 +160,20 @@ def turnover_of(weights: DataFrame, dates_bound_rows: int | None = None) -> Data
             .transform(lambda d: join_bounded(d, later, "dt", bound_rows=dates_bound_rows)))
 
 
-def index_turnover(spark: SparkSession, root: str) -> DataFrame:
+def index_turnover(spark: SparkSession, root: str, **settings) -> DataFrame:
     """One-way turnover of the index at each rebalance after the first."""
-    run = IndexRun(spark, root)
+    run = IndexRun(spark, root, **settings)
     return turnover_of(run.bond_weights, dates_bound(run.start, run.end)).select(
         "dt", "turnover", "bonds_changed")
 
 
-def issuer_concentration(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+def issuer_concentration(spark: SparkSession, root: str, top: int = 10, **settings) -> DataFrame:
     """Herfindahl index and the top issuers' share of capped index weight,
     per rebalance date.  The top-k is a row-number filter (partial before
     the shuffle); the index sum is a map-side-combined aggregate."""
     from pyspark.sql import Window
 
-    issuers = IndexRun(spark, root).issuer_weights.select("dt", "ticker", "weight")
+    issuers = IndexRun(spark, root, **settings).issuer_weights.select("dt", "ticker", "weight")
     hhi = issuers.groupBy("dt").agg(F.sum(F.col("weight") * F.col("weight")).alias("hhi"),
                                     F.count(F.lit(1)).alias("issuers"))
     ranked = issuers.withColumn("_r", F.row_number().over(
@@ -183,7 +183,7 @@ def issuer_concentration(spark: SparkSession, root: str, top: int = 10) -> DataF
     return hhi.join(top_share, "dt").select("dt", "issuers", "hhi", "top_share")
 
 
-def sector_attribution(spark: SparkSession, root: str) -> DataFrame:
+def sector_attribution(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Each issuer sector's contribution to the index month-to-date return.
 
     Per day, the held bonds' ``weight * factor`` terms are summed by the
@@ -193,7 +193,7 @@ def sector_attribution(spark: SparkSession, root: str) -> DataFrame:
     index has.  The terms are first combined per (day, issuer) on the map
     side, so a large issuer never reaches the sector join as raw rows.
     """
-    run = IndexRun(spark, root)
+    run = IndexRun(spark, root, **settings)
     held = run.returns.where(F.col("dt") > F.col("first_rebalance"))
     term = F.col("weight") * F.col("factor")
     per_issuer = held.groupBy("dt", "ticker").agg(
@@ -214,7 +214,7 @@ def sector_attribution(spark: SparkSession, root: str) -> DataFrame:
                              contribution.alias("contribution"), "bonds")
 
 
-def index_rating_mix(spark: SparkSession, root: str) -> DataFrame:
+def index_rating_mix(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Index weight on each rebalance date by the issuer's consensus rating.
 
     Held bonds (weight above 0) are first summed per (date, issuer) on the
@@ -225,7 +225,7 @@ def index_rating_mix(spark: SparkSession, root: str) -> DataFrame:
     """
     from bondlab.plans.ratings import consensus_rating
 
-    run = IndexRun(spark, root)
+    run = IndexRun(spark, root, **settings)
     held = run.bond_weights.where(F.col("weight") > 0)
     per_issuer = held.groupBy("dt", "ticker").agg(F.sum("weight").alias("weight"),
                                                  F.count(F.lit(1)).alias("bonds"))
@@ -267,9 +267,9 @@ def membership_changes_of(weights: DataFrame, dates_bound_rows: int | None = Non
             .select("dt", "bond_id", "ticker", "change", "weight_before", "weight_after"))
 
 
-def index_membership_changes(spark: SparkSession, root: str) -> DataFrame:
+def index_membership_changes(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Bonds entering and leaving the capped index at each rebalance."""
-    run = IndexRun(spark, root)
+    run = IndexRun(spark, root, **settings)
     return membership_changes_of(run.bond_weights, dates_bound(run.start, run.end))
 
 

@@ -13,16 +13,23 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bondlab.session import materialize
+
 
 def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored rows."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        # One writer task per partition value keeps one file per day.
-        df = df.repartition(partition_by)
-        writer = df.write.mode("overwrite").partitionBy(partition_by)
+        writer = split_large(df, partition_by).write.mode("overwrite").partitionBy(partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is stated, since a table without rows has no file to infer it from.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def split_large(df: DataFrame, partition_by: str) -> DataFrame:
+    """Gather each partition value's rows into few files of a good size: small
+    values share a task, and a large one is split over several."""
+    return df.hint("rebalance", F.col(partition_by))
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
@@ -31,7 +38,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     Uses Spark's dynamic partition overwrite, so partitions outside the new
     rows stay as they are and rerunning with the same rows changes nothing.
     """
-    (df.repartition(partition_by).write.mode("overwrite")
+    (split_large(df, partition_by).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_by).parquet(path))
 
@@ -44,6 +51,13 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
+def file_version(spark: SparkSession, path: str) -> str:
+    """Length and modification time of a file: new contents, new version."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    status = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
@@ -53,23 +67,26 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _csv_writer(df: DataFrame):
-    """Headed CSV that keeps text exactly as it is (blanks too).
+    """Headed CSV that keeps text exactly as it is: blanks, line breaks, and
+    empty text (written as "") apart from null (written as nothing).
 
     Every task writes its own headed part file, so an export never funnels
     a table through one task; a spreadsheet opens the parts one by one.
     """
     return (df.write.mode("overwrite").option("header", True)
-            .option("nullValue", "").option("emptyValue", "")
+            .option("nullValue", "").option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False))
 
 
 def export_csv(df: DataFrame, path: str) -> DataFrame:
-    """Write a headed CSV folder for spreadsheets; nulls are written blank."""
-    from bondlab.sources.tables import read_lookup
+    """Write a headed CSV folder for spreadsheets; nulls are written blank.
 
-    _csv_writer(df).csv(path)
-    return read_lookup(df.sparkSession, path, df.schema)
+    Returns the exported rows from a typed copy, not from the text file.
+    """
+    rows = materialize(df, "export")
+    _csv_writer(rows).csv(path)
+    return rows
 
 
 def write_report_bundle(tables: Mapping[str, DataFrame], folder: str,

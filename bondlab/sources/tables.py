@@ -69,9 +69,12 @@ def register_views(spark: SparkSession, root: str, names=None) -> list[str]:
 def read_lookup(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read a headed mapping table (CSV, as exported for spreadsheets).
 
-    The schema is declared, never inferred; text keeps its blanks.
+    The schema is declared, never inferred; text keeps its blanks and line
+    breaks, and empty text ("") stays apart from null (nothing).
     """
-    return (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+    return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+            # A blank field becomes this mark, and the mark null; so "" can stay empty text.
+            .option("emptyValue", "").option("nullValue", "\u0000").option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False).schema(schema).csv(path))
 
 
