@@ -25,7 +25,7 @@ from bondlab.session import materialize
 K1, B = 1.2, 0.75
 BLOCK = 32
 SHARD_BYTES = 12 << 20
-QUERY_TERMS_PER_BLOCK = 4_000_000
+QUERY_TERMS_PER_BLOCK = 400_000
 FREQUENT = 0.2  # share of a shard's documents from which a term is kept as a dense column
 
 
