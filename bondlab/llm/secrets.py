@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bondlab.llm.words import column_bytes, hash_text, hash_words, slices
+from bondlab.session import materialize
 
 KINDS = ("assign", "access", "hex", "password")
 SPANS = "array<struct<kind: string, start: long, end: long, known: boolean, guesses: double>>"
@@ -103,7 +104,9 @@ def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> dict[int, int
         yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["word", "n"])
 
     counted = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counted.orderBy(F.desc("n"), "word").limit(size).collect()
+    # Written first, so that tasks merge their candidates instead of the driver.
+    top = materialize(counted.orderBy(F.desc("n"), "word").limit(size), "common-words").orderBy(
+        F.desc("n"), "word").collect()
     return {row["word"] % 2**64: rank for rank, row in enumerate(top, 1)}
 
 
