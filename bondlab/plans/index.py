@@ -106,15 +106,28 @@ class IndexRun:
                              "pass start and end to move it")
         return d
 
+    @property
+    def live_panel(self) -> DataFrame:
+        """The panel as a plan, for a job that reads it once."""
+        return build_panel(self.t, self.universe, self.start, self.end, self.calendar_name,
+                           self.floor, self.group_cols)
+
     @cached_property
     def panel(self) -> DataFrame:
         """The panel, stored once: weights, returns and reports all read it,
         and the quote scan and fill run a single time.  It is split by
         ``is_month_end`` so that the rebalance steps read only month-end
         rows (about one day in twenty) and only the columns they use."""
-        panel = build_panel(self.t, self.universe, self.start, self.end, self.calendar_name,
-                            self.floor, self.group_cols)
-        return materialize(panel, "index-panel", partition_by=["is_month_end"])
+        return materialize(self.live_panel, "index-panel", partition_by=["is_month_end"])
+
+    @cached_property
+    def month_ends(self) -> DataFrame:
+        """The panel's month-end rows.  A job that needs no other day stores
+        only these; one that also needs ``panel`` must read that first."""
+        month_end = F.col("is_month_end")
+        if "panel" in self.__dict__:
+            return self.panel.where(month_end)
+        return materialize(self.live_panel.where(month_end), "index-month-ends")
 
     @cached_property
     def _weights(self) -> tuple[DataFrame, DataFrame]:
@@ -126,7 +139,7 @@ class IndexRun:
             bound = dates_bound(self.start, self.end, per_date=self.groups)
         else:
             bound = None
-        return month_end_weights(self.panel, self.limit, self.group_cols, self.max_days, bound)
+        return month_end_weights(self.month_ends, self.limit, self.group_cols, self.max_days, bound)
 
     @property
     def issuer_weights(self) -> DataFrame:
@@ -138,7 +151,8 @@ class IndexRun:
 
     @cached_property
     def returns(self) -> DataFrame:
-        weighted = attach_rebalance_weights(self.panel, self.bond_weights, self.group_cols)
+        panel = self.panel  # stored before the weights, which then read it too
+        weighted = attach_rebalance_weights(panel, self.bond_weights, self.group_cols)
         return bond_return_frame(weighted, self.group_cols, self.anchor_rule)
 
     @cached_property
@@ -153,7 +167,7 @@ class IndexRun:
 def daily_panel(spark: SparkSession, root: str, index_id: str = SCREEN_INDEX,
                 calendar_name: str = "HK", **settings) -> DataFrame:
     """Business-day prices of live bonds over the yield floor, with month-end."""
-    return IndexRun(spark, root, index_id, calendar_name=calendar_name, **settings).panel.select(
+    return IndexRun(spark, root, index_id, calendar_name=calendar_name, **settings).live_panel.select(
         *PANEL_COLUMNS)
 
 
@@ -161,7 +175,7 @@ def tenor_screen(spark: SparkSession, root: str, max_days: int = MAX_DAYS_TO_MAT
     """Month-end panel rows with 30/360 time to maturity and the 2-year flag."""
     from bondlab.operators.returns import tenor_rows
 
-    rows = tenor_rows(IndexRun(spark, root, **settings).panel, max_days)
+    rows = tenor_rows(IndexRun(spark, root, **settings).live_panel, max_days)
     return rows.select("dt", "bond_id", "ticker", "days360", "years_to_maturity",
                        F.col("short_dated").alias("eligible"))
 

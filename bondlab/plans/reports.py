@@ -92,6 +92,7 @@ def index_report(spark: SparkSession, root: str, dates=None, **settings) -> Data
     run = IndexRun(spark, root, **settings)
     dates = dates or rebalance_dates(run.t, run.calendar_name, run.start, run.end)
     checkpoint_dir(spark)
+    levels = run.levels.select("dt", F.col("index_level").alias("index_value"))
     weights = run.bond_weights.select("dt", "bond_id", "ticker", "weight", "ytm", "z_spread",
                                       "oas_duration").checkpoint()
     stats = statistics_of(weights)
@@ -107,7 +108,7 @@ def index_report(spark: SparkSession, root: str, dates=None, **settings) -> Data
         "bond_weights": pivot_weights(weights, "bond_id", dates, fill=0.0),
         "issuer_weights": issuer_matrix,
         "sector_weights": pivot_weights(with_sector(run.t, weights), "sector", dates),
-        "index_level": run.levels.select("dt", F.col("index_level").alias("index_value")),
+        "index_level": levels,
     }
     write_report_bundle(tables, f"{store_root(spark, root)}/reports/index_report").collect()
     return stats

@@ -43,25 +43,27 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
        .partitionBy(partition_by).parquet(path))
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path in its terms."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a folder (a Parquet dataset of part files)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
 
 
 def file_version(spark: SparkSession, path: str) -> str:
     """Length and modification time of a file: new contents, new version."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    status = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
+    fs, hadoop_path = file_system(spark, path)
+    status = fs.getFileStatus(hadoop_path)
     return f"{status.getLen()}-{status.getModificationTime()}"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = file_system(spark, path)
     return fs.exists(hadoop_path.suffix("/_SUCCESS")) or (
         fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0)
 

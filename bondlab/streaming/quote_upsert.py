@@ -6,22 +6,32 @@ deliveries of old loads and exact repeats change nothing.  The merge reads
 and rewrites only the day partitions the batch touches, and is idempotent,
 so a batch replayed after a restart (Structured Streaming re-runs the last
 uncommitted batch from its checkpoint) leaves the same table.
+
+The merged days are first written whole to a folder of their own beside the
+table.  If a run stops while it replaces the table's days, the next run
+merges that folder in before it reads on, so no day's history is lost.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bondlab.operators.history import QUOTE_KEY, latest_per_key
-from bondlab.session import checkpoint_dir
 from bondlab.sources.schemas import QUOTE_FIELDS, SCHEMAS
-from bondlab.sources.sinks import replace_partitions, table_exists
+from bondlab.sources.sinks import file_system, replace_partitions, table_exists
 
 TARGET_COLUMNS = ("bond_id", "src", "dt", *QUOTE_FIELDS, "loaded_at")
 
 
+def _stored(spark: SparkSession, target: str) -> DataFrame:
+    # The schema is stated, since a table without rows has no file to infer it from.
+    return spark.read.schema(SCHEMAS["bond_quotes"]).parquet(target).select(*TARGET_COLUMNS)
+
+
 def merge_quotes(batch: DataFrame, target: str) -> None:
     """Merge one batch of quote rows into the table at ``target``."""
     spark = batch.sparkSession
@@ -32,14 +42,37 @@ def merge_quotes(batch: DataFrame, target: str) -> None:
     if not days:
         return
     if table_exists(spark, target):
-        stored = spark.read.parquet(target).where(F.col("dt").isin(*days))
-        merged = latest_per_key(stored.select(*TARGET_COLUMNS).unionByName(latest), QUOTE_KEY)
+        stored = _stored(spark, target).where(F.col("dt").isin(*days))
+        merged = latest_per_key(stored.unionByName(latest), QUOTE_KEY)
     else:
         merged = latest
-    # Cut the lineage to the stored files before their partitions are rewritten.
-    checkpoint_dir(spark)
-    merged = merged.select(*TARGET_COLUMNS).checkpoint()
-    replace_partitions(merged, target, "dt")
+    # A full copy of the merged days, before the stored ones are replaced.
+    copy = f"{_merges(target)}/{uuid.uuid4().hex}"
+    merged.select(*TARGET_COLUMNS).write.parquet(copy)
+    replace_partitions(spark.read.parquet(copy), target, "dt")
+    fs, path = file_system(spark, copy)
+    fs.delete(path, True)
+
+
+def _merges(target: str) -> str:
+    return f"{target.rstrip('/')}-merges"
+
+
+def finish_stopped_merges(spark: SparkSession, target: str) -> None:
+    """Merge in the days of earlier runs that stopped while replacing them.
+
+    A copy without ``_SUCCESS`` was never complete, and the table was not
+    touched for it.  A copy that has been merged in gets a ``_MERGED`` mark.
+    """
+    fs, folder = file_system(spark, _merges(target))
+    if not fs.exists(folder):
+        return
+    for status in fs.listStatus(folder):
+        copy = status.getPath().toString()
+        done = file_system(spark, f"{copy}/_MERGED")[1]
+        if fs.exists(file_system(spark, f"{copy}/_SUCCESS")[1]) and not fs.exists(done):
+            merge_quotes(spark.read.parquet(copy), target)
+            fs.create(done).close()
 
 
 def start_quote_upsert(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
@@ -50,6 +83,7 @@ def start_quote_upsert(spark: SparkSession, source_dir: str, target: str, checkp
     Files are taken in arrival order; ``max_files_per_trigger`` makes each
     load file its own micro-batch.
     """
+    finish_stopped_merges(spark, target)
     reader = spark.readStream.schema(SCHEMAS["bond_quotes"])
     if glob:
         reader = reader.option("pathGlobFilter", glob)
@@ -72,4 +106,4 @@ def run_quote_upsert(spark: SparkSession, source_dir: str, target: str, checkpoi
         raise query.exception()
     if not table_exists(spark, target):
         return spark.createDataFrame([], SCHEMAS["bond_quotes"]).select(*TARGET_COLUMNS)
-    return spark.read.parquet(target).select(*TARGET_COLUMNS)
+    return _stored(spark, target)

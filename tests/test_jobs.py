@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -91,6 +92,28 @@ def test_stream_upsert_resumes_without_duplicates(spark):
     assert _rows(again.collect()) == _rows(out.collect())
 
 
+def test_stopped_merge_loses_no_history(spark, tmp_path, monkeypatch):
+    """The run stops after the old day is gone and before the new one is there."""
+    source, target, ckpt = str(tmp_path / "loads"), str(tmp_path / "table"), str(tmp_path / "_checkpoint")
+    os.makedirs(source)
+    day = D(2019, 1, 2)
+    _loads(spark, source, "load1", [_q("A", day, 100.0, TS(2019, 1, 2, 22)), _q("B", day, 90.0, TS(2019, 1, 2, 22))])
+    run_quote_upsert(spark, f"{source}/*", target, ckpt)
+    _loads(spark, source, "load2", [_q("A", day, 101.0, TS(2019, 1, 9, 9))])
+
+    def stop(df, path, partition_by):
+        shutil.rmtree(tmp_path / "table" / "dt=2019-01-02")
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr("bondlab.streaming.quote_upsert.replace_partitions", stop)
+        with pytest.raises(Exception, match="stopped"):
+            run_quote_upsert(spark, f"{source}/*", target, ckpt)
+    for _ in range(2):
+        out = run_quote_upsert(spark, f"{source}/*", target, ckpt)
+        assert {(r.bond_id, r.px_mid) for r in out.collect()} == {("A", 101.0), ("B", 90.0)}
+
+
 def _by_dt(row):
     return row.dt
 
@@ -212,6 +235,12 @@ def test_rebalance_steps_read_only_month_end_rows(spark, small_root):
         assert "PartitionFilters: [isnotnull(is_month_end" in line
 
 
+def test_month_end_jobs_store_only_month_ends(spark, small_root):
+    run = index.IndexRun(spark, small_root)
+    assert run.bond_weights.count() == run.month_ends.count() > 0
+    assert "panel" not in run.__dict__ and run.month_ends.where("NOT is_month_end").count() == 0
+
+
 @pytest.mark.parametrize("job", [index.total_return_index, index.rebased_index_series])
 def test_single_partition_steps_see_one_row_per_day(spark, small_root, job):
     df = job(spark, small_root)
