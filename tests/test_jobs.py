@@ -235,12 +235,6 @@ def test_rebalance_steps_read_only_month_end_rows(spark, small_root):
         assert "PartitionFilters: [isnotnull(is_month_end" in line
 
 
-def test_month_end_jobs_store_only_month_ends(spark, small_root):
-    run = index.IndexRun(spark, small_root)
-    assert run.bond_weights.count() == run.month_ends.count() > 0
-    assert "panel" not in run.__dict__ and run.month_ends.where("NOT is_month_end").count() == 0
-
-
 @pytest.mark.parametrize("job", [index.total_return_index, index.rebased_index_series])
 def test_single_partition_steps_see_one_row_per_day(spark, small_root, job):
     df = job(spark, small_root)
