@@ -5,9 +5,9 @@ model's tables are stored as sorted hash arrays in the shared folder, and
 scoring tasks look them up through memory maps; nothing passes through the
 driver but totals.
 
-A pair seen once is not stored: its whole count is handed to the word's
-continuation probability, like the discounts, so probabilities still add
-up to 1.  This rule doesn't depend on the size of the corpus.
+Every pair that was counted is stored, also one seen once, so a phrase of a
+single training text is known.  What the discounts take from the counts goes
+to the word's continuation probability, so probabilities add up to 1.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from bondlab.session import materialize
 
 # Ends every text, and stands before its first word.  No word has this hash by design of the seed.
 END = np.uint64(0x5EED0FE4D0F7E875)
-LEAST_PAIRS = 2
 
 
 class LanguageModel(NamedTuple):
@@ -94,7 +93,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel | None:
     pairs = materialize(_count(docs, pair_keys), "pairs")
     before, after = F.shiftrightunsigned("key", 32), F.col("key").bitwiseAND(0xFFFFFFFF)
     by = discounts(_seen(pairs, "n"))
-    left = F.when(F.col("n") >= LEAST_PAIRS, F.col("n") - _discount(F.col("n"), by)).otherwise(0.0)
+    left = F.col("n") - _discount(F.col("n"), by)
     follow = pairs.groupBy(before.alias("word")).agg(
         F.sum("n").alias("total"), (1 - F.sum(left) / F.sum("n")).alias("share"))
     continued = materialize(pairs.groupBy(after.alias("word")).agg(F.count("*").alias("n")), "continued")
@@ -105,7 +104,7 @@ def fit_language_model(docs: DataFrame) -> LanguageModel | None:
     smoothing = continued.select("word", alone.cast("double").alias("alone")).join(follow, "word", "left").select(
         F.col("word").alias("key"), "alone", F.coalesce("share", F.lit(1.0)).cast("float").alias("share"),
         F.coalesce("total", F.lit(0)).cast("long").alias("total"))
-    kept = pairs.where(F.col("n") >= LEAST_PAIRS).select("key", left.cast("float").alias("left"))
+    kept = pairs.select("key", left.cast("float").alias("left"))
 
     def hashed(batches):
         for batch in batches:
