@@ -5,7 +5,9 @@ context (``pwd:``, ``login =`` ...) are judged by how many guesses an
 attacker would need: the cheapest way to cut the value into words, dates,
 repeats, keyboard walks, sequences and brute-force spans, by dynamic
 programming.  Placeholders and everyday words are cheap to guess and are left
-alone; only values beyond ``LEAST_GUESSES`` are added.
+alone; only values beyond ``LEAST_GUESSES`` are added.  A fixed pattern may
+end inside a value, at a character such as ``!``; the whole value is then
+judged as well and stands beside the pattern's span.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ KINDS = ("assign", "access", "hex", "password")
 SPANS = "array<struct<kind: string, start: long, end: long, known: boolean, guesses: double>>"
 ASSIGN = re.compile(rb"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.I)
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
-CONTEXT = re.compile(rb"(?:pwd|pass(?:word|wd|phrase|code)?|secret|token|credentials?|login|auth|[a-z]+_key)"
+CONTEXT = re.compile(rb"(?:pwd|pass(?:word|wd|phrase|code)?|secret|token|credentials?|login|auth|apikey|[a-z]+_key)"
                      rb"[\"']?[ \t]*[:=][ \t]*(?:\"([^\"\s]+)\"|'([^'\s]+)'|([^\s\"',;]+))", re.I)
 LEAST_GUESSES = 10.0       # decimal logarithm
 DICTIONARY_WORDS = 10_000
@@ -159,7 +161,7 @@ def find_secrets(docs: DataFrame, ranks: dict[int, int]) -> DataFrame:
             found[row] += _row_secrets(text, shared.value)
             for match in CONTEXT.finditer(text):
                 a, b = match.span(match.lastindex)
-                if all(b <= s or e <= a for _, s, e, _, _ in found[row]):
+                if not any(s <= a and b <= e for _, s, e, _, _ in found[row]):
                     cost = guess_cost(text[a:b].decode("utf-8", "replace"), shared.value)
                     if cost >= LEAST_GUESSES:
                         found[row].append(("password", a, b, False, cost))
