@@ -257,20 +257,34 @@ def _number_runs(data: np.ndarray, bounds: np.ndarray):
         yield int(row), int(a), int(b)
 
 
+def _parts_outside(spans, a: int, b: int, data: bytes):
+    """(start, end) of what the spans leave of a run, cut like a run."""
+    for _, start, end in [*sorted(spans, key=lambda s: s[1]), ("", b, b)]:
+        part = data[a:start].rstrip(b" -.()+")
+        at = len(part) - len(part.lstrip(b" -.()+"))
+        while at and part[at - 1] in b"+(":
+            at -= 1
+        if part:
+            yield a + at, a + len(part)
+        a = max(a, end)
+
+
 def _row_spans(runs, data: bytes):
-    """Well-formed spans of one text, and the runs that may hold others."""
+    """Well-formed spans of one text, and the parts of runs that may hold others."""
     spans, open_runs = [("email", a, b) for a, b in _emails(data)] if b"@" in data else [], []
     for a, b in runs:
-        text, taken = data[a:b].decode("ascii"), False
+        text, own = data[a:b].decode("ascii"), []
         for kind, pattern in (("ip", IP), ("card", CARD), ("phone", PHONE)):
             for match in pattern.finditer(text):
                 if _valid(kind, match[0]):
-                    spans.append((kind, a + match.start(), a + match.end()))
-                    taken = True
-        if not taken and sum(map(str.isdigit, text)) >= _LEAST_DIGITS:
-            before = re.search(rb"([A-Za-z]+)[^A-Za-z0-9]*\Z", data[max(a - 24, 0):a])
-            glued = data[a - 1:a].isalpha() or data[b:b + 1].isalpha()
-            open_runs.append((a, Run(text, before[1].decode().lower() if before else "", glued)))
+                    own.append((kind, a + match.start(), a + match.end()))
+        spans += own
+        for start, end in _parts_outside(own, a, b, data):
+            text = data[start:end].decode("ascii")
+            if sum(map(str.isdigit, text)) >= _LEAST_DIGITS:
+                before = re.search(rb"([A-Za-z]+)[^A-Za-z0-9]*\Z", data[max(start - 24, 0):start])
+                glued = data[start - 1:start].isalpha() or data[end:end + 1].isalpha()
+                open_runs.append((start, Run(text, before[1].decode().lower() if before else "", glued)))
     return spans, open_runs
 
 
