@@ -6,9 +6,11 @@ to the output is that turn's span.  A template that changes earlier output
 when a turn is added rewrites history; no mask can be right for it, so it
 is reported (``rewrites``) and its spans are left empty.
 
-A conversation of any length is read as a stream in turn order.  Prefixes are
-rendered inside windows of ``WINDOW`` turns that begin with the turn before,
-so the work grows with the length of the conversation, not its square.
+A conversation of any length is read as a stream in turn order.  A template
+may depend on all earlier turns, so it is given the whole prefix each time.
+One that is marked ``turn_independent``, like the built-in one, is rendered
+inside windows of ``WINDOW`` turns that begin with the turn before, so the
+work grows with the length of the conversation, not its square.
 """
 
 from __future__ import annotations
@@ -49,6 +51,13 @@ def unescape(text: str) -> str:
     return re.sub("~[0-3]", lambda m: _PLAIN[m[0]], text)
 
 
+def turn_independent(template: Template) -> Template:
+    """Mark a template whose output for a turn doesn't depend on other turns."""
+    template.turn_independent = True
+    return template
+
+
+@turn_independent
 def marked_turns(turns: list[Turn]) -> str:
     """Built-in template: every turn between marks, control strings escaped."""
     return "".join(f"{OPEN}{escape(t.role)}{BODY}{escape(t.text)}{CLOSE}" for t in turns)
@@ -65,17 +74,23 @@ def added_text(before: str, after: str) -> str | None:
 
 
 def format_turns(turns, template: Template = marked_turns, window: int = WINDOW):
-    """(turn, added text) for a stream of turns; None where history changed."""
+    """(turn, added text) for a stream of turns; None from the turn that
+    changed history.  ``window`` holds for turn-independent templates."""
+    alone = getattr(template, "turn_independent", False)
     held: list[Turn] = []
-    rendered = ""
+    rendered: str | None = ""
     for turn in turns:
-        if len(held) >= window:
+        if rendered is None:
+            yield turn, None
+            continue
+        if alone and len(held) >= window:
             held = held[-1:]
             rendered = template(held)
         held.append(turn)
         output = template(held)
-        yield turn, added_text(rendered, output)
-        rendered = output
+        added = added_text(rendered, output)
+        yield turn, added
+        rendered = None if added is None else output
 
 
 def answer_range(added: str) -> tuple[int, int]:
