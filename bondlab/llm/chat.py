@@ -18,6 +18,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -99,6 +100,18 @@ def answer_range(added: str) -> tuple[int, int]:
     return start, len(added) - len(CLOSE)
 
 
+def text_range(added: str, earlier: list[Turn], turn: Turn, template: Template, at: int) -> tuple[int, int]:
+    """Where the text of a turn lies in what any template added for it.
+
+    The turn is rendered with two other texts as well: what all three outputs
+    begin and end with is the template's own.  ``at`` is the length of the
+    output for the ``earlier`` turns.
+    """
+    outputs = [added, *(template([*earlier, turn._replace(text=text)])[at:] for text in "01")]
+    start = len(commonprefix(outputs))
+    return start, len(added) - len(commonprefix([output[start:][::-1] for output in outputs]))
+
+
 class _Digest:
     """Running digests of one conversation, read back from its formatted text."""
 
@@ -135,17 +148,21 @@ def _in_order(conversations: DataFrame) -> DataFrame:
 def format_conversations(conversations: DataFrame, template: Template = marked_turns) -> DataFrame:
     """One row per turn: ``conv_id``, ``turn``, ``role``, the ``formatted``
     text that the turn adds, and ``loss_start`` and ``loss_end``, the part of
-    it to learn from (empty but for assistants).  Joined in turn order, the
-    parts are the formatted conversation.
+    it to learn from: an assistant's text, with any template (empty for other
+    roles).  Joined in turn order, the parts are the formatted conversation.
 
     Null roles and texts are empty.  Turns that repeat a number are ordered by
     role and text, and a null conv_id is a conversation of its own.  With a
     template that rewrites history ``formatted`` is null from that turn.
     """
 
+    alone = getattr(template, "turn_independent", False)
+
     def run(batches):
         for conv_id, rows in _conversations(batches):
             numbers: list = []
+            earlier: list[Turn] = []  # stays empty if the template doesn't need them
+            length = 0
 
             def turns(rows=rows, numbers=numbers):
                 for number, turn in rows:
@@ -154,8 +171,12 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
 
             out = []
             for turn, added in format_turns(turns(), template):
-                learn = turn.role == "assistant" and added is not None and template is marked_turns
-                start, end = answer_range(added) if learn else (0, 0)
+                start, end = 0, 0
+                if turn.role == "assistant" and added is not None:
+                    start, end = text_range(added, earlier, turn, template, length)
+                if not alone and added is not None:
+                    earlier.append(turn)
+                    length += len(added)
                 out.append((conv_id, numbers.pop(), turn.role, added, start, end))
                 if len(out) == 1000:
                     yield _batch(out, TURN_COLUMNS)
