@@ -244,20 +244,20 @@ def business_month_end(spark: SparkSession, root: str, calendar_name: str = "HK"
 
 
 def quote_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the raw quote table into the stored quote history by key.
+    """Merge new loads of the raw quote table into the stored quote history by key.
 
-    The stream's checkpoint lives beside the target, so rerunning resumes
-    where the last run stopped and never duplicates rows.  A single file is
+    What has been loaded is noted beside the target, so rerunning resumes
+    where the last run stopped and never duplicates rows.  Every file is
     known by its name, length and modification time, so new contents under
-    the same name are loaded as well.
+    the same name are loaded as well.  A single file is read as a stream.
     """
-    from bondlab.streaming.quote_upsert import run_quote_upsert
+    from bondlab.streaming.quote_upsert import run_quote_upsert, upsert_changed_files
 
     base = f"{store_root(spark, root)}/quote_stream"
     source = f"{root.rstrip('/')}/bond_quotes.parquet"
     if is_folder(spark, source):
-        # A folder of part files: all files that are new since the last run are one load.
-        return run_quote_upsert(spark, source, f"{base}/table", f"{base}/_checkpoint")
+        # A folder of part files: all files that changed since the last run are one load.
+        return upsert_changed_files(spark, source, f"{base}/table", f"{base}/loaded-files")
     return run_quote_upsert(spark, root, f"{base}/table", f"{base}/_checkpoint-{file_version(spark, source)}",
                             glob="bond_quotes.parquet")
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bondlab.operators.history import QUOTE_KEY, latest_per_key
+from bondlab.session import materialize
 from bondlab.sources.schemas import QUOTE_FIELDS, SCHEMAS
 from bondlab.sources.sinks import file_system, replace_partitions, table_exists
 
@@ -104,6 +105,31 @@ def run_quote_upsert(spark: SparkSession, source_dir: str, target: str, checkpoi
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    return _result(spark, target)
+
+
+def upsert_changed_files(spark: SparkSession, folder: str, target: str, loaded: str) -> DataFrame:
+    """Merge the part files of ``folder`` that are new or have new contents.
+
+    The table ``loaded`` lists the merged files with length and modification
+    time.  It is extended after the merge, so a stopped run is repeated, and
+    a file that changes while it is read is merged again by the next run.
+    """
+    finish_stopped_merges(spark, target)
+    # Only names and versions are selected, so no file's contents are read here.
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+             .select("path", "length", "modificationTime"))
+    if table_exists(spark, loaded):
+        files = files.join(spark.read.schema(files.schema).parquet(loaded), files.columns, "left_anti")
+    changed = materialize(files, "changed-files")
+    paths = [row.path for row in changed.select("path").collect()]
+    if paths:
+        merge_quotes(spark.read.schema(SCHEMAS["bond_quotes"]).option("basePath", folder).parquet(*paths), target)
+        changed.write.mode("append").parquet(loaded)
+    return _result(spark, target)
+
+
+def _result(spark: SparkSession, target: str) -> DataFrame:
     if not table_exists(spark, target):
         return spark.createDataFrame([], SCHEMAS["bond_quotes"]).select(*TARGET_COLUMNS)
     return _stored(spark, target)

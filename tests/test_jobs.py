@@ -8,6 +8,7 @@ import math
 import os
 import shutil
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -283,3 +284,18 @@ def test_stream_upsert_reads_a_quote_table_stored_as_a_folder(spark, small_root,
     assert got.join(latest, [*key, "loaded_at"], "left_anti").count() == 0
     again = history.quote_stream_upsert(spark, root)
     assert again.count() == latest.count()
+
+
+def test_stream_upsert_reads_a_restated_part_file_again(spark, small_root, scratch):
+    quotes = spark.read.parquet(f"{small_root}/bond_quotes.parquet").limit(200).localCheckpoint()
+    root = tempfile.mkdtemp(prefix="restated-quotes-", dir=scratch)
+    target, restated = f"{root}/bond_quotes.parquet", f"{root}/restated"
+    quotes.coalesce(1).write.parquet(target)
+    before = history.quote_stream_upsert(spark, root).count()
+    later = quotes.withColumn("px_mid", F.lit(77.0)).withColumn("loaded_at", F.expr("loaded_at + INTERVAL 1 DAY"))
+    later.coalesce(1).write.parquet(restated)
+    old, new = (next(Path(folder).glob("*.parquet")) for folder in (target, restated))
+    shutil.copyfile(new, old)
+    shutil.copyfile(new.with_name(f".{new.name}.crc"), old.with_name(f".{old.name}.crc"))
+    after = history.quote_stream_upsert(spark, root)
+    assert after.count() == before and after.where("px_mid = 77").count() == before
