@@ -3,8 +3,8 @@
 1. A document's set of word shingles gives a signature of ``COORDINATES``
    minima.  Documents with equal sets form one class; only classes go on.
 2. Classes are posted under their coordinate-value pairs.  Two signatures
-   that agree in ``MATCHES`` of ``COORDINATES`` places must share one of the
-   first ``COORDINATES - MATCHES + 1`` (the prefix), so only those are
+   that agree in ``matches`` of ``COORDINATES`` places must share one of the
+   first ``COORDINATES - matches + 1`` (the prefix), so only those are
    posted.  Each posting list is merged counting agreements, skipping pairs
    that are already connected, and gives the links of a spanning forest.
 3. Inside each connected group the full shingle sets are compared, again
@@ -16,12 +16,15 @@ of blocks is compared in a task of its own: no task holds more than two
 blocks, no row stands for a pair inside a group except forest links, and
 nothing is capped.
 
-A pair at a similarity of 0.85 misses step 2 with a probability of about
-5 in a million (fewer than 17 agreements of 32), and less often above it.
+``matches`` follows from the similarity asked for, so that a pair at exactly
+that similarity misses step 2 with a probability below 4 in a million (at 0.8
+fewer than 14 agreements of 32, at 0.85 fewer than 17), and less often above it.
 """
 
 from __future__ import annotations
 
+from math import comb
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -34,7 +37,8 @@ from bondlab.operators.joins import join_bounded
 from bondlab.session import materialize
 
 COORDINATES = 32
-MATCHES = 17
+MOST_MATCHES = 17            # more would post less, but miss more of the close copies
+MISSED = 4e-6                # probability that a pair on the threshold is no candidate
 LIST_BLOCK = 1024            # members of a list or group that one block holds
 SET_BLOCK_BYTES = 32 << 20   # shingle sets that one block holds
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(
@@ -42,6 +46,16 @@ _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(
 BLOCKED = ["grp", "low", "high"]
 
 
+def least_matches(similarity: float) -> int:
+    """Agreements that make a pair a candidate: the most that keep to ``MISSED``."""
+    missed = 0.0
+    for n in range(MOST_MATCHES):
+        missed += comb(COORDINATES, n) * similarity**n * (1 - similarity)**(COORDINATES - n)
+        if missed > MISSED:
+            return n
+    return MOST_MATCHES
+
+
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of every row, and the row bounds."""
     keys, rows = windows(hash_words(column), size)
@@ -83,13 +97,13 @@ def sign(docs: DataFrame, shingle_words: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
 
 
-def _post(classes: DataFrame) -> DataFrame:
+def _post(classes: DataFrame, matches: int) -> DataFrame:
     """One row per class and prefix coordinate; ``brief`` holds one byte of
     every coordinate, enough to count agreements (a chance agreement adds a
     candidate, it never hides one)."""
 
     def run(batches):
-        prefix = COORDINATES - MATCHES + 1
+        prefix = COORDINATES - matches + 1
         for batch in batches:
             n = batch.num_rows
             if not n:
@@ -129,11 +143,11 @@ def _edges(found) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
-def _agreeing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return (a == b).sum(axis=1) >= MATCHES
+def _agreeing(a: np.ndarray, b: np.ndarray, matches: int) -> np.ndarray:
+    return (a == b).sum(axis=1) >= matches
 
 
-def _merge_lists(batches):
+def _merge_lists(batches, matches: int):
     """Links between the members of each posting list that agree often enough."""
     for table in whole_groups(batches, BLOCKED):
         bounds = group_bounds(table, BLOCKED)
@@ -148,7 +162,7 @@ def _merge_lists(batches):
             near = active + step
             test = (label[active] != label[near]) & ~(cross[active] & (block[active] == block[near]))
             i, j = active[test], near[test]
-            keep = _agreeing(brief[i], brief[j])
+            keep = _agreeing(brief[i], brief[j], matches)
             for x, y in zip(i[keep], j[keep]):
                 if label[x] != label[y]:
                     own = label[first[x]:end[x]]
@@ -241,10 +255,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
         signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("set_a", "set_b").agg(
             F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")),
         "classes")
-    postings = _post(classes)
+    matches = least_matches(similarity)
+    postings = _post(classes, matches)
     lists = postings.groupBy("grp").count().where(F.col("count") > LIST_BLOCK).select(
         "grp", F.ceil(F.col("count") / LIST_BLOCK).alias("blocks"))
-    candidates = _in_blocks(postings, lists).mapInArrow(_merge_lists, "a long, b long")
+    candidates = _in_blocks(postings, lists).mapInArrow(
+        lambda batches: _merge_lists(batches, matches), "a long, b long")
     members = materialize(connected_components(candidates).withColumnRenamed("component", "grp"), "candidates")
     volumes = members.join(classes.select("id", "n"), "id").groupBy("grp").agg(
         F.greatest(F.ceil(F.sum("n") * 8 / SET_BLOCK_BYTES), F.ceil(F.count("*") / LIST_BLOCK)).alias("blocks")
