@@ -4,11 +4,8 @@ Notation, for bond ``b`` and panel day ``t`` (business days only):
 
 * month-end rows are the panel rows dated on their month's last business day;
   each rebalances the index with capped issuer weights split over bonds;
-* ``m1`` is the bond's first month-end row.  ``anchor`` is where its coupon
-  starts to accrue: by default the month-end before ``m1``, so every panel
-  day of the bond carries a value; with ``anchor_rule='first_rebalance'`` it
-  is the month-end before the first day the bond is held (normally ``m1``
-  itself), so accrual starts when the bond enters the index;
+* the bond's ``anchor`` is its first month-end row: it enters the weights
+  there, and its coupon accrues from that day;
 * ``V(b, t) = px_mid + coupon * days360(anchor, t) / 360``; accrual never
   resets;
 * the bond's factor on ``t`` is ``V(b, t) / V(b, base)``, ``base`` being its
@@ -35,23 +32,19 @@ from bondlab.operators.capping import cap_weights
 
 INDEX_LIMIT = 0.05
 MAX_DAYS_TO_MATURITY = 720
-# Where a bond's accrual starts (see the module notes).
-ANCHOR_RULES = ("previous_month_end", "first_rebalance")
 
 
 def tenor_rows(panel: DataFrame, max_days: int = MAX_DAYS_TO_MATURITY) -> DataFrame:
     """Month-end panel rows with 30/360 days to maturity and eligibility.
 
     A row is eligible when at most ``max_days`` remain (inclusive) and its
-    issuer, mid price and amount are known; only eligible rows carry a
-    market value.
+    mid price and amount are known; only eligible rows carry a market value.
     """
     rows = (panel.where(F.col("is_month_end"))
             .withColumn("days360", days360("dt", "stated_maturity"))
             .withColumn("years_to_maturity", F.col("days360") / F.lit(360.0))
             .withColumn("short_dated", F.coalesce(F.col("days360") <= max_days, F.lit(False))))
-    eligible = (F.col("short_dated") & F.col("ticker").isNotNull()
-                & usable("px_mid") & usable("amount"))
+    eligible = F.col("short_dated") & usable("px_mid") & usable("amount")
     return (rows.withColumn("eligible", eligible)
             .withColumn("market_value",
                         F.when(eligible, market_value("px_mid", "amount"))))
@@ -61,17 +54,19 @@ def issuer_weights_by_date(month_end: DataFrame, limit: float = INDEX_LIMIT,
                            group_cols=(), groups_bound: int | None = None) -> DataFrame:
     """Capped issuer weights per rebalance date over eligible month-end rows.
 
+    A bond without a ticker belongs to no issuer and takes no part.
     ``groups_bound`` bounds the number of (group, date) pairs when known.
     """
     g = list(group_cols)
-    issuers = (month_end.where(F.col("eligible"))
+    issuers = (month_end.where(F.col("eligible") & F.col("ticker").isNotNull())
                .groupBy(*g, "dt", "ticker")
                .agg(F.sum("market_value").alias("market_value")))
     return cap_weights(issuers, limit, group_cols=[*g, "dt"], groups_bound=groups_bound)
 
 
 def split_to_bonds(month_end: DataFrame, issuer_weights: DataFrame, group_cols=()) -> DataFrame:
-    """Bond weight = issuer weight * bond value / issuer value; others get 0.
+    """Bond weight = issuer weight * bond value / issuer value; bonds that
+    are not eligible or have no issuer get 0.
 
     Joined on (group, dt, ticker); adaptive execution broadcasts the issuer
     table when small and splits a hot issuer's partition otherwise.
@@ -81,7 +76,7 @@ def split_to_bonds(month_end: DataFrame, issuer_weights: DataFrame, group_cols=(
                                    F.col("market_value").alias("issuer_value"),
                                    F.col("weight").alias("issuer_weight"))
     joined = month_end.join(issuer, [*g, "dt", "ticker"], "left")
-    weight = F.when(F.col("eligible"),
+    weight = F.when(F.col("eligible") & F.col("ticker").isNotNull(),
                     F.try_divide(F.col("market_value") * F.col("issuer_weight"),
                                  F.col("issuer_value"))).otherwise(F.lit(0.0))
     return joined.withColumn("weight", weight).drop("issuer_value", "issuer_weight")
@@ -112,56 +107,32 @@ def attach_rebalance_weights(panel: DataFrame, bond_weights: DataFrame,
     return others.unionByName(month_end)
 
 
-def bond_return_frame(panel: DataFrame, group_cols=(),
-                      anchor_rule: str = "previous_month_end") -> DataFrame:
+def bond_return_frame(panel: DataFrame, group_cols=()) -> DataFrame:
     """Per panel row: anchor, accrued, value, base, factor and held weight.
 
-    ``panel`` needs bond_id, dt, px_mid, coupon, is_month_end,
-    prev_month_end and rebalance_weight.  Adds first_rebalance (``m1``),
-    anchor, accrued and value (rows from the anchor on), base_dt and factor
-    (rows after the anchor), rebalance_dt and weight (rows after ``m1``).
+    ``panel`` needs bond_id, dt, px_mid, coupon, is_month_end and
+    rebalance_weight.  Adds anchor, accrued and value (rows from the anchor
+    on), and base_dt, factor and weight (rows after it).
     """
-    if anchor_rule not in ANCHOR_RULES:
-        raise ValueError(f"anchor_rule must be one of {ANCHOR_RULES}")
     keys = [*group_cols, "bond_id"]
     whole = Window.partitionBy(*keys)
     before = Window.partitionBy(*keys).orderBy("dt").rowsBetween(
         Window.unboundedPreceding, -1)
     me = F.col("is_month_end")
-    frame = panel.withColumn("first_rebalance", F.min(F.when(me, F.col("dt"))).over(whole))
-    if anchor_rule == "previous_month_end":
-        # The previous month-end carried by the bond's first month-end row.
-        first_me = F.min(F.when(me, F.struct(F.col("dt").alias("dt"),
-                                             F.col("prev_month_end").alias("prev"))))
-        frame = frame.withColumn("anchor", first_me.over(whole).getField("prev"))
-    else:
-        # prev_month_end grows with dt, so its minimum over the days after m1
-        # is the month-end before the first held day.
-        frame = frame.withColumn(
-            "anchor", F.coalesce(
-                F.min(F.when(F.col("dt") > F.col("first_rebalance"),
-                             F.col("prev_month_end"))).over(whole),
-                F.col("first_rebalance")))
+    frame = panel.withColumn("anchor", F.min(F.when(me, F.col("dt"))).over(whole))
     since_anchor = F.col("dt") >= F.col("anchor")
     accrued = F.col("coupon") * days360("anchor", "dt") / F.lit(360.0)
     frame = (frame.withColumn("accrued", F.when(since_anchor, accrued))
              .withColumn("value", F.when(since_anchor, F.col("px_mid") + F.col("accrued"))))
-    base = F.last(F.when(me & since_anchor,
-                         F.struct(F.col("dt").alias("dt"), F.col("value").alias("value"))),
-                  ignorenulls=True).over(before)
-    held = F.last(F.when(me, F.struct(F.col("dt").alias("dt"),
+    # The bond's latest month-end row before the day, null up to the anchor.
+    base = F.last(F.when(me, F.struct(F.col("dt").alias("dt"), F.col("value").alias("value"),
                                       F.col("rebalance_weight").alias("weight"))),
                   ignorenulls=True).over(before)
-    frame = frame.withColumn("_base", base).withColumn("_held", held)
-    after_anchor = F.col("dt") > F.col("anchor")
-    after_first = F.col("dt") > F.col("first_rebalance")
-    return (frame
-            .withColumn("base_dt", F.when(after_anchor, F.col("_base.dt")))
-            .withColumn("factor", F.when(after_anchor,
-                                         F.try_divide(F.col("value"), F.col("_base.value"))))
-            .withColumn("rebalance_dt", F.when(after_first, F.col("_held.dt")))
-            .withColumn("weight", F.when(after_first, F.col("_held.weight")))
-            .drop("_base", "_held"))
+    return (frame.withColumn("_base", base)
+            .withColumn("base_dt", F.col("_base.dt"))
+            .withColumn("factor", F.try_divide(F.col("value"), F.col("_base.value")))
+            .withColumn("weight", F.col("_base.weight"))
+            .drop("_base"))
 
 
 def index_mtd(returns: DataFrame, group_cols=(), on_exit: str = "drop",
@@ -179,7 +150,7 @@ def index_mtd(returns: DataFrame, group_cols=(), on_exit: str = "drop",
     if on_exit not in ("drop", "renormalize"):
         raise ValueError("on_exit must be 'drop' or 'renormalize'")
     g = list(group_cols)
-    held = returns.where(F.col("dt") > F.col("first_rebalance"))
+    held = returns.where(F.col("dt") > F.col("anchor"))
     if missing == "skip":
         term = F.col("weight") * F.col("factor")
         known = term.isNotNull() & ~F.isnan(term)

@@ -23,7 +23,8 @@ from bondlab.operators.history import (FIRST_SOURCE, QUOTE_KEY, SECOND_SOURCE, a
 from bondlab.plans.universe import SCREEN_INDEX, screened_universe
 from bondlab.session import materialize, store_root
 from bondlab.sources.schemas import QUOTE_FIELDS
-from bondlab.sources.sinks import file_version, is_folder, overwrite_table, replace_partitions, table_exists
+from bondlab.sources.sinks import (clear_partition, file_version, is_folder, overwrite_table,
+                                   replace_partitions, table_exists)
 from bondlab.sources.tables import BondTables
 
 WINDOW_START = _dt.date(2018, 10, 1)
@@ -109,8 +110,7 @@ def trailing_window_refresh(spark: SparkSession, root: str, as_of=None, n: int =
 
     Only the window's day partitions are replaced, so a rerun with the same
     arguments changes nothing and days outside the window keep their rows.
-    If a stored day of the window has no rows any more, the table is written
-    anew without it.
+    A stored day of the window that has no rows any more is emptied.
     ``as_of`` defaults to the day after the latest quote date.
     """
     t = BondTables(spark, root)
@@ -125,12 +125,12 @@ def trailing_window_refresh(spark: SparkSession, root: str, as_of=None, n: int =
     if table_exists(spark, path):
         rows = materialize(rows, "refresh")
         old = spark.read.schema(rows.schema).parquet(path)
+        # At most one row for each day of the window.
         emptied = old.where(within).select("dt").distinct().join(rows.select("dt").distinct(), "dt", "left_anti")
-        if emptied.isEmpty():
-            replace_partitions(rows, path, "dt")
-        else:
-            kept = materialize(old.where(~within).select(*HISTORY_COLUMNS).unionByName(rows), "refresh")
-            overwrite_table(kept, path, partition_by="dt")
+        days = [row.dt for row in emptied.collect()]
+        replace_partitions(rows, path, "dt")
+        for day in days:
+            clear_partition(spark, path, "dt", day, rows.schema)
     else:
         overwrite_table(rows, path, partition_by="dt")
     return spark.read.schema(rows.schema).parquet(path).where(within).select(*HISTORY_COLUMNS)
@@ -249,14 +249,14 @@ def quote_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
     What has been loaded is noted beside the target, so rerunning resumes
     where the last run stopped and never duplicates rows.  Every file is
     known by its name, length and modification time, so new contents under
-    the same name are loaded as well.  A single file is read as a stream.
+    the same name are loaded as well.  A single file is read as a stream; a
+    folder's changed files are merged oldest first, in batches of bounded size.
     """
     from bondlab.streaming.quote_upsert import run_quote_upsert, upsert_changed_files
 
     base = f"{store_root(spark, root)}/quote_stream"
     source = f"{root.rstrip('/')}/bond_quotes.parquet"
     if is_folder(spark, source):
-        # A folder of part files: all files that changed since the last run are one load.
         return upsert_changed_files(spark, source, f"{base}/table", f"{base}/loaded-files")
     return run_quote_upsert(spark, root, f"{base}/table", f"{base}/_checkpoint-{file_version(spark, source)}",
                             glob="bond_quotes.parquet")

@@ -80,8 +80,7 @@ class IndexRun:
                  limit: float = INDEX_LIMIT, start=WINDOW_START, end=WINDOW_END,
                  calendar_name: str = "HK", floor: float = YIELD_FLOOR,
                  max_days: int = MAX_DAYS_TO_MATURITY, on_exit: str = "drop",
-                 universe: DataFrame | None = None, group_cols=(),
-                 anchor_rule: str = "previous_month_end", groups: int | None = None,
+                 universe: DataFrame | None = None, group_cols=(), groups: int | None = None,
                  exclude_bonds=(), exclude_tickers=(), missing: str = "void"):
         self.t = BondTables(spark, root)
         self.limit = limit
@@ -91,7 +90,6 @@ class IndexRun:
         self.max_days = max_days
         self.on_exit = on_exit
         self.missing = missing
-        self.anchor_rule = anchor_rule
         self.group_cols = list(group_cols)
         # Number of distinct group values (indices), when the caller knows it.
         self.groups = groups
@@ -139,7 +137,7 @@ class IndexRun:
     @cached_property
     def returns(self) -> DataFrame:
         weighted = attach_rebalance_weights(self.panel, self.bond_weights, self.group_cols)
-        return bond_return_frame(weighted, self.group_cols, self.anchor_rule)
+        return bond_return_frame(weighted, self.group_cols)
 
     @cached_property
     def daily(self) -> DataFrame:
@@ -209,13 +207,13 @@ def weights_as_of(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Each held bond's weight on every panel day, from the last rebalance
     strictly before that day."""
     r = IndexRun(spark, root, **settings).returns
-    return (r.where(F.col("dt") > F.col("first_rebalance"))
-            .select("bond_id", "dt", "rebalance_dt", "weight"))
+    return (r.where(F.col("dt") > F.col("anchor"))
+            .select("bond_id", "dt", F.col("base_dt").alias("rebalance_dt"), "weight"))
 
 
 def accrued_interest(spark: SparkSession, root: str, **settings) -> DataFrame:
-    """Clean price plus 30/360 coupon accrued since the bond's entry anchor,
-    the month-end before its first rebalance, on every panel day from it."""
+    """Clean price plus 30/360 coupon accrued since the bond's anchor, its
+    first month-end in the weights, on every panel day from it."""
     r = IndexRun(spark, root, **settings).returns
     return (r.where(F.col("dt") >= F.col("anchor"))
             .select("bond_id", "dt", "anchor", "accrued", "value"))
@@ -244,7 +242,7 @@ def return_gaps(spark: SparkSession, root: str, **settings) -> DataFrame:
     run = IndexRun(spark, root, **settings)
     term = F.col("weight") * F.col("factor")
     cause = F.when(F.col("coupon").isNull(), "no_coupon").when(term.isNull() | F.isnan(term), "bad_value")
-    present = run.returns.where(F.col("dt") > F.col("first_rebalance")).select(
+    present = run.returns.where(F.col("dt") > F.col("anchor")).select(
         "dt", F.col("prev_month_end").alias("month_end"), "weight", cause.alias("cause"))
     days = run.panel.select(F.col("dt").alias("day"), F.col("prev_month_end").alias("dt")).distinct()
     due = join_bounded(run.bond_weights.select("dt", "bond_id", "weight", "stated_maturity"), days, "dt",
@@ -352,16 +350,16 @@ me AS (
   FROM {panel} p WHERE p.is_month_end),
 me_flags AS (
   SELECT *, coalesce(days360 <= 720, false) AS short_dated,
-         coalesce(days360 <= 720, false) AND ticker IS NOT NULL AND px_mid IS NOT NULL
+         coalesce(days360 <= 720, false) AND px_mid IS NOT NULL
            AND NOT isnan(CAST(CAST(px_mid AS VARCHAR) AS DOUBLE)) AND amount IS NOT NULL AND NOT isnan(CAST(CAST(amount AS VARCHAR) AS DOUBLE)) AS eligible
   FROM me),
 me_values AS (SELECT *, CASE WHEN eligible THEN px_mid * amount / 100 END AS market_value
               FROM me_flags),
 ents AS (SELECT {grp} AS grp, ticker AS e, sum(market_value) AS cap FROM me_values
-         WHERE eligible GROUP BY ALL),
+         WHERE eligible AND ticker IS NOT NULL GROUP BY ALL),
 {redistribution_sql("ents", limit)},
 bond_w AS (
-  SELECT v.*, CASE WHEN v.eligible THEN v.market_value * c.w / nullif(c.cap, 0) ELSE 0 END
+  SELECT v.*, CASE WHEN v.eligible AND v.ticker IS NOT NULL THEN v.market_value * c.w / nullif(c.cap, 0) ELSE 0 END
            AS weight
   FROM me_values v LEFT JOIN capped c ON c.grp = {vgrp} AND c.e = v.ticker)"""
 
@@ -372,33 +370,20 @@ _RETURNS_CTE = f"""{_WEIGHTS_CTE},
 weighted AS (
   SELECT p.*, b.weight AS rebalance_weight FROM panel p
   LEFT JOIN bond_w b ON b.bond_id = p.bond_id AND b.dt = p.dt),
-r1 AS (SELECT *, min(CASE WHEN is_month_end THEN dt END) OVER (PARTITION BY bond_id)
-                   AS first_rebalance FROM weighted),
-r2 AS (SELECT *, max(CASE WHEN dt = first_rebalance THEN prev_month_end END)
-                  OVER (PARTITION BY bond_id) AS anchor FROM r1),
-r3 AS (SELECT *, CASE WHEN dt >= anchor
-                      THEN coupon * {days360_sql("anchor", "dt")} / 360.0 END AS accrued FROM r2),
-r4 AS (SELECT *, CASE WHEN dt >= anchor THEN px_mid + accrued END AS value FROM r3),
-r5 AS (
-  SELECT *,
-    last_value(CASE WHEN is_month_end AND dt >= anchor THEN {{'dt': dt, 'v': value}} END
-               IGNORE NULLS) OVER w AS base,
-    last_value(CASE WHEN is_month_end THEN {{'dt': dt, 'w': rebalance_weight}} END
-               IGNORE NULLS) OVER w AS held
-  FROM r4
-  WINDOW w AS (PARTITION BY bond_id ORDER BY dt
-               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+r1 AS (SELECT *, min(CASE WHEN is_month_end THEN dt END) OVER (PARTITION BY bond_id) AS anchor
+       FROM weighted),
+r2 AS (SELECT *, CASE WHEN dt >= anchor
+                      THEN coupon * {days360_sql("anchor", "dt")} / 360.0 END AS accrued FROM r1),
+r3 AS (SELECT *, CASE WHEN dt >= anchor THEN px_mid + accrued END AS value FROM r2),
 returns AS (
-  SELECT *, CASE WHEN dt > anchor THEN base.dt END AS base_dt,
-         CASE WHEN dt > anchor THEN value / nullif(base.v, 0) END AS factor,
-         CASE WHEN dt > first_rebalance THEN held.dt END AS rebalance_dt,
-         CASE WHEN dt > first_rebalance THEN held.w END AS weight
-  FROM r5),
+  SELECT d.*, e.dt AS base_dt, d.value / nullif(e.value, 0) AS factor, e.rebalance_weight AS weight
+  FROM r3 d ASOF LEFT JOIN (SELECT * FROM r3 WHERE is_month_end) e
+    ON d.bond_id = e.bond_id AND d.dt > e.dt),
 daily AS (
   SELECT dt, any_value(prev_month_end) AS month_end, any_value(is_month_end) AS is_month_end,
          CASE WHEN count(weight * factor) = count(*) THEN sum(weight * factor) END AS mtd_return,
          sum(weight) AS weight_covered
-  FROM returns WHERE dt > first_rebalance GROUP BY dt),
+  FROM returns WHERE dt > anchor GROUP BY dt),
 levels AS (
   SELECT *, 100 * mtd_return * CASE
       WHEN count(CASE WHEN is_month_end THEN 1 END) OVER w
@@ -452,7 +437,7 @@ SELECT bond_id, ticker, weight FROM bond_w WHERE dt = DATE '2019-03-29' AND weig
 
 HELD_WEIGHTS_SQL = f"""
 WITH RECURSIVE {_RETURNS_CTE}
-SELECT bond_id, dt, rebalance_dt, weight FROM returns WHERE dt > first_rebalance
+SELECT bond_id, dt, base_dt AS rebalance_dt, weight FROM returns WHERE dt > anchor
 """
 
 ACCRUED_VALUE_SQL = f"""

@@ -62,10 +62,15 @@ def score_to_rating(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rating_range(spark: SparkSession, root: str) -> DataFrame:
-    """Highest and lowest score per issuer and country of risk."""
+    """Highest and lowest score per issuer and country of risk.
+
+    Every bond of the master counts: a group without any score keeps its row,
+    with null scores and no rated bonds.
+    """
     t = BondTables(spark, root)
     scores = offshore_scores(t.agency_ratings, t.credit_scale, SCORED_AGENCIES)
-    bonds = scores.join(t.bond_master.select("bond_id", "ticker", "country"), "bond_id")
+    bonds = t.bond_master.select("bond_id", "ticker", "country").join(
+        scores.select("bond_id", "score"), "bond_id", "left")
     return bonds.groupBy("ticker", "country").agg(
         F.max("score").alias("max_score"), F.min("score").alias("min_score"),
         F.count_distinct(F.when(F.col("score").isNotNull(), F.col("bond_id")))
@@ -255,8 +260,7 @@ ISSUER_COUNTRY_RANGE_SQL = f"""
 WITH {_SCORES_CTE}
 SELECT m.ticker, m.country, max(s.score) AS max_score, min(s.score) AS min_score,
        count(DISTINCT CASE WHEN s.score IS NOT NULL THEN s.bond_id END) AS rated_bonds
-FROM scores s JOIN bond_master m USING (bond_id)
-WHERE s.agency IN ('sp', 'moody', 'fitch')
+FROM bond_master m LEFT JOIN scores s ON s.bond_id = m.bond_id AND s.agency IN ('sp', 'moody', 'fitch')
 GROUP BY m.ticker, m.country
 """
 

@@ -194,7 +194,7 @@ def sector_attribution(spark: SparkSession, root: str, **settings) -> DataFrame:
     side, so a large issuer never reaches the sector join as raw rows.
     """
     run = IndexRun(spark, root, **settings)
-    held = run.returns.where(F.col("dt") > F.col("first_rebalance"))
+    held = run.returns.where(F.col("dt") > F.col("anchor"))
     term = F.col("weight") * F.col("factor")
     per_issuer = held.groupBy("dt", "ticker").agg(
         F.first("prev_month_end").alias("month_end"),
@@ -350,7 +350,7 @@ SELECT r.dt, any_value(r.prev_month_end) AS month_end, i.sector, sum(r.weight) A
          AS contribution,
        count(*) AS bonds
 FROM returns r LEFT JOIN issuers i ON i.ticker = r.ticker
-WHERE r.dt > r.first_rebalance
+WHERE r.dt > r.anchor
 GROUP BY r.dt, i.sector
 """
 

@@ -12,16 +12,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bondlab.session import materialize
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored rows."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = split_large(df, partition_by).write.mode("overwrite").partitionBy(partition_by)
-    writer.parquet(path)
+    """Replace the table at ``path`` with ``df`` and return the stored rows.
+
+    Spark removes the old files before it runs the new plan, so the rows are
+    computed beside the table first: if that fails, the old table is still there.
+    """
+    rows = materialize(split_large(df, partition_by) if partition_by else df, "replacement")
+    writer = (split_large(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write)
+    writer.mode("overwrite").parquet(path)
     # The schema is stated, since a table without rows has no file to infer it from.
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -43,6 +47,13 @@ def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
        .partitionBy(partition_by).parquet(path))
 
 
+def clear_partition(spark: SparkSession, path: str, partition_by: str, value, schema) -> None:
+    """Leave one partition of the table at ``path`` without rows."""
+    columns = [f for f in schema.fields if f.name != partition_by]
+    (spark.createDataFrame([], T.StructType(columns)).write.mode("overwrite")
+     .parquet(f"{path.rstrip('/')}/{partition_by}={value}"))
+
+
 def file_system(spark: SparkSession, path: str):
     """The file system that holds ``path``, and the path in its terms."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -25,6 +25,8 @@ from bondlab.session import materialize
 from bondlab.sources.schemas import QUOTE_FIELDS, SCHEMAS
 from bondlab.sources.sinks import file_system, replace_partitions, table_exists
 
+# Part files merged at once; each batch rewrites the days that it touches.
+BATCH_BYTES = 64 * 2**30
 TARGET_COLUMNS = ("bond_id", "src", "dt", *QUOTE_FIELDS, "loaded_at")
 
 
@@ -108,12 +110,15 @@ def run_quote_upsert(spark: SparkSession, source_dir: str, target: str, checkpoi
     return _result(spark, target)
 
 
-def upsert_changed_files(spark: SparkSession, folder: str, target: str, loaded: str) -> DataFrame:
+def upsert_changed_files(spark: SparkSession, folder: str, target: str, loaded: str,
+                         batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Merge the part files of ``folder`` that are new or have new contents.
 
-    The table ``loaded`` lists the merged files with length and modification
-    time.  It is extended after the merge, so a stopped run is repeated, and
-    a file that changes while it is read is merged again by the next run.
+    Files are taken in the order of their modification time, as many at once
+    as ``batch_bytes`` allows (at least one).  The table ``loaded`` lists the
+    merged files with length and modification time.  It is extended after
+    each batch, so a stopped run goes on where it was, and a file that
+    changes while it is read is merged again by the next run.
     """
     finish_stopped_merges(spark, target)
     # Only names and versions are selected, so no file's contents are read here.
@@ -121,11 +126,23 @@ def upsert_changed_files(spark: SparkSession, folder: str, target: str, loaded:
              .select("path", "length", "modificationTime"))
     if table_exists(spark, loaded):
         files = files.join(spark.read.schema(files.schema).parquet(loaded), files.columns, "left_anti")
-    changed = materialize(files, "changed-files")
-    paths = [row.path for row in changed.select("path").collect()]
-    if paths:
+    changed = materialize(files, "changed-files").orderBy("modificationTime", "path")
+
+    def merge(batch):
+        paths = [row.path for row in batch]
         merge_quotes(spark.read.schema(SCHEMAS["bond_quotes"]).option("basePath", folder).parquet(*paths), target)
-        changed.write.mode("append").parquet(loaded)
+        spark.createDataFrame(batch, files.schema).coalesce(1).write.mode("append").parquet(loaded)
+
+    # The list comes to the driver partition by partition, never whole.
+    batch, size = [], 0
+    for row in changed.toLocalIterator():
+        if batch and size + row.length > batch_bytes:
+            merge(batch)
+            batch, size = [], 0
+        batch.append(row)
+        size += row.length
+    if batch:
+        merge(batch)
     return _result(spark, target)
 
 

@@ -38,17 +38,16 @@ def panel_frames(spark, b_matures=None):
     return panel, bw
 
 
-def levels(spark, on_exit="drop", b_matures=None, anchor_rule="previous_month_end"):
+def levels(spark, on_exit="drop", b_matures=None):
     panel, bw = panel_frames(spark, b_matures)
-    returns = bond_return_frame(attach_rebalance_weights(panel, bw), anchor_rule=anchor_rule)
+    returns = bond_return_frame(attach_rebalance_weights(panel, bw))
     daily = index_mtd(returns, on_exit=on_exit)
     return returns, {r.dt: r for r in chain_levels(daily).collect()}
 
 
-def test_worked_index_with_the_first_rebalance_anchor(spark):
-    # This worked example accrues from the first rebalance itself, the
-    # month-end after which the bond is first held.
-    returns, out = levels(spark, anchor_rule="first_rebalance")
+def test_worked_index(spark):
+    # Both bonds accrue from their first month-end, 2019-01-31.
+    returns, out = levels(spark)
     expected = {D(2019, 2, 15): 100.97222222, D(2019, 2, 28): 101.00592593,
                 D(2019, 3, 15): 101.54237080, D(2019, 3, 29): 104.04387537,
                 D(2019, 4, 1): 104.94753554}
@@ -58,53 +57,18 @@ def test_worked_index_with_the_first_rebalance_anchor(spark):
     factors = {(r.bond_id, r.dt): r for r in returns.collect()}
     assert factors[("A", D(2019, 2, 28))].factor == pytest.approx(1.02466667, abs=1e-8)
     assert factors[("B", D(2019, 3, 15))].factor == pytest.approx(1.01761619, abs=1e-8)
-    assert factors[("A", D(2019, 2, 15))].anchor == D(2019, 1, 31)
+    first = factors[("A", D(2019, 1, 31))]
+    assert (first.anchor, first.accrued, first.value) == (D(2019, 1, 31), 0.0, 100.0)
+    assert first.factor is None and first.base_dt is None and first.weight is None
     assert factors[("A", D(2019, 3, 15))].base_dt == D(2019, 2, 28)
     assert factors[("A", D(2019, 2, 28))].base_dt == D(2019, 1, 31)
     assert factors[("B", D(2019, 2, 28))].weight == pytest.approx(0.4)
     assert out[D(2019, 3, 15)].month_end == D(2019, 2, 28)
 
 
-def test_worked_index_with_the_previous_month_end_anchor(spark):
-    # Both bonds accrue from 2018-12-31, the month-end before their first
-    # rebalance on 2019-01-31.  30/360 days from it: 30 on 01-31, 45 on
-    # 02-15, 58 on 02-28, 75 on 03-15, 89 on 03-29 and 91 on 04-01.
-    days = {D(2019, 1, 31): 30, D(2019, 2, 15): 45, D(2019, 2, 28): 58,
-            D(2019, 3, 15): 75, D(2019, 3, 29): 89, D(2019, 4, 1): 91}
-
-    def v(day):
-        pa, pb = PRICES[day]
-        return pa + 6.0 * days[day] / 360.0, pb + 12.0 * days[day] / 360.0
-
-    def r(day, base, weights):
-        (a, b), (a0, b0) = v(day), v(base)
-        return weights[0] * a / a0 + weights[1] * b / b0
-
-    w1, w2, w3 = WEIGHTS[D(2019, 1, 31)], WEIGHTS[D(2019, 2, 28)], WEIGHTS[D(2019, 3, 29)]
-    r_feb = r(D(2019, 2, 28), D(2019, 1, 31), w1)
-    r_mar = r(D(2019, 3, 29), D(2019, 2, 28), w2)
-    expected = {
-        D(2019, 2, 15): 100 * r(D(2019, 2, 15), D(2019, 1, 31), w1),
-        D(2019, 2, 28): 100 * r_feb,
-        D(2019, 3, 15): 100 * r(D(2019, 3, 15), D(2019, 2, 28), w2) * r_feb,
-        D(2019, 3, 29): 100 * r_mar * r_feb,
-        D(2019, 4, 1): 100 * r(D(2019, 4, 1), D(2019, 3, 29), w3) * r_feb * r_mar,
-    }
-    returns, out = levels(spark)
-    assert set(out) == set(expected)
-    for day, level in expected.items():
-        assert out[day].index_level == pytest.approx(level, rel=1e-12)
-    rows = {(x.bond_id, x.dt): x for x in returns.collect()}
-    first = rows[("A", D(2019, 1, 31))]
-    assert first.anchor == D(2018, 12, 31)
-    assert first.accrued == pytest.approx(0.5) and first.value == pytest.approx(100.5)
-    assert first.factor is None and first.base_dt is None
-    assert rows[("B", D(2019, 2, 15))].factor == pytest.approx(91.5 / 91.0)
-
-
 @pytest.mark.parametrize("on_exit, level", [("drop", 51.25048567), ("renormalize", 102.50097135)])
 def test_bond_leaving_mid_month(spark, on_exit, level):
-    _, out = levels(spark, on_exit, b_matures=D(2019, 3, 20), anchor_rule="first_rebalance")
+    _, out = levels(spark, on_exit, b_matures=D(2019, 3, 20))
     assert out[D(2019, 3, 29)].index_level == pytest.approx(level, abs=1e-7)
     assert out[D(2019, 3, 29)].weight_covered == pytest.approx(0.5)
 
@@ -169,7 +133,7 @@ def brute_force_index(panel_rows, weight_rows, holidays):
         held = [r for r in rows if r.dt > rebalances[0]]
         if not held:
             continue
-        anchor = previous_month_end(rebalances[0])
+        anchor = rebalances[0]
 
         def value(r):
             if r.px_mid is None or r.coupon is None or r.dt < anchor:

@@ -1,7 +1,7 @@
 """Stored tables, exports and settings that the index jobs share."""
 
 import datetime as dt
-import shutil
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from bondlab.functions.text import fixed_text
 from bondlab.operators.capping import cap_weights
 from bondlab.plans import history, index, portfolio
+from bondlab.session import store_root
 from bondlab.sources.sinks import export_csv, overwrite_table
 from bondlab.sources.tables import BondTables, read_lookup
 
@@ -20,6 +21,15 @@ def test_empty_table_replaces_the_stored_rows(spark, tmp_path):
     assert empty.columns == ["dt", "x"] and empty.count() == 0
 
 
+def test_failed_rebuild_keeps_the_stored_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    overwrite_table(spark.range(3), path)
+    broken = spark.range(3).select(F.raise_error(F.lit("no rows")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="no rows"):
+        overwrite_table(broken, path)
+    assert spark.read.parquet(path).count() == 3
+
+
 def test_hot_day_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(0, 400_000, numPartitions=8).select(
         F.lit(dt.date(2020, 1, 1)).alias("dt"), F.sha2(F.col("id").cast("string"), 256).alias("x"))
@@ -56,11 +66,13 @@ def test_date_outside_the_window_is_an_error(spark, small_root):
 
 def test_window_can_be_moved_to_later_quotes(spark, small_root, tmp_path):
     """The same data dated two years later: later month-ends are found."""
-    shutil.copytree(small_root, tmp_path / "later")
+    later = tmp_path / "later"
+    later.mkdir()
+    for name in ("bond_master", "bond_snapshot", "index_members", "market_holidays"):
+        (later / f"{name}.parquet").symlink_to(f"{small_root}/{name}.parquet")
     quotes = BondTables(spark, small_root).bond_quotes.withColumn("dt", F.date_add("dt", 728))
-    shutil.move(tmp_path / "later" / "bond_quotes.parquet", tmp_path / "unused")
-    quotes.write.parquet(str(tmp_path / "later" / "bond_quotes.parquet"))
-    held = index.monthend_bond_weights(spark, str(tmp_path / "later"), start=dt.date(2020, 10, 1),
+    quotes.write.parquet(str(later / "bond_quotes.parquet"))
+    held = index.monthend_bond_weights(spark, str(later), start=dt.date(2020, 10, 1),
                                        end=dt.date(2021, 9, 24))
     assert held.agg(F.max("dt")).first()[0] > dt.date(2021, 7, 1)
 
@@ -76,10 +88,14 @@ def test_excluded_issuer_leaves_history_and_index(spark, small_root):
 
 
 def test_refresh_clears_days_without_rows(spark, small_root):
+    stored = f"{store_root(spark, small_root)}/price_history"
     history.price_history(spark, small_root)
+    day = dt.date(2019, 3, 1)
+    outside = sorted(file for file in os.listdir(f"{stored}/dt={day}"))
     first = history.trailing_window_refresh(spark, small_root, n=5)
     assert first.count() > 0
     assert history.trailing_window_refresh(spark, small_root, n=5, index_id="none").count() == 0
+    assert sorted(file for file in os.listdir(f"{stored}/dt={day}")) == outside
     history.price_history(spark, small_root)
 
 
@@ -93,8 +109,6 @@ def test_gaps_name_the_days_without_a_return(spark, odd_root):
 
 
 def test_dated_portfolio_breakdown_matches_its_sleeves(spark, small_root):
-    from bondlab.session import store_root
-
     held = portfolio.dated_portfolio(spark, small_root)
     sleeves = {r["sleeve"]: r["w"] for r in held.groupBy("sleeve").agg(F.sum("weight").alias("w")).collect()}
     folder = f"{store_root(spark, small_root)}/reports/dated_portfolio"
