@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bondlab.llm.byte_pairs import decode, encode
 from bondlab.llm.decontamination import find_passages
+from bondlab.llm.fill_in_middle import fill_in_middle, restored
 from bondlab.llm.language import detect_language, fit_languages
 from bondlab.llm.language_model import fit_language_model, score_texts
 from bondlab.llm.near_duplicates import near_duplicates
@@ -105,3 +107,19 @@ def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The ten best matches in the corpus for every fiftieth document's text."""
     docs = table(spark, root, "documents")
     return search(docs, docs.where(F.col("doc_id") % 50 == 0))
+
+
+def middles_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Cut every document in three for fill-in-the-middle training, and rebuild it."""
+    filled = fill_in_middle(table(spark, root, "documents").select("doc_id", "text"))
+    return filled.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+                         F.sha2("formatted", 256).alias("output_sha256"),
+                         F.sha2(restored(F.col("formatted"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document as token ids, and decode them again."""
+    decoded = decode(encode(table(spark, root, "documents")))
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
