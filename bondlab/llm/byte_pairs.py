@@ -2,13 +2,14 @@
 
 The words of a corpus repeat, so each distinct one is encoded only once:
 
-1. every slice of documents is split into words; it keeps a list of its
-   distinct words and, per document, their places in that list;
-2. the lists are shuffled by word, so that equal words meet in one task,
-   which encodes them once;
-3. the ids return to their slice and are set in by place.
+1. every slice of documents is split into words, and the list of its distinct
+   words is shuffled by word;
+2. equal words meet in one task, which encodes them once and sends the ids
+   back to their slices;
+3. the slice's documents, as places in its list of words, meet the ids, which
+   are set in by place.
 
-A common word takes one row per slice, however often it occurs.
+A common word takes one row's entry per slice, however often it occurs.
 
 Splitting follows the byte-level rule of the tokenizer file: contractions,
 runs of letters, of digits and of other signs, each with a blank before it,
@@ -19,6 +20,7 @@ are letters, digits or blanks is asked of the tokenizer itself.
 from __future__ import annotations
 
 import functools
+import hashlib
 import json
 import os
 import re
@@ -26,16 +28,17 @@ import re
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from bondlab.llm.grouped_batches import whole_groups
 from bondlab.llm.words import column_bytes, slices
-from bondlab.session import materialize
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-SLICE_BYTES = 1 << 25
+SLICE_BYTES = 1 << 25  # text whose distinct words are listed together
+SPLIT_BYTES = 1 << 21  # text that is split at once
 BLANK, SPACE, LETTER, DIGIT, SIGN, EDGE, UNKNOWN = range(7)  # BLANK is " ", SPACE any other white space
 TOKENS = "doc_id long, ids array<int>"
 
@@ -141,71 +144,113 @@ def load(path: str) -> ByteTokenizer:
     return ByteTokenizer(path)
 
 
-def _lists(values: np.ndarray, counts: np.ndarray, kind) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()),
-                                    pa.array(values, kind))
+def _lists(values: pa.Array, sizes) -> pa.Array:
+    """Cut ``values`` into lists of the given sizes."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), values)
 
 
-def _split_slices(path: str):
-    """Per slice: its distinct words by place, and its documents as places."""
+def _slices_of(path: str, batches):
+    """Per slice of documents: its name, ids, word counts, places and words.
+
+    The name is a digest of the contents, and the commonest word has place
+    0, so every reading of a slice gives the same.
+    """
+    tokenizer = load(path)
+    for batch in batches:
+        for lo, hi in slices(batch["text"], SLICE_BYTES):
+            texts, ids = batch["text"].slice(lo, hi - lo), batch["doc_id"].slice(lo, hi - lo)
+            name = hashlib.blake2b(digest_size=8)
+            for column in (ids, texts):
+                name.update(repr(column.null_count).encode())
+            name.update(np.ascontiguousarray(ids.fill_null(-1).to_numpy()))
+            words, counts = [], []
+            for first, end in slices(texts, SPLIT_BYTES):
+                name.update(np.ascontiguousarray(column_bytes(texts.slice(first, end - first))[0]))
+                found, count = tokenizer.split(texts.slice(first, end - first))
+                words.append(found)
+                counts.append(count)
+            coded = pa.chunked_array(words).dictionary_encode().unify_dictionaries()
+            places = np.concatenate([c.indices.to_numpy() for c in coded.chunks])
+            distinct = coded.chunk(0).dictionary
+            order = np.argsort(-np.bincount(places, minlength=len(distinct)), kind="stable")
+            rank = np.empty(len(order), np.uint32)
+            rank[order] = np.arange(len(order), dtype=np.uint32)
+            yield (int.from_bytes(name.digest(), "little", signed=True), ids, np.concatenate(counts), rank[places],
+                   distinct.take(pa.array(order)))
+
+
+def _word_lists(path: str, buckets: int):
+    """The distinct words of every slice with their places, by bucket."""
     def split(batches):
-        tokenizer, part, number = load(path), TaskContext.get().partitionId(), 0
-        for batch in batches:
-            for lo, hi in slices(batch["text"], SLICE_BYTES):
-                own = batch.slice(lo, hi - lo)
-                words, counts = tokenizer.split(own["text"])
-                coded = words.dictionary_encode()
-                places, distinct = coded.indices.to_numpy(), coded.dictionary.cast(pa.string())
-                block, number = (part << 32) + number, number + 1
-                width = np.uint16 if len(distinct) <= 1 << 16 else np.uint32
-                data, ends = places.astype(width).tobytes(), np.cumsum(counts) * np.dtype(width).itemsize
-                packed = [data[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
-                n, m = len(own), len(distinct)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([True] * n), pa.array([block] * n, pa.int64()), own["doc_id"],
-                     pa.array(packed, pa.binary()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.string())],
-                    names=["is_doc", "block", "doc_id", "places", "place", "word"])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([False] * m), pa.array([block] * m, pa.int64()), pa.nulls(m, pa.int64()),
-                     pa.nulls(m, pa.binary()), pa.array(np.arange(m), pa.int32()), distinct],
-                    names=["is_doc", "block", "doc_id", "places", "place", "word"])
+        for name, _, _, _, words in _slices_of(path, batches):
+            bucket = np.array([xxhash.xxh3_64_intdigest(w) % buckets for w in words.to_pylist()], np.int64)
+            order = np.argsort(bucket, kind="stable")
+            numbers, sizes = np.unique(bucket, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(numbers), pa.array([name] * len(numbers), pa.int64()),
+                 _lists(pa.array(order, pa.int32()), sizes), _lists(words.take(pa.array(order)).cast(pa.string()), sizes)],
+                names=["bucket", "slice", "places", "words"])
     return split
 
 
-def _encode_runs(path: str):
-    """Encode each word of rows sorted by word once."""
+def _encode_buckets(path: str):
+    """Encode each distinct word of a bucket once, and list the ids by slice."""
     def encode(batches):
-        tokenizer, last, last_ids = load(path), None, None
-        for batch in batches:
-            coded = pc.run_end_encode(batch["word"])
-            words, ends = coded.values.to_pylist(), coded.run_ends.to_numpy()
-            if not words:
-                continue
-            known = words[0] == last
-            ids = ([last_ids] if known else []) + tokenizer.encode(words[known:])
-            last, last_ids = words[-1], ids[-1]
-            runs = np.repeat(np.arange(len(ids)), np.diff(ends, prepend=0))
+        tokenizer = load(path)
+        for bucket in whole_groups(batches, ["bucket"]):
+            lists = bucket["words"].combine_chunks()
+            coded = lists.flatten().dictionary_encode()
+            parts = [pa.array(tokenizer.encode(coded.dictionary.slice(at, 10_000).to_pylist()), pa.list_(pa.int32()))
+                     for at in range(0, len(coded.dictionary), 10_000)]
+            ids = pa.concat_arrays(parts).take(coded.indices)
+            lengths = ids.value_lengths()
+            ends = np.concatenate([[0], np.cumsum(lists.value_lengths())])
+            totals = np.diff(np.concatenate([[0], np.cumsum(lengths)])[ends])
             yield pa.RecordBatch.from_arrays(
-                [batch["block"], batch["place"], pa.array(ids, pa.list_(pa.int32())).take(pa.array(runs))],
-                names=["block", "place", "ids"])
+                [bucket["slice"].combine_chunks(), bucket["places"].combine_chunks(),
+                 _lists(lengths, np.diff(ends)), _lists(ids.flatten(), totals)],
+                names=["slice", "places", "lengths", "ids"])
     return encode
 
 
+def _places(path: str):
+    """Every slice's documents as the places of their words, in one row."""
+    def split(batches):
+        for name, ids, counts, places, _ in _slices_of(path, batches):
+            planes = np.ascontiguousarray(places.astype("<u4").view(np.uint8).reshape(-1, 4).T)
+            packed = pa.compress(planes.tobytes(), "zstd", asbytes=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([name], pa.int64()), _lists(ids, [len(ids)]), _lists(pa.array(counts, pa.int32()), [len(ids)]),
+                 pa.array([packed], pa.binary())], names=["slice", "doc_ids", "counts", "packed"])
+    return split
+
+
 def _set_in(docs: pa.Table, words: pa.Table) -> pa.Table:
-    """Replace the places in one slice's documents by the ids of its words."""
-    words = words.sort_by("place").combine_chunks()
-    ids = words["ids"].combine_chunks() if words.num_rows else pa.array([], pa.list_(pa.int32()))
-    flat, starts, lengths = ids.flatten().to_numpy(), ids.offsets.to_numpy(), ids.value_lengths().to_numpy()
-    width = np.uint16 if len(ids) <= 1 << 16 else np.uint32
-    columns = []
-    for packed in docs["places"].to_pylist():
-        places = np.frombuffer(packed, width)
-        count = lengths[places]
-        ends = np.cumsum(count)
-        total = int(ends[-1]) if len(ends) else 0
-        columns.append(flat[np.repeat(starts[places] - (ends - count), count) + np.arange(total)])
-    values = np.concatenate(columns) if columns else flat[:0]
-    return pa.table({"doc_id": docs["doc_id"], "ids": _lists(values, [len(c) for c in columns], pa.int32())})
+    """Replace the places in a slice's documents by the ids of its words."""
+    places, lengths, flat = (words[c].combine_chunks().flatten().to_numpy() if len(words) else np.zeros(0, np.int32)
+                             for c in ("places", "lengths", "ids"))
+    size = int(places.max()) + 1 if len(places) else 0
+    starts, length = np.zeros(size, np.int64), np.zeros(size, np.int64)
+    starts[places], length[places] = np.cumsum(lengths) - lengths, lengths
+    out = []
+    for row in range(len(docs)):  # one, unless the same slice is there twice
+        counts = docs["counts"][row].values.to_numpy()
+        total = int(counts.sum(dtype=np.int64))
+        planes = np.frombuffer(pa.decompress(docs["packed"][row].as_buffer(), 4 * total, "zstd"), np.uint8)
+        spoken = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
+        if total and spoken.max() >= size:
+            raise ValueError("the documents changed between two readings: store them first")
+        columns, at = [], 0
+        for count in counts.tolist():
+            own = spoken[at:at + count]
+            ends = np.cumsum(length[own])
+            columns.append(flat[np.repeat(starts[own] - (ends - length[own]), length[own])
+                                + np.arange(ends[-1] if count else 0)])
+            at += count
+        out.append(pa.table({"doc_id": docs["doc_ids"][row].values,
+                             "ids": _lists(pa.array(np.concatenate(columns), pa.int32()), [len(c) for c in columns])}))
+    return pa.concat_tables(out) if out else pa.table({"doc_id": pa.array([], pa.int64()),
+                                                       "ids": pa.array([], pa.list_(pa.int32()))})
 
 
 def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -214,16 +259,19 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     ``docs`` needs ``doc_id`` and ``text``; further columns are ignored.  A
     null or empty text has no ids.  Repeated rows are encoded once each.
     Strings of special tokens inside a text become those tokens.
+
+    The documents are read twice.  If they are not a stored table and the
+    second reading gives them in another order, an error says so.
     """
     path = tokenizer_path(tokenizer_dir)
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        _split_slices(path), "is_doc boolean, block long, doc_id long, places binary, place int, word string")
-    rows = materialize(rows, "split-words", partition_by=["is_doc"])
-    words = rows.where(~F.col("is_doc")).select("block", "place", "word")
-    ids = words.repartition("word").sortWithinPartitions("word").mapInArrow(
-        _encode_runs(path), "block long, place int, ids array<int>")
-    texts = rows.where("is_doc").select("block", "doc_id", "places")
-    return texts.groupBy("block").cogroup(ids.groupBy("block")).applyInArrow(_set_in, TOKENS)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    lists = texts.mapInArrow(_word_lists(path, size // SLICE_BYTES + 1),
+                             "bucket long, slice long, places array<int>, words array<string>")
+    ids = lists.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        _encode_buckets(path), "slice long, places array<int>, lengths array<int>, ids array<int>")
+    places = texts.mapInArrow(_places(path), "slice long, doc_ids array<long>, counts array<int>, packed binary")
+    return places.groupBy("slice").cogroup(ids.groupBy("slice")).applyInArrow(_set_in, TOKENS)
 
 
 def decode(tokens: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
