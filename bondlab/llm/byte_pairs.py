@@ -37,7 +37,7 @@ from bondlab.llm.grouped_batches import whole_groups
 from bondlab.llm.words import column_bytes, slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-SLICE_BYTES = 1 << 25  # text whose distinct words are listed together
+SLICE_BYTES = 3 << 23  # most text whose distinct words are listed together
 SPLIT_BYTES = 1 << 21  # text that is split at once
 BLANK, SPACE, LETTER, DIGIT, SIGN, EDGE, UNKNOWN = range(7)  # BLANK is " ", SPACE any other white space
 TOKENS = "doc_id long, ids array<int>"
@@ -157,7 +157,8 @@ def _slices_of(path: str, batches):
     """
     tokenizer = load(path)
     for batch in batches:
-        for lo, hi in slices(batch["text"], SLICE_BYTES):
+        size = len(column_bytes(batch["text"])[0])
+        for lo, hi in slices(batch["text"], size // (size // SLICE_BYTES + 1) * 17 // 16 + 1):  # of even size
             texts, ids = batch["text"].slice(lo, hi - lo), batch["doc_id"].slice(lo, hi - lo)
             name = hashlib.blake2b(digest_size=8)
             for column in (ids, texts):
@@ -169,13 +170,15 @@ def _slices_of(path: str, batches):
                 found, count = tokenizer.split(texts.slice(first, end - first))
                 words.append(found)
                 counts.append(count)
+            counts = np.concatenate(counts)
             coded = pa.chunked_array(words).dictionary_encode().unify_dictionaries()
             places = np.concatenate([c.indices.to_numpy() for c in coded.chunks])
             distinct = coded.chunk(0).dictionary
+            del words, coded
             order = np.argsort(-np.bincount(places, minlength=len(distinct)), kind="stable")
             rank = np.empty(len(order), np.uint32)
             rank[order] = np.arange(len(order), dtype=np.uint32)
-            yield (int.from_bytes(name.digest(), "little", signed=True), ids, np.concatenate(counts), rank[places],
+            yield (int.from_bytes(name.digest(), "little", signed=True), ids, counts, rank[places],
                    distinct.take(pa.array(order)))
 
 
