@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -149,6 +150,22 @@ def _lists(values: pa.Array, sizes) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), values)
 
 
+def squeezed(numbers) -> bytes:
+    """Numbers below 2**32, compressed with their leading bytes apart."""
+    planes = np.ascontiguousarray(np.asarray(numbers).astype("<u4").view(np.uint8).reshape(-1, 4).T)
+    return zstandard.compress(planes.tobytes())
+
+
+def unsqueezed(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
+def _strings(lengths: np.ndarray, data: bytes) -> pa.Array:
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_string(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def _slices_of(path: str, batches):
     """Per slice of documents: its name, ids, word counts, places and words.
 
@@ -188,11 +205,15 @@ def _word_lists(path: str, buckets: int):
         for name, _, _, _, words in _slices_of(path, batches):
             bucket = np.array([xxhash.xxh3_64_intdigest(w) % buckets for w in words.to_pylist()], np.int64)
             order = np.argsort(bucket, kind="stable")
-            numbers, sizes = np.unique(bucket, return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(numbers), pa.array([name] * len(numbers), pa.int64()),
-                 _lists(pa.array(order, pa.int32()), sizes), _lists(words.take(pa.array(order)).cast(pa.string()), sizes)],
-                names=["bucket", "slice", "places", "words"])
+            numbers, firsts = np.unique(bucket[order], return_index=True)
+            rows = []
+            for number, places in zip(numbers.tolist(), np.split(order, firsts[1:])):
+                data, bounds = column_bytes(words.take(pa.array(places)))
+                rows.append((number, name, squeezed(np.diff(places, prepend=0)), squeezed(np.diff(bounds)),
+                             zstandard.compress(data.tobytes())))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
+                                                 names=["bucket", "slice", "places", "lengths", "words"])
     return split
 
 
@@ -201,18 +222,17 @@ def _encode_buckets(path: str):
     def encode(batches):
         tokenizer = load(path)
         for bucket in whole_groups(batches, ["bucket"]):
-            lists = bucket["words"].combine_chunks()
-            coded = lists.flatten().dictionary_encode()
-            parts = [pa.array(tokenizer.encode(coded.dictionary.slice(at, 10_000).to_pylist()), pa.list_(pa.int32()))
-                     for at in range(0, len(coded.dictionary), 10_000)]
-            ids = pa.concat_arrays(parts).take(coded.indices)
-            lengths = ids.value_lengths()
-            ends = np.concatenate([[0], np.cumsum(lists.value_lengths())])
-            totals = np.diff(np.concatenate([[0], np.cumsum(lengths)])[ends])
-            yield pa.RecordBatch.from_arrays(
-                [bucket["slice"].combine_chunks(), bucket["places"].combine_chunks(),
-                 _lists(lengths, np.diff(ends)), _lists(ids.flatten(), totals)],
-                names=["slice", "places", "lengths", "ids"])
+            coded = pa.chunked_array([_strings(unsqueezed(n), zstandard.decompress(w)) for n, w in zip(
+                bucket["lengths"].to_pylist(), bucket["words"].to_pylist())]).dictionary_encode().unify_dictionaries()
+            distinct = coded.chunk(0).dictionary
+            ids = pa.concat_arrays([
+                pa.array(tokenizer.encode(distinct.slice(at, 10_000).to_pylist()), pa.list_(pa.int32()))
+                for at in range(0, len(distinct), 10_000)])
+            for name, places, part in zip(bucket["slice"], bucket["places"], coded.chunks):
+                own = ids.take(part.indices)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name.as_py()]), pa.array([places.as_py()]), pa.array([squeezed(own.value_lengths())]),
+                     pa.array([squeezed(own.flatten())])], names=["slice", "places", "lengths", "ids"])
     return encode
 
 
@@ -220,28 +240,27 @@ def _places(path: str):
     """Every slice's documents as the places of their words, in one row."""
     def split(batches):
         for name, ids, counts, places, _ in _slices_of(path, batches):
-            planes = np.ascontiguousarray(places.astype("<u4").view(np.uint8).reshape(-1, 4).T)
-            packed = pa.compress(planes.tobytes(), "zstd", asbytes=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([name], pa.int64()), _lists(ids, [len(ids)]), _lists(pa.array(counts, pa.int32()), [len(ids)]),
-                 pa.array([packed], pa.binary())], names=["slice", "doc_ids", "counts", "packed"])
+                 pa.array([squeezed(places)])], names=["slice", "doc_ids", "counts", "places"])
     return split
 
 
 def _set_in(docs: pa.Table, words: pa.Table) -> pa.Table:
     """Replace the places in a slice's documents by the ids of its words."""
-    places, lengths, flat = (words[c].combine_chunks().flatten().to_numpy() if len(words) else np.zeros(0, np.int32)
-                             for c in ("places", "lengths", "ids"))
-    size = int(places.max()) + 1 if len(places) else 0
-    starts, length = np.zeros(size, np.int64), np.zeros(size, np.int64)
-    starts[places], length[places] = np.cumsum(lengths) - lengths, lengths
+    lists = [[unsqueezed(row[c]) for c in ("places", "lengths", "ids")] for row in words.to_pylist()]
+    size = max((int(places.sum()) + 1 for places, _, _ in lists), default=0)
+    starts, length, first = np.zeros(size, np.int64), np.zeros(size, np.int64), 0
+    for steps, lengths, ids in lists:
+        places = np.cumsum(steps)
+        starts[places], length[places] = first + np.cumsum(lengths) - lengths, lengths
+        first += len(ids)
+    flat = np.concatenate([ids.astype(np.int32) for _, _, ids in lists]) if lists else np.zeros(0, np.int32)
     out = []
     for row in range(len(docs)):  # one, unless the same slice is there twice
         counts = docs["counts"][row].values.to_numpy()
-        total = int(counts.sum(dtype=np.int64))
-        planes = np.frombuffer(pa.decompress(docs["packed"][row].as_buffer(), 4 * total, "zstd"), np.uint8)
-        spoken = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
-        if total and spoken.max() >= size:
+        spoken = unsqueezed(docs["places"][row].as_py())
+        if len(spoken) and spoken.max() >= size:
             raise ValueError("the documents changed between two readings: store them first")
         columns, at = [], 0
         for count in counts.tolist():
@@ -270,10 +289,10 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     lists = texts.mapInArrow(_word_lists(path, size // SLICE_BYTES + 1),
-                             "bucket long, slice long, places array<int>, words array<string>")
+                             "bucket long, slice long, places binary, lengths binary, words binary")
     ids = lists.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        _encode_buckets(path), "slice long, places array<int>, lengths array<int>, ids array<int>")
-    places = texts.mapInArrow(_places(path), "slice long, doc_ids array<long>, counts array<int>, packed binary")
+        _encode_buckets(path), "slice long, places binary, lengths binary, ids binary")
+    places = texts.mapInArrow(_places(path), "slice long, doc_ids array<long>, counts array<int>, places binary")
     return places.groupBy("slice").cogroup(ids.groupBy("slice")).applyInArrow(_set_in, TOKENS)
 
 
