@@ -38,8 +38,9 @@ from bondlab.llm.grouped_batches import whole_groups
 from bondlab.llm.words import column_bytes, slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-SLICE_BYTES = 3 << 23  # most text whose distinct words are listed together
+SLICE_BYTES = 1 << 23  # most text whose distinct words are listed together
 SPLIT_BYTES = 1 << 21  # text that is split at once
+DECODED_IDS = 1 << 19  # ids that are joined at once
 BLANK, SPACE, LETTER, DIGIT, SIGN, EDGE, UNKNOWN = range(7)  # BLANK is " ", SPACE any other white space
 TOKENS = "doc_id long, ids array<int>"
 
@@ -296,6 +297,20 @@ def encode(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     return places.groupBy("slice").cogroup(ids.groupBy("slice")).applyInArrow(_set_in, TOKENS)
 
 
+def _joined(ids: pa.Array, pieces: pa.Array) -> pa.Array:
+    """The text of every list of ids."""
+    flat, counts = ids.flatten(), pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
+    known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces)))
+    found = pc.fill_null(pieces.take(pc.if_else(known, flat, None)), b"")
+    if not len(found):
+        return pa.array([""] * len(ids), pa.string())
+    _, offsets, data = found.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[found.offset:found.offset + len(found) + 1]
+    bounds = offsets[np.concatenate([[0], np.cumsum(counts)])].tolist()
+    data = memoryview(data or b"")
+    return pa.array([str(data[a:b], "utf-8", "replace") for a, b in zip(bounds[:-1], bounds[1:])], pa.string())
+
+
 def decode(tokens: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Add ``decoded``, the text of the column ``ids``.
 
@@ -311,17 +326,13 @@ def decode(tokens: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     def join(batches):
         pieces = load(path).pieces
         for batch in batches:
-            ids = batch["ids"]
-            flat, counts = ids.flatten(), pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
-            known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces)))
-            found = pc.fill_null(pieces.take(pc.if_else(known, flat, None)), b"")
-            _, offsets, data = found.buffers()
-            offsets = np.frombuffer(offsets, np.int64)[found.offset:found.offset + len(found) + 1]
-            bounds = offsets[np.concatenate([[0], np.cumsum(counts)])] if len(found) else np.zeros(len(ids) + 1, int)
-            data = memoryview(data or b"")
-            texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist())]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(texts, pa.string())],
-                                             names=[*kept, "decoded"])
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(batch["ids"]), 0).to_numpy(), dtype=np.int64)
+            lo = 0
+            while lo < len(batch):
+                hi = max(int(np.searchsorted(ends, (ends[lo - 1] if lo else 0) + DECODED_IDS, "right")), lo + 1)
+                part, lo = batch.slice(lo, hi - lo), hi
+                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), _joined(part["ids"], pieces)],
+                                                 names=[*kept, "decoded"])
 
     rows = tokens.select(*(F.col(f"`{c}`") for c in kept))
     return rows.mapInArrow(join, StructType([*rows.schema.fields, StructField("decoded", StringType())]))
