@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from bondlab.llm.grouped_batches import whole_groups
+from bondlab.llm.grouped_batches import group_bounds, whole_groups
 from bondlab.llm.words import column_bytes, slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -222,18 +222,23 @@ def _encode_buckets(path: str):
     """Encode each distinct word of a bucket once, and list the ids by slice."""
     def encode(batches):
         tokenizer = load(path)
-        for bucket in whole_groups(batches, ["bucket"]):
-            coded = pa.chunked_array([_strings(unsqueezed(n), zstandard.decompress(w)) for n, w in zip(
-                bucket["lengths"].to_pylist(), bucket["words"].to_pylist())]).dictionary_encode().unify_dictionaries()
-            distinct = coded.chunk(0).dictionary
-            ids = pa.concat_arrays([
-                pa.array(tokenizer.encode(distinct.slice(at, 10_000).to_pylist()), pa.list_(pa.int32()))
-                for at in range(0, len(distinct), 10_000)])
-            for name, places, part in zip(bucket["slice"], bucket["places"], coded.chunks):
-                own = ids.take(part.indices)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name.as_py()]), pa.array([places.as_py()]), pa.array([squeezed(own.value_lengths())]),
-                     pa.array([squeezed(own.flatten())])], names=["slice", "places", "lengths", "ids"])
+        for table in whole_groups(batches, ["bucket"]):
+            bounds = group_bounds(table, ["bucket"])
+            for lo, hi in zip(bounds[:-1], bounds[1:]):
+                bucket = table.slice(lo, hi - lo)
+                coded = pa.chunked_array([
+                    _strings(unsqueezed(n.as_py()), zstandard.decompress(w.as_py()))
+                    for n, w in zip(bucket["lengths"], bucket["words"])]).dictionary_encode().unify_dictionaries()
+                distinct = coded.chunk(0).dictionary
+                ids = pa.concat_arrays([
+                    pa.array(tokenizer.encode(distinct.slice(at, 10_000).to_pylist()), pa.list_(pa.int32()))
+                    for at in range(0, len(distinct), 10_000)])
+                rows = []
+                for name, places, part in zip(bucket["slice"].to_pylist(), bucket["places"].to_pylist(), coded.chunks):
+                    own = ids.take(part.indices)
+                    rows.append((name, places, squeezed(own.value_lengths()), squeezed(own.flatten())))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
+                                                 names=["slice", "places", "lengths", "ids"])
     return encode
 
 
