@@ -23,8 +23,9 @@ a large index date never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from bondlab.functions.dates import days360
 from bondlab.functions.numeric import market_value, strict_sum, usable
@@ -107,12 +108,13 @@ def attach_rebalance_weights(panel: DataFrame, bond_weights: DataFrame,
     return others.unionByName(month_end)
 
 
-def bond_return_frame(panel: DataFrame, group_cols=()) -> DataFrame:
-    """Per panel row: anchor, accrued, value, base, factor and held weight.
+def bond_return_frame(panel: DataFrame, group_cols=(), held=("weight",)) -> DataFrame:
+    """Per panel row: anchor, accrued, value, base, factor and held weights.
 
-    ``panel`` needs bond_id, dt, px_mid, coupon, is_month_end and
-    rebalance_weight.  Adds anchor, accrued and value (rows from the anchor
-    on), and base_dt, factor and weight (rows after it).
+    ``panel`` needs bond_id, dt, px_mid, coupon, is_month_end and, for each
+    name in ``held``, ``rebalance_<name>``, which is set on month-end rows.
+    Adds anchor, accrued and value (rows from the anchor on), and base_dt,
+    factor and the held weights (rows after it).
     """
     keys = [*group_cols, "bond_id"]
     whole = Window.partitionBy(*keys)
@@ -125,13 +127,12 @@ def bond_return_frame(panel: DataFrame, group_cols=()) -> DataFrame:
     frame = (frame.withColumn("accrued", F.when(since_anchor, accrued))
              .withColumn("value", F.when(since_anchor, F.col("px_mid") + F.col("accrued"))))
     # The bond's latest month-end row before the day, null up to the anchor.
-    base = F.last(F.when(me, F.struct(F.col("dt").alias("dt"), F.col("value").alias("value"),
-                                      F.col("rebalance_weight").alias("weight"))),
+    base = F.last(F.when(me, F.struct("dt", "value", *(F.col(f"rebalance_{w}").alias(w) for w in held))),
                   ignorenulls=True).over(before)
     return (frame.withColumn("_base", base)
             .withColumn("base_dt", F.col("_base.dt"))
             .withColumn("factor", F.try_divide(F.col("value"), F.col("_base.value")))
-            .withColumn("weight", F.col("_base.weight"))
+            .withColumns({w: F.col(f"_base.{w}") for w in held})
             .drop("_base"))
 
 
@@ -174,9 +175,49 @@ def chain_levels(daily: DataFrame, group_cols=(), base: float = 100.0) -> DataFr
     """
     g = list(group_cols)
     spec = Window.partitionBy(*g) if g else Window.partitionBy(F.lit(0))
-    before = spec.orderBy("dt").rowsBetween(Window.unboundedPreceding, -1)
-    me_return = F.when(F.col("is_month_end"), F.col("mtd_return"))
-    complete = (F.count(F.when(F.col("is_month_end"), F.lit(1))).over(before)
-                == F.count(me_return).over(before))
-    chain = F.when(complete, F.coalesce(F.product(me_return).over(before), F.lit(1.0)))
+    chain = compounded(F.col("mtd_return"), F.col("is_month_end"), spec.orderBy("dt"))
     return daily.withColumn("index_level", F.lit(base) * F.col("mtd_return") * chain)
+
+
+def compounded(factor: Column, counts: Column, by_date: WindowSpec) -> Column:
+    """Product of ``factor`` over the earlier rows that count; 1 if there are
+    none, and null once one of them is null."""
+    before = by_date.rowsBetween(Window.unboundedPreceding, -1)
+    counted = F.when(counts, factor)
+    complete = F.count(F.when(counts, F.lit(1))).over(before) == F.count(counted).over(before)
+    return F.when(complete, F.coalesce(F.product(counted).over(before), F.lit(1.0)))
+
+
+def side_levels(frame: DataFrame, sides: dict[str, Column], base: float = 100.0) -> DataFrame:
+    """Returns and levels of several portfolios over the same bond factors.
+
+    ``frame`` comes from ``bond_return_frame`` with one held weight per side,
+    under the side's name.  ``sides`` also says which panel rows belong to
+    each side's universe.  A side's month-to-date return is the weighted mean
+    factor of the bonds that it held at the last month-end and that have a
+    usable factor: the others, such as matured ones, are left out and the
+    rest is scaled up.  Columns per side: ``<side>_return`` (null if no bond
+    is left), ``<side>_covered`` (the weight used) and ``<side>_level``.
+
+    One row per day after the first month-end of the panel.
+    """
+    from_last = F.col("base_dt") == F.col("prev_month_end")
+    terms = []
+    for side, member in sides.items():
+        used = from_last & (F.col(side) > 0) & usable("factor") & member
+        terms += [F.sum(F.when(used, F.col(side) * F.col("factor"))).alias(f"_{side}_sum"),
+                  F.coalesce(F.sum(F.when(used, F.col(side))), F.lit(0.0)).alias(f"{side}_covered"),
+                  F.max(member).alias(f"_{side}_open")]
+    daily = frame.groupBy("dt").agg(F.first("prev_month_end").alias("month_end"),
+                                    F.first("is_month_end").alias("is_month_end"), *terms)
+    # One row per day from here on.
+    by_date, every = Window.partitionBy(F.lit(0)).orderBy("dt"), Window.partitionBy(F.lit(0))
+    out = daily.withColumn("_first", F.min(F.when(F.col("is_month_end"), F.col("dt"))).over(every))
+    for side in sides:
+        month_end = F.col("is_month_end") & F.col(f"_{side}_open")
+        factor = F.try_divide(F.col(f"_{side}_sum"), F.col(f"{side}_covered"))
+        out = (out.withColumn(f"{side}_return", factor)
+               .withColumn("_entry", F.min(F.when(month_end, F.col("dt"))).over(every))
+               .withColumn(f"{side}_level", F.lit(base) * F.col(f"{side}_return") * compounded(
+                   F.col(f"{side}_return"), month_end & (F.col("dt") > F.col("_entry")), by_date)))
+    return out.where(F.col("dt") > F.col("_first"))

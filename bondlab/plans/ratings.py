@@ -143,6 +143,23 @@ def issuer_pool(spark: SparkSession, root: str, index_id: str = SCREEN_INDEX) ->
     return export_csv(pool_rows(t, index_id), f"{store_root(spark, root)}/exports/issuer_pool")
 
 
+def monthly_issuer_pool(spark: SparkSession, root: str, index_id: str = SCREEN_INDEX,
+                        home: str = HOME_COUNTRY) -> DataFrame:
+    """Home issuers of member bonds inside the high-yield band, with their
+    score range and sector, exported as a file for the monthly rebalance.
+
+    All four agencies count.  Issuers without any score stay in, and member
+    bonds without a ticker form one issuer.
+    """
+    t = BondTables(spark, root)
+    bonds = members_of(t.bond_master, t.index_members, index_id).where(F.col("country") == home)
+    scores = offshore_scores(t.agency_ratings, t.credit_scale, OFFSHORE_AGENCIES, by_agency=True)
+    rated = bonds.select("bond_id", "ticker").join(scores.select("bond_id", "score"), "bond_id", "left")
+    pool = score_range(rated, ["ticker"]).where(in_band(keep_unrated=True)).join(t.issuers, "ticker", "left").select(
+        "ticker", "max_score", "min_score", "issuer_name", "sector", "list_name")
+    return export_csv(pool, f"{store_root(spark, root)}/exports/monthly_issuer_pool")
+
+
 def onshore_sources(t: BondTables, index_id: str = ONSHORE_INDEX) -> DataFrame:
     """(ticker, primary_score, secondary_score) per issuer of the universe.
 
@@ -280,6 +297,23 @@ FROM per_bond p JOIN bond_master m USING (bond_id)
 WHERE m.ticker IS NOT NULL GROUP BY m.ticker
 """
 
+HOME_ISSUERS_IN_BAND_SQL = f"""
+WITH {_LABELS_CTE},
+bonds AS (SELECT bond_id, ticker FROM bond_master WHERE country = 'CN'
+          AND bond_id IN (SELECT bond_id FROM index_members WHERE index_id = 'HYASIA')),
+ranges AS (
+  SELECT b.ticker, max(s.score) AS max_score, min(s.score) AS min_score
+  FROM bonds b LEFT JOIN labels l USING (bond_id)
+  LEFT JOIN credit_scale s ON s.scale_name = 'offshore' AND s.rating = CASE l.agency
+    WHEN 'moody' THEN regexp_replace(l.label, '\\*-|NR|WR|[()uPe ]', '', 'g')
+    WHEN 'sp' THEN regexp_replace(l.label, '\\*-?|NR|[u ]', '', 'g')
+    ELSE regexp_replace(l.label, '\\*-?|NR|WD|[u ]', '', 'g') END
+  GROUP BY b.ticker)
+SELECT r.ticker, r.max_score, r.min_score, i.issuer_name, i.sector, i.list_name
+FROM ranges r LEFT JOIN issuers i ON i.ticker = r.ticker
+WHERE r.max_score IS NULL OR (r.max_score < 21 AND r.min_score > 14)
+"""
+
 _MASTER_SCORES_CTE = _SCORES_CTE + """,
 master_scores AS (
   SELECT m.bond_id, m.ticker, s.score FROM bond_master m
