@@ -5,9 +5,11 @@ the latest quote on or before it, and within a quote day the latest load.
 A bond whose first-source series has any missing mid price has its whole
 series replaced by the second source's non-null rows.
 
-Plan shape: quote rows and generated day rows are unioned and shuffled once
-by ``bond_id``.  A single ordered window does both the latest-load choice
-and the forward fill, and the per-bond gap flag reuses the same partitioning.
+Plan shape: which source a bond takes is settled first, from a narrow read of
+the first source's dates and missing prices.  Only the chosen source's quotes
+are then read in full.  They are unioned with generated day rows and shuffled
+once by ``bond_id``, and a single ordered window does both the latest-load
+choice and the forward fill.
 A bond's rows are bounded by the window's days times its loads, so no
 partition grows with an issuer's size.
 """
@@ -94,52 +96,55 @@ def reduce_seed(quotes: DataFrame, start, keys=("bond_id", "src")) -> DataFrame:
     return inside.unionByName(seed)
 
 
-def life_days(bonds: DataFrame, start, end, sources=(FIRST_SOURCE, SECOND_SOURCE),
-              attrs=()) -> DataFrame:
-    """One row per bond, source and calendar day of its life inside the window.
+def life_spans(bonds: DataFrame, start, end) -> DataFrame:
+    """``bonds`` that live inside the window, with their first and last day
+    there as ``_lo`` and ``_hi``; a null issue date or maturity gives none."""
+    lo = F.greatest(F.col("issue_date"), F.lit(as_date(start)))
+    hi = F.least(F.col("effective_maturity"), F.lit(as_date(end)))
+    return (bonds.where(F.col("issue_date").isNotNull() & F.col("effective_maturity").isNotNull())
+            .withColumn("_lo", lo).withColumn("_hi", hi).where(F.col("_lo") <= F.col("_hi")))
 
-    ``bonds`` needs ``issue_date`` and ``effective_maturity``; a null bound
-    gives no days.  ``attrs`` are bond columns copied onto every day.
+
+def choose_source(quotes: DataFrame, spans: DataFrame, start, end, first: str = FIRST_SOURCE,
+                  second: str = SECOND_SOURCE) -> DataFrame:
+    """Add ``src``: the second source for bonds whose first one has a gap.
+
+    A day has no price if no quote came on or before it, or if the latest one
+    has none.  So a bond has a gap if the last quote up to its first day is
+    missing or without a price, or if any later one is without a price.
     """
-    start, end = as_date(start), as_date(end)
-    lo = F.greatest(F.col("issue_date"), F.lit(start))
-    hi = F.least(F.col("effective_maturity"), F.lit(end))
-    spans = (bonds.where(F.col("issue_date").isNotNull()
-                         & F.col("effective_maturity").isNotNull())
-             .select("bond_id", *attrs, lo.alias("_lo"), hi.alias("_hi"))
-             .where(F.col("_lo") <= F.col("_hi")))
-    return (spans.withColumn("src", F.explode(F.array(*[F.lit(s) for s in sources])))
-            .withColumn("dt", F.explode(F.sequence("_lo", "_hi")))
-            .drop("_lo", "_hi"))
-
-
-def filled_sources(quotes: DataFrame, bonds: DataFrame, start, end, attrs=(),
-                   fields=QUOTE_FIELDS, sources=(FIRST_SOURCE, SECOND_SOURCE)) -> DataFrame:
-    """Calendar-filled rows of every source for the bonds, within their life.
-
-    Result is clustered by ``bond_id``; columns: bond_id, attrs, src, dt,
-    quote_dt and the quote fields.
+    dated = (quotes.where((F.col("src") == first) & (F.col("dt") <= F.lit(as_date(end))))
+             .select("bond_id", "dt", "loaded_at", F.col("px_mid").isNull().alias("_missing")))
+    life = spans.select("bond_id", "_lo", "_hi")
+    latest = (reduce_seed(dated.join(life.select("bond_id"), "bond_id", "left_semi"), start, ("bond_id",))
+              .repartition("bond_id").groupBy("bond_id", "dt")
+              .agg(F.max_by("_missing", "loaded_at").alias("_missing")))
+    early = F.col("dt") <= F.col("_lo")
+    gaps = (latest.join(life, "bond_id").where(F.col("dt") <= F.col("_hi")).groupBy("bond_id")
+            .agg(F.max_by(F.when(early, F.col("_missing")), F.when(early, F.col("dt"))).alias("_at_start"),
+                 F.max(F.when(~early, F.col("_missing"))).alias("_later")))
+    complete = gaps.where(~F.col("_at_start") & ~F.coalesce("_later", F.lit(False))).select(
+        "bond_id", F.lit(first).alias("_complete"))
+    return (spans.join(complete, "bond_id", "left")
+            .withColumn("src", F.coalesce("_complete", F.lit(second))).drop("_complete"))
+
+
+def filled_source(quotes: DataFrame, spans: DataFrame, start, end, attrs=(), fields=QUOTE_FIELDS) -> DataFrame:
+    """Calendar-filled rows of one source per bond, within the bond's life.
+
+    ``spans`` holds one row per bond with ``src``, ``_lo``, ``_hi`` and
+    ``attrs``.  Result columns: bond_id, attrs, src, dt, quote_dt and the
+    quote fields; rows are clustered by ``bond_id``.
     """
-    end = as_date(end)
-    wanted = (quotes.where(F.col("src").isin(*sources) & (F.col("dt") <= F.lit(end)))
+    wanted = (quotes.where(F.col("dt") <= F.lit(as_date(end)))
               .select("bond_id", "src", "dt", "loaded_at", *fields)
-              .join(bonds.select("bond_id"), "bond_id", "left_semi"))
-    wanted = reduce_seed(wanted, start)
-    days = life_days(bonds, start, end, sources, attrs)
-    return fill_forward(wanted, days, ["bond_id", "src"], fields, cluster_by=["bond_id"])
+              .join(spans.select("bond_id", "src"), ["bond_id", "src"], "left_semi"))
+    days = spans.select("bond_id", *attrs, "src", F.explode(F.sequence("_lo", "_hi")).alias("dt"))
+    return fill_forward(reduce_seed(wanted, start), days, ["bond_id", "src"], fields, cluster_by=["bond_id"])
 
 
-def flag_gaps(filled: DataFrame, first: str = FIRST_SOURCE) -> DataFrame:
-    """Add ``gap_days``: the bond's first-source days with no mid price."""
+def flag_gaps(filled: DataFrame) -> DataFrame:
+    """Add ``gap_days``: the bond's days with no mid price."""
     per_bond = Window.partitionBy("bond_id")
-    missing = F.when((F.col("src") == first) & F.col("px_mid").isNull(), F.lit(1))
+    missing = F.when(F.col("px_mid").isNull(), F.lit(1))
     return filled.withColumn("gap_days", F.coalesce(F.sum(missing).over(per_bond), F.lit(0)))
-
-
-def apply_fallback(flagged: DataFrame, first: str = FIRST_SOURCE,
-                   second: str = SECOND_SOURCE) -> DataFrame:
-    """Whole-series fallback: gap bonds keep only second-source priced rows."""
-    gap = F.col("gap_days") > 0
-    keep = ((~gap & (F.col("src") == first))
-            | (gap & (F.col("src") == second) & F.col("px_mid").isNotNull()))
-    return flagged.where(keep)

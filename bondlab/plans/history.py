@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bondlab.functions.dates import as_date, effective_maturity as eff_maturity, trailing_window
 from bondlab.operators.calendar import business_calendar as build_calendar, calendar_rows
 from bondlab.operators.joins import join_bounded
-from bondlab.operators.history import (FIRST_SOURCE, QUOTE_KEY, SECOND_SOURCE, apply_fallback,
-                                       fill_forward, filled_sources, flag_gaps,
-                                       latest_per_key, reduce_seed, within_life)
+from bondlab.operators.history import (FIRST_SOURCE, QUOTE_KEY, SECOND_SOURCE, choose_source, fill_forward,
+                                       filled_source, flag_gaps, latest_per_key, life_spans, reduce_seed,
+                                       within_life)
 from bondlab.plans.universe import SCREEN_INDEX, screened_universe
 from bondlab.session import materialize, store_root
 from bondlab.sources.schemas import QUOTE_FIELDS
@@ -29,29 +29,31 @@ from bondlab.sources.tables import BondTables
 
 WINDOW_START = _dt.date(2018, 10, 1)
 WINDOW_END = _dt.date(2019, 9, 30)
+LATE_CUTOFF = _dt.datetime(2019, 9, 1, tzinfo=_dt.timezone.utc)
+# Files of a history that is stored by bond; more of them make an update rewrite less.
+HISTORY_BUCKETS = 32
 HISTORY_COLUMNS = ("bond_id", "dt", *QUOTE_FIELDS)
 QUOTE_COLUMNS = ("bond_id", "src", "dt", *QUOTE_FIELDS, "loaded_at")
 
 
-def flagged_history(t: BondTables, bonds: DataFrame, start=WINDOW_START, end=WINDOW_END,
-                    attrs=()) -> DataFrame:
-    """Filled rows of both sources within bond life, with per-bond gap_days.
+def history_rows(quotes: DataFrame, bonds: DataFrame, start=WINDOW_START, end=WINDOW_END,
+                 attrs=()) -> DataFrame:
+    """Price-history rows after the whole-series source fallback.
 
     ``bonds`` needs bond_id, issue_date, effective_maturity and ``attrs``.
     """
-    filled = filled_sources(t.bond_quotes, bonds, start, end, attrs)
-    return flag_gaps(filled)
-
+    spans = life_spans(bonds.select("bond_id", "issue_date", "effective_maturity", *attrs), start, end)
+    # One row per bond: stored, since both the quotes and the days are chosen by it.
+    chosen = materialize(choose_source(quotes, spans, start, end), "chosen-sources")
+    filled = filled_source(quotes, chosen, start, end, attrs)
+    return filled.where((F.col("src") == FIRST_SOURCE) | F.col("px_mid").isNotNull())
 
-def history_rows(t: BondTables, bonds: DataFrame, start=WINDOW_START, end=WINDOW_END,
-                 attrs=()) -> DataFrame:
-    """Price-history rows after the whole-series source fallback (lazy)."""
-    return apply_fallback(flagged_history(t, bonds, start, end, attrs))
 
-
-def _universe_flagged(spark, root, index_id, start, end):
+def _first_source_history(spark, root, index_id, start, end):
+    """Filled rows of the universe's first source, with per-bond gap_days."""
     t = BondTables(spark, root)
-    return flagged_history(t, screened_universe(t, index_id), start, end)
+    spans = life_spans(screened_universe(t, index_id), start, end).withColumn("src", F.lit(FIRST_SOURCE))
+    return flag_gaps(filled_source(t.bond_quotes, spans, start, end))
 
 
 def life_range_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -67,25 +69,25 @@ def life_range_quotes(spark: SparkSession, root: str) -> DataFrame:
 def gap_bonds(spark: SparkSession, root: str, index_id: str = SCREEN_INDEX,
               start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     """Universe bonds whose filled first-source history misses a mid price."""
-    flagged = _universe_flagged(spark, root, index_id, start, end)
-    return (flagged.where((F.col("src") == FIRST_SOURCE) & F.col("px_mid").isNull())
+    flagged = _first_source_history(spark, root, index_id, start, end)
+    return (flagged.where(F.col("px_mid").isNull())
             .groupBy("bond_id").agg(F.count(F.lit(1)).alias("gap_days")))
 
 
 def complete_series(spark: SparkSession, root: str, index_id: str = SCREEN_INDEX,
                     start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     """First-source history of the bonds with no missing mid price at all."""
-    flagged = _universe_flagged(spark, root, index_id, start, end)
-    return (flagged.where((F.col("src") == FIRST_SOURCE) & (F.col("gap_days") == 0))
+    flagged = _first_source_history(spark, root, index_id, start, end)
+    return (flagged.where(F.col("gap_days") == 0)
             .select("bond_id", "dt", "px_mid"))
 
 
 def price_source_fallback(spark: SparkSession, root: str, index_id: str = SCREEN_INDEX,
                           start=WINDOW_START, end=WINDOW_END) -> DataFrame:
     """Price-history rows with the source each came from; never mixed per bond."""
-    flagged = _universe_flagged(spark, root, index_id, start, end)
-    return apply_fallback(flagged).select("bond_id", "dt", F.col("src").alias("source"),
-                                          "px_mid")
+    t = BondTables(spark, root)
+    return history_rows(t.bond_quotes, screened_universe(t, index_id), start, end).select(
+        "bond_id", "dt", F.col("src").alias("source"), "px_mid")
 
 
 def price_history(spark: SparkSession, root: str, index_id: str = SCREEN_INDEX,
@@ -98,7 +100,7 @@ def price_history(spark: SparkSession, root: str, index_id: str = SCREEN_INDEX,
     """
     t = BondTables(spark, root)
     bonds = screened_universe(t, index_id, exclude_bonds, exclude_tickers)
-    rows = history_rows(t, bonds, start, end).select(*HISTORY_COLUMNS)
+    rows = history_rows(t.bond_quotes, bonds, start, end).select(*HISTORY_COLUMNS)
     stored = overwrite_table(rows, f"{store_root(spark, root)}/price_history", partition_by="dt")
     return stored.select(*HISTORY_COLUMNS)
 
@@ -119,7 +121,7 @@ def trailing_window_refresh(spark: SparkSession, root: str, as_of=None, n: int =
         as_of = latest + _dt.timedelta(days=1)
     start, end = trailing_window(as_of, n)
     bonds = screened_universe(t, index_id, exclude_bonds, exclude_tickers)
-    rows = history_rows(t, bonds, start, end).select(*HISTORY_COLUMNS)
+    rows = history_rows(t.bond_quotes, bonds, start, end).select(*HISTORY_COLUMNS)
     path = f"{store_root(spark, root)}/price_history"
     within = F.col("dt").between(F.lit(start), F.lit(end))
     if table_exists(spark, path):
@@ -136,6 +138,66 @@ def trailing_window_refresh(spark: SparkSession, root: str, as_of=None, n: int =
     return spark.read.schema(rows.schema).parquet(path).where(within).select(*HISTORY_COLUMNS)
 
 
+def history_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Bond days that differ between two price histories in any column.
+
+    ``change`` is ``added``, ``removed`` or ``changed``; null equals null and
+    NaN equals NaN.
+    """
+    def side(rows, name):
+        return rows.select("bond_id", "dt", F.struct(*QUOTE_FIELDS).alias(name))
+
+    both = side(old, "old").join(side(new, "new"), ["bond_id", "dt"], "full")
+    change = F.when(F.col("old").isNull(), "added").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "bond_id", "dt", change.alias("change"), F.col("old.px_mid").alias("old_px_mid"),
+        F.col("new.px_mid").alias("new_px_mid"))
+
+
+def by_bucket(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumn("bucket", F.pmod(F.hash("bond_id"), F.lit(buckets)))
+
+
+def update_history(quotes: DataFrame, bonds: DataFrame, path: str, start, end, since: Column, buckets: int) -> DataFrame:
+    """Bring a stored history up to date with quotes loaded ``since`` then.
+
+    Only the bonds with such a quote are rebuilt, from all their quotes, and
+    only the buckets that hold a changed bond are written again.  Returns the
+    bond days that changed; a second run finds none.
+    """
+    spark = quotes.sparkSession
+    late = quotes.where((F.col("loaded_at") >= since) & (F.col("dt") <= F.lit(end))).select("bond_id").distinct()
+    affected = materialize(bonds.join(late, "bond_id", "left_semi"), "affected-bonds")
+    new = materialize(history_rows(quotes, affected, start, end).select(*HISTORY_COLUMNS), "rebuilt-history")
+    stored = spark.read.schema(by_bucket(new, buckets).schema).parquet(path)
+    changes = materialize(history_changes(stored.join(affected, "bond_id", "left_semi"), new), "history-changes")
+    # At most one row for each bucket.
+    touched = [row.bucket for row in by_bucket(changes, buckets).select("bucket").distinct().collect()]
+    if touched:
+        kept = stored.where(F.col("bucket").isin(touched)).join(affected, "bond_id", "left_anti")
+        rows = materialize(kept.unionByName(by_bucket(new, buckets).where(F.col("bucket").isin(touched))), "buckets")
+        replace_partitions(rows, path, "bucket")
+        for bucket in set(touched) - {row.bucket for row in rows.select("bucket").distinct().collect()}:
+            clear_partition(spark, path, "bucket", bucket, rows.schema)
+    return changes
+
+
+def late_quote_update(spark: SparkSession, root: str, cutoff: _dt.datetime = LATE_CUTOFF, start=WINDOW_START,
+                      index_id: str = SCREEN_INDEX, buckets: int = HISTORY_BUCKETS) -> DataFrame:
+    """Store the history as it was known at ``cutoff``, then apply all later loads.
+
+    Returns every bond day that late and restated quotes added, removed or
+    changed.  The history ends on the day before the cutoff.
+    """
+    t = BondTables(spark, root)
+    bonds, end = screened_universe(t, index_id), cutoff.date() - _dt.timedelta(days=1)
+    since = F.timestamp_seconds(F.lit(int(cutoff.timestamp())))
+    early = history_rows(t.bond_quotes.where(F.col("loaded_at") < since), bonds, start, end)
+    path = f"{store_root(spark, root)}/price_history_by_bond"
+    overwrite_table(by_bucket(early.select(*HISTORY_COLUMNS), buckets), path, "bucket")
+    return update_history(t.bond_quotes, bonds, path, start, end, since, buckets)
+
+
 def calendar_fill(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     """One row per bond, source and calendar day, carrying the last quote.
 
@@ -387,6 +449,21 @@ WITH {_HISTORY_CTE}
 SELECT bond_id, dt, px_mid, px_bid, px_ask, z_spread, oas_duration, ytm FROM history
 """
 
+_EARLY_HISTORY = history_cte(end="DATE '2019-08-31'")
+LATE_QUOTE_CHANGES_SQL = f"""
+WITH new_history AS (WITH {_EARLY_HISTORY} SELECT * FROM history),
+old_history AS (
+  WITH {_EARLY_HISTORY.replace("WHERE src IN ('BGN', 'BVAL')", "WHERE src IN ('BGN', 'BVAL') AND loaded_at < TIMESTAMPTZ '2019-09-01 00:00:00+00'")}
+  SELECT * FROM history)
+SELECT coalesce(o.bond_id, n.bond_id) AS bond_id, coalesce(o.dt, n.dt) AS dt,
+       CASE WHEN o.bond_id IS NULL THEN 'added' WHEN n.bond_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.px_mid AS old_px_mid, n.px_mid AS new_px_mid
+FROM old_history o FULL JOIN new_history n ON n.bond_id = o.bond_id AND n.dt = o.dt
+WHERE o.bond_id IS NULL OR n.bond_id IS NULL
+   OR (o.px_mid, o.px_bid, o.px_ask, o.z_spread, o.oas_duration, o.ytm)
+      IS DISTINCT FROM (n.px_mid, n.px_bid, n.px_ask, n.z_spread, n.oas_duration, n.ytm)
+"""
+
 VALID_CURRENT_QUOTES_SQL = """
 WITH checked AS (
   SELECT q.*, m.bond_id IS NOT NULL AS known, m.issue_date AS life_start,

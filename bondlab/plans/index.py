@@ -62,7 +62,7 @@ def build_panel(t: BondTables, universe: DataFrame, start=WINDOW_START, end=WIND
     bonds = live.select("bond_id", "issue_date", "effective_maturity", *PANEL_ATTRS)
     if g:
         bonds = bonds.dropDuplicates(["bond_id"])
-    rows = history_rows(t, bonds, start, end, attrs=PANEL_ATTRS)
+    rows = history_rows(t.bond_quotes, bonds, start, end, attrs=PANEL_ATTRS)
     cal = business_calendar(t.market_holidays, calendar_name, start, end).where(
         F.col("is_business"))
     panel = (join_bounded(rows, cal, "dt", bound_rows=calendar_rows(start, end))

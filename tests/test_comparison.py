@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bondlab.operators.regression import fit_two
 from bondlab.operators.returns import side_levels
 from bondlab.plans import comparison, index, portfolio, ratings
+from bondlab.sources.tables import BondTables
 
 D = dt.date
 JAN, FEB, MAR = D(2019, 1, 31), D(2019, 2, 28), D(2019, 3, 29)
@@ -129,6 +130,64 @@ def test_exclusion_reads_the_quotes_once(spark, small_root, monkeypatch):
     assert len(built) == 1 and "bond_quotes" not in plan
 
 
+def test_exposures_add_up_from_level_to_level(spark, small_root):
+    rows = comparison.active_exposures(spark, small_root).collect()
+    sectors = {r.ticker: r.sector for r in BondTables(spark, small_root).issuers.collect()}
+    sides = defaultdict(lambda: defaultdict(float))
+    for side, job in (("portfolio", portfolio.blended_sleeves), ("index", index.monthend_bond_weights)):
+        for r in job(spark, small_root).where("weight > 0").collect():
+            for key in (("issuer", sectors.get(r.ticker), r.ticker), ("sector", sectors.get(r.ticker), None),
+                        ("total", None, None)):
+                sides[(r.dt, *key)][side] += r.weight
+                sides[(r.dt, *key)][r.bond_id] = 0
+    assert len(rows) == len(sides) > 0
+    for plain in sides.values():
+        plain["portfolio"] += 0
+        plain["index"] += 0
+    for r in rows:
+        plain = sides[(r.dt, r.level, r.sector, r.ticker)]
+        assert r.portfolio_weight == pytest.approx(plain["portfolio"])
+        assert r.index_weight == pytest.approx(plain["index"])
+        assert r.active_weight == pytest.approx(plain["portfolio"] - plain["index"])
+        assert r.bonds == len(plain) - 2  # the keys beside the two sides are bonds
+
+
+def test_attribution_adds_up_to_the_gap(spark, small_root):
+    months = {r.dt: r for r in comparison.portfolio_backtest(spark, small_root).collect()}
+    ends = {r.dt for r in index.daily_panel(spark, small_root).where("is_month_end").select("dt").distinct().collect()}
+    rows = comparison.return_attribution(spark, small_root).collect()
+    expected = {d for d, r in months.items() if d in ends and r.portfolio_return and r.index_return}
+    assert {r.dt for r in rows} == expected != set()
+    for day in expected:
+        own = [r for r in rows if r.dt == day]
+        assert sum(r.portfolio_weight for r in own) == pytest.approx(1) == sum(r.index_weight for r in own)
+        gap = months[day].portfolio_return - months[day].index_return
+        assert sum(r.allocation + r.selection for r in own) == pytest.approx(gap)
+        for r in own:
+            assert (r.portfolio_return is None) == (r.portfolio_weight == 0)
+            assert r.portfolio_weight or r.selection == 0
+
+
+def test_trades_follow_last_months_moves(spark, small_root):
+    weights = by_date(portfolio.blended_sleeves(spark, small_root).collect())
+    values = {(r.bond_id, r.dt): r.value for r in index.accrued_interest(spark, small_root).collect()}
+    ends = sorted(weights)
+    got = defaultdict(dict)
+    for r in comparison.rebalance_trades(spark, small_root).collect():
+        got[r.dt][r.bond_id] = r
+    for last, day in zip([None, *ends], ends):
+        old = {b: w * values[b, day] / values[b, last] for b, w in weights.get(last, {}).items()
+               if w > 0 and values.get((b, day)) and values.get((b, last))}
+        new = {b: w for b, w in weights[day].items() if w > 0}
+        assert set(got[day]) == set(old) | set(new)
+        for b, r in got[day].items():
+            assert r.old_weight == pytest.approx(old.get(b, 0) / (sum(old.values()) or 1))
+            assert r.new_weight == pytest.approx(new.get(b, 0) / sum(new.values()))
+            assert r.trade == pytest.approx(r.new_weight - r.old_weight) and (r.cost is None or r.cost >= 0)
+        if old and new:
+            assert sum(r.trade for r in got[day].values()) == pytest.approx(0, abs=1e-9)
+
+
 FIT_CASES = [(1, 15, 2.0, 500.0), (1, 17, 3.0, 420.0), (1, 18, 1.0, 380.0), (1, 20, 4.5, 300.0), (1, 16, 2.5, 510.0),
              (2, 15, 2.0, 500.0), (2, 16, 3.0, 400.0), (2, 17, 1.0, 300.0),  # too few
              *((3, s, 0.1 * s, 9.0 * s * s) for s in (15, 16, 17, 18, 19)),  # duration follows from the score

@@ -8,8 +8,11 @@ import random
 
 import pytest
 
-from bondlab.operators.history import (apply_fallback, fill_forward, filled_sources, flag_gaps,
-                                       latest_per_key, reduce_seed)
+from pyspark.sql import functions as F
+
+from bondlab.operators.history import fill_forward, latest_per_key, reduce_seed
+from bondlab.plans.history import HISTORY_COLUMNS, by_bucket, history_rows, update_history
+from bondlab.sources.schemas import QUOTE_FIELDS
 
 D = dt.date
 TS = dt.datetime
@@ -74,8 +77,7 @@ def bonds_frame(spark, ids):
 
 def history(spark, quotes, ids, start=D(2019, 1, 1), end=D(2019, 1, 3)):
     qdf = spark.createDataFrame(quotes, QUOTE_SCHEMA + ", ticker string")
-    filled = filled_sources(qdf, bonds_frame(spark, ids), start, end)
-    return apply_fallback(flag_gaps(filled))
+    return history_rows(qdf, bonds_frame(spark, ids), start, end)
 
 
 def test_gap_bond_takes_whole_second_series(spark):
@@ -107,10 +109,9 @@ def test_seed_before_window_and_life_bounds(spark):
     qdf = spark.createDataFrame(rows, QUOTE_SCHEMA + ", ticker string")
     bonds = spark.createDataFrame([("L", D(2019, 1, 2), D(2019, 1, 3))],
                                   "bond_id string, issue_date date, effective_maturity date")
-    out = filled_sources(qdf, bonds, D(2019, 1, 1), D(2019, 1, 5)).collect()
+    out = history_rows(qdf, bonds, D(2019, 1, 1), D(2019, 1, 5)).collect()
     got = sorted((r.dt, r.src, r.px_mid) for r in out)
-    assert got == [(D(2019, 1, 2), "BGN", 95.0), (D(2019, 1, 2), "BVAL", None),
-                   (D(2019, 1, 3), "BGN", 95.0), (D(2019, 1, 3), "BVAL", None)]
+    assert got == [(D(2019, 1, 2), "BGN", 95.0), (D(2019, 1, 3), "BGN", 95.0)]
 
 
 @pytest.mark.parametrize("n_partitions", [1, 5])
@@ -118,7 +119,103 @@ def test_result_does_not_depend_on_partitioning(spark, n_partitions):
     days = [D(2019, 1, 1) + dt.timedelta(days=i) for i in range(3)]
     rows = [quote(b, "BGN", d, 100.0 + i) + ("T",) for b in "PQR" for i, d in enumerate(days)]
     qdf = spark.createDataFrame(rows, QUOTE_SCHEMA + ", ticker string").repartition(n_partitions)
-    out = apply_fallback(flag_gaps(filled_sources(qdf, bonds_frame(spark, "PQR"),
-                                                  D(2019, 1, 1), D(2019, 1, 3))))
+    out = history_rows(qdf, bonds_frame(spark, "PQR"), D(2019, 1, 1), D(2019, 1, 3))
     assert sorted((r.bond_id, r.dt, r.px_mid) for r in out.collect()) == sorted(
         (b, d, 100.0 + i) for b in "PQR" for i, d in enumerate(days))
+
+
+def brute_history(quotes, life, start, end):
+    """Price history by plain loops: fill both sources, then choose per bond."""
+    out = {}
+    for bond, (issued, matures) in life.items():
+        days = [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
+        days = [d for d in days if issued <= d <= matures]
+        filled = brute_fill(quotes, [(bond, s, d) for s in ("BGN", "BVAL") for d in days])
+        gap = any(filled[bond, "BGN", d][1] is None for d in days)
+        for d in days:
+            price = filled[bond, "BVAL" if gap else "BGN", d][1]
+            if price is not None:
+                out[bond, d] = price
+    return out
+
+
+def random_quotes(rng, bonds, n, first_load, last_load):
+    rows = []
+    for _ in range(n):
+        day = D(2018, 12, 25) + dt.timedelta(days=rng.randrange(30))
+        px = None if rng.random() < 0.05 else round(90 + rng.random() * 20, 3)
+        loaded = first_load + rng.random() * (last_load - first_load)
+        rows.append(quote(rng.choice(bonds), rng.choice(("BGN", "BGN", "BVAL")), day, px, loaded))
+    return rows
+
+
+def test_source_choice_matches_plain_loops(spark):
+    rng = random.Random(11)
+    bonds = [f"b{i}" for i in range(40)]
+    rows = random_quotes(rng, bonds, 500, TS(2019, 1, 1), TS(2019, 3, 1))
+    life = {b: (D(2018, 12, 20) + dt.timedelta(days=rng.randrange(20)), D(2019, 1, 5) + dt.timedelta(days=rng.randrange(20)))
+            for b in bonds}
+    frame = spark.createDataFrame([(b, *days) for b, days in life.items()],
+                                  "bond_id string, issue_date date, effective_maturity date")
+    start, end = D(2019, 1, 1), D(2019, 1, 15)
+    out = history_rows(spark.createDataFrame(rows, QUOTE_SCHEMA), frame, start, end).collect()
+    assert {(r.bond_id, r.dt): r.px_mid for r in out} == brute_history(rows, life, start, end)
+    assert len({r.src for r in out}) == 2 and len(out) == len({(r.bond_id, r.dt) for r in out})
+
+
+def test_second_source_is_read_for_gap_bonds_only(spark):
+    days = [D(2019, 1, 1) + dt.timedelta(days=i) for i in range(3)]
+    rows = [quote("full", s, d, 100.0) for s in ("BGN", "BVAL") for d in days]
+    rows += [quote("gap", "BGN", D(2019, 1, 2), 100.0)] + [quote("gap", "BVAL", d, 90.0) for d in days]
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    from bondlab.operators import history as operators
+
+    quotes = spark.createDataFrame(rows, QUOTE_SCHEMA)
+    spans = operators.life_spans(bonds_frame(spark, ["full", "gap"]), days[0], days[-1])
+    chosen = operators.choose_source(quotes, spans, days[0], days[-1])
+    assert {r.bond_id: r.src for r in chosen.collect()} == {"full": "BGN", "gap": "BVAL"}
+    kept = quotes.join(chosen.select("bond_id", "src"), ["bond_id", "src"], "left_semi").mapInArrow(count, quotes.schema)
+    assert kept.count() == 6 == seen.value
+
+
+def test_late_quotes_change_only_what_they_touch(spark, tmp_path):
+    """The updated table equals a full rebuild, and untouched buckets keep their files."""
+    rng, late = random.Random(5), TS(2019, 2, 1)
+    bonds, start, end = [f"b{i}" for i in range(12)], D(2019, 1, 1), D(2019, 1, 20)
+    rows = random_quotes(rng, bonds, 200, TS(2019, 1, 1), late - dt.timedelta(days=1))
+    new = random_quotes(rng, bonds[:2], 6, late, TS(2019, 3, 1))
+    frame, path = bonds_frame(spark, bonds), str(tmp_path / "history")
+
+    def full(quotes):
+        return history_rows(spark.createDataFrame(quotes, QUOTE_SCHEMA), frame, start, end).select(*HISTORY_COLUMNS)
+
+    by_bucket(full(rows), 8).write.partitionBy("bucket").parquet(path)
+    files = {f.name for f in (tmp_path / "history").glob("*/*.parquet")}
+    old = {(r.bond_id, r.dt): r for r in full(rows).collect()}
+    update = [spark.createDataFrame(rows + new, QUOTE_SCHEMA), frame, path, start, end, F.lit(late), 8]
+    changes = {(r.bond_id, r.dt): r for r in update_history(*update).collect()}
+    expected = {(r.bond_id, r.dt): r for r in full(rows + new).collect()}
+    stored = spark.read.parquet(path).select(*HISTORY_COLUMNS)
+    assert {(r.bond_id, r.dt): r for r in stored.collect()} == expected
+    assert set(changes) == {k for k in {*old, *expected} if old.get(k) != expected.get(k)} != set()
+    for key, r in changes.items():
+        assert r.change == ("added" if key not in old else "removed" if key not in expected else "changed")
+        assert (r.old_px_mid, r.new_px_mid) == tuple(t[key].px_mid if key in t else None for t in (old, expected))
+    assert files & {f.name for f in (tmp_path / "history").glob("*/*.parquet")}
+    assert update_history(*update).count() == 0
+
+
+def test_history_changes_compare_every_column(spark):
+    from bondlab.plans.history import history_changes
+
+    nan, day = float("nan"), D(2019, 1, 1)
+    columns = "bond_id string, dt date, " + ", ".join(f"{c} double" for c in QUOTE_FIELDS)
+    old = spark.createDataFrame([("same", day, 1.0, nan, None, 1.0, 1.0, 1.0), ("other", day, 1.0, 1.0, 1.0, 1.0, 1.0, nan)], columns)
+    new = spark.createDataFrame([("same", day, 1.0, nan, None, 1.0, 1.0, 1.0), ("other", day, 1.0, 1.0, 1.0, 1.0, 1.0, None)], columns)
+    assert [tuple(r) for r in history_changes(old, new).collect()] == [("other", day, "changed", 1.0, 1.0)]
