@@ -11,9 +11,9 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def qualify_identifier(identifier: Column | str, suffix: str, sep: str = "@") -> Column:
+def qualify_identifier(identifier: Column | str, suffix: Column | str, sep: str = "@") -> Column:
     """Append a market or price-source suffix, e.g. ``XS123@BGN``."""
-    return F.concat_ws(sep, _col(identifier), F.lit(suffix))
+    return F.concat_ws(sep, _col(identifier), suffix if isinstance(suffix, Column) else F.lit(suffix))
 
 
 def parse_date(text: Column | str) -> Column:

@@ -49,12 +49,13 @@ HOLDINGS_DATE = _dt.date(2019, 3, 29)
 
 def build_panel(t: BondTables, universe: DataFrame, start=WINDOW_START, end=WINDOW_END,
                 calendar_name: str = "HK", floor: float = YIELD_FLOOR,
-                group_cols=()) -> DataFrame:
+                group_cols=(), quotes: DataFrame | None = None) -> DataFrame:
     """Business-day price rows of live bonds whose snapshot yield passes.
 
     ``universe`` has bond master columns with effective_maturity, plus the
     group columns when several indices run together.  Snapshot values apply
-    to every date.  Rows are clustered by bond_id.
+    to every date.  ``quotes`` stand in for the quote table if given.  Rows
+    are clustered by bond_id.
     """
     g = list(group_cols)
     live = (universe.join(t.bond_snapshot.select("bond_id", "yld"), "bond_id")
@@ -62,7 +63,7 @@ def build_panel(t: BondTables, universe: DataFrame, start=WINDOW_START, end=WIND
     bonds = live.select("bond_id", "issue_date", "effective_maturity", *PANEL_ATTRS)
     if g:
         bonds = bonds.dropDuplicates(["bond_id"])
-    rows = history_rows(t.bond_quotes, bonds, start, end, attrs=PANEL_ATTRS)
+    rows = history_rows(t.bond_quotes if quotes is None else quotes, bonds, start, end, attrs=PANEL_ATTRS)
     cal = business_calendar(t.market_holidays, calendar_name, start, end).where(
         F.col("is_business"))
     panel = (join_bounded(rows, cal, "dt", bound_rows=calendar_rows(start, end))
@@ -81,8 +82,10 @@ class IndexRun:
                  calendar_name: str = "HK", floor: float = YIELD_FLOOR,
                  max_days: int = MAX_DAYS_TO_MATURITY, on_exit: str = "drop",
                  universe: DataFrame | None = None, group_cols=(), groups: int | None = None,
-                 exclude_bonds=(), exclude_tickers=(), missing: str = "void"):
+                 exclude_bonds=(), exclude_tickers=(), missing: str = "void",
+                 quotes: DataFrame | None = None):
         self.t = BondTables(spark, root)
+        self.quotes = quotes
         self.limit = limit
         self.start, self.end = as_date(start), as_date(end)
         self.calendar_name = calendar_name
@@ -111,7 +114,7 @@ class IndexRun:
         ``is_month_end`` so that the rebalance steps read only month-end
         rows (about one day in twenty) and only the columns they use."""
         panel = build_panel(self.t, self.universe, self.start, self.end, self.calendar_name,
-                            self.floor, self.group_cols)
+                            self.floor, self.group_cols, self.quotes)
         return materialize(panel, "index-panel", partition_by=["is_month_end"])
 
     @cached_property

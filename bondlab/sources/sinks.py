@@ -79,6 +79,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0)
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when Spark has finished writing a table at ``path``."""
+    fs, hadoop_path = file_system(spark, path)
+    return fs.exists(hadoop_path.suffix("/_SUCCESS"))
+
+
 def _csv_writer(df: DataFrame):
     """Headed CSV that keeps text exactly as it is: blanks, line breaks, and
     empty text (written as "") apart from null (written as nothing).
