@@ -190,8 +190,8 @@ def _slices_of(path: str, batches):
                 counts.append(count)
             counts = np.concatenate(counts)
             coded = pa.chunked_array(words).dictionary_encode().unify_dictionaries()
-            places = np.concatenate([c.indices.to_numpy() for c in coded.chunks])
-            distinct = coded.chunk(0).dictionary
+            places = np.concatenate([np.zeros(0, np.int32), *(c.indices.to_numpy() for c in coded.chunks)])
+            distinct = coded.chunk(0).dictionary if coded.num_chunks else words[0].slice(0, 0)
             del words, coded
             order = np.argsort(-np.bincount(places, minlength=len(distinct)), kind="stable")
             rank = np.empty(len(order), np.uint32)
