@@ -30,6 +30,7 @@ SCHEMAS: dict[str, T.StructType] = {
         ("bond_id", S), ("src", S), ("dt", DT), ("ticker", S), ("px_mid", D),
         ("px_bid", D), ("px_ask", D), ("z_spread", D), ("oas_duration", D),
         ("ytm", D), ("loaded_at", TS)),
+    "bond_cash_flows": _schema(("bond_id", S), ("pay_date", DT), ("flow", S), ("amount", D)),
     "agency_ratings": _schema(("bond_id", S), ("sp", S), ("moody", S), ("fitch", S),
                               ("composite", S)),
     "index_members": _schema(("index_id", S), ("bond_id", S)),
