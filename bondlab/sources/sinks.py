@@ -20,12 +20,15 @@ from bondlab.session import materialize
 def overwrite_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``df`` and return the stored rows.
 
-    Spark removes the old files before it runs the new plan, so the rows are
-    computed beside the table first: if that fails, the old table is still there.
+    The rows are shuffled right before they are written.  Adaptive execution
+    runs everything up to that shuffle before the old files are removed, so a
+    plan that fails leaves the old table in place.
     """
-    rows = materialize(split_large(df, partition_by) if partition_by else df, "replacement")
-    writer = (split_large(rows, partition_by).write.partitionBy(partition_by) if partition_by else rows.write)
-    writer.mode("overwrite").parquet(path)
+    rows = split_large(df, partition_by) if partition_by else df.hint("rebalance")
+    writer = rows.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
     # The schema is stated, since a table without rows has no file to infer it from.
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
