@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import json
 import os
 import zlib
 from collections import defaultdict
@@ -30,6 +31,7 @@ from bondlab.llm.words import slices
 from bondlab.session import materialize
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+SETTINGS_FILE = "byte_bpe_50k.json"
 # Splits a text into the units that byte pairs are merged within.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
@@ -59,13 +61,16 @@ class Placement(NamedTuple):
 
 @functools.lru_cache(maxsize=2)
 def load_tokenizer(folder: str | None):
-    """Byte-pair encoder of the rank file; special strings are ordinary text."""
+    """Byte-pair encoder of the rank file, with the special tokens that the
+    settings file beside it adds."""
     import tiktoken
 
-    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    with open(path, "rb") as lines:
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, RANK_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.join(folder, SETTINGS_FILE), encoding="utf-8") as file:
+        special = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def tokenize(docs: DataFrame, sequence_tokens: int, end_id: int, tokenizer_dir: str | None = None) -> DataFrame:
@@ -79,7 +84,7 @@ def tokenize(docs: DataFrame, sequence_tokens: int, end_id: int, tokenizer_dir:
             for lo, hi in slices(batch["text"]):
                 rows = []
                 for doc_id, text in zip(batch["doc_id"][lo:hi].to_pylist(), batch["text"][lo:hi].to_pylist()):
-                    ids = np.append(encoder.encode_to_numpy(text or "", disallowed_special=()),
+                    ids = np.append(encoder.encode_to_numpy(text or "", allowed_special="all"),
                                     end_id).astype("<u4")
                     start, stop = 0, len(ids) % sequence_tokens or sequence_tokens
                     piece = 0

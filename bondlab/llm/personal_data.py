@@ -13,7 +13,9 @@ the field see only a small part of a text, but all of its numbers.
 
 from __future__ import annotations
 
+import bisect
 import functools
+import itertools
 import re
 from typing import NamedTuple
 
@@ -84,6 +86,7 @@ _NUMERIC = np.zeros(256, bool)
 _NUMERIC[list(b"0123456789 -.()+")] = True
 _TOKEN = re.compile(r"[0-9]+|[^0-9]")
 _LEAST_DIGITS = 8
+BATCH_TOKENS = 1 << 15
 
 
 class Tagger(NamedTuple):
@@ -177,12 +180,20 @@ def fit_tagger(lines: tuple[str, ...] = tuple(EXAMPLES), steps: int = 100, penal
 
 
 def decode(runs: list[Run], tagger: Tagger) -> list[np.ndarray]:
-    """Likeliest labels of every run; runs of similar length share a batch."""
+    """Likeliest labels of every run.
+
+    Runs of similar length share a batch of at most ``BATCH_TOKENS``, so one
+    long run neither widens the others nor takes more than its own length.
+    """
     features = [_features(run, tagger.words) for run in runs]
     order = np.argsort([len(f) for f in features], kind="stable")
     out: list = [None] * len(runs)
-    for at in range(0, len(order), 512):
-        batch = order[at:at + 512]
+    at = 0
+    while at < len(order):
+        stop = at + 1
+        while stop < len(order) and len(features[order[stop]]) * (stop + 1 - at) <= BATCH_TOKENS:
+            stop += 1
+        batch, at = order[at:stop], stop
         lengths = np.array([len(features[i]) for i in batch])
         padded = np.zeros((len(batch), lengths.max(), 5), np.int64)
         for row, i in enumerate(batch):
@@ -303,6 +314,19 @@ def _tagged(run: Run, labels: np.ndarray):
         at += len(token)
 
 
+class _Taken:
+    """Which parts of a text the well-formed spans cover."""
+
+    def __init__(self, spans):
+        spans = sorted((start, end) for _, start, end, _ in spans)
+        self.starts = [start for start, _ in spans]
+        self.reach = list(itertools.accumulate((end for _, end in spans), max))
+
+    def free(self, start: int, end: int) -> bool:
+        before = bisect.bisect_left(self.starts, end)
+        return not before or self.reach[before - 1] <= start
+
+
 def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFrame:
     """All columns of ``docs`` and ``personal_data``: spans in code points,
     ordered by kind and start; ``known`` tells the spans of fixed patterns.
@@ -324,10 +348,10 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
                 spans, rest = _row_spans(runs[row], data[bounds[row]:bounds[row + 1]].tobytes())
                 found[row] = [(*span, True) for span in spans]
                 waiting += [(row, a, run) for a, run in rest]
+        taken = {row: _Taken(found[row]) for row, _, _ in waiting}
         for (row, at, run), labels in zip(waiting, decode([w[2] for w in waiting], shared.value)):
-            for kind, a, b in _tagged(run, labels):
-                if all(at + b <= s or e <= at + a for _, s, e, _ in found[row]):
-                    found[row].append((kind, at + a, at + b, False))
+            found[row] += [(kind, at + a, at + b, False) for kind, a, b in _tagged(run, labels)
+                           if taken[row].free(at + a, at + b)]
         for row, spans in enumerate(found):
             if spans:
                 own = data[bounds[row]:bounds[row + 1]]

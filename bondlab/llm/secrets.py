@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from math import log10
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,14 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from bondlab.llm.words import column_bytes, hash_text, hash_words, slices
+from bondlab.llm.words import column_bytes, hash_spans, hash_words, slices
 from bondlab.session import materialize
 
 KINDS = ("assign", "access", "hex", "password")
 SPANS = "array<struct<kind: string, start: long, end: long, known: boolean, guesses: double>>"
 ASSIGN = re.compile(rb"(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.I)
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
-CONTEXT = re.compile(rb"(?:pwd|pass(?:word|wd|phrase|code)?|secret|token|credentials?|login|auth|apikey|[a-z]+_key)"
+CONTEXT = re.compile(rb"(?:pwd|pass(?:word|wd|phrase|code)?|secret|token|credentials?|login|auth|apikey|(?<![a-z])[a-z]+_key)"
                      rb"[\"']?[ \t]*[:=][ \t]*(?:\"([^\"\s]+)\"|'([^'\s]+)'|([^\s\"',;]+))", re.I)
 LEAST_GUESSES = 10.0       # decimal logarithm
 DICTIONARY_WORDS = 10_000
@@ -49,16 +50,47 @@ def _run_ends(text: str, follows) -> list[int]:
     return ends
 
 
-def guess_cost(value: str, ranks: dict[int, int]) -> float:
+class CommonWords(NamedTuple):
+    """Hashes of the most common words, sorted, with their frequency ranks."""
+
+    hashes: np.ndarray
+    ranks: np.ndarray
+
+    def of(self, hashes: np.ndarray) -> np.ndarray:
+        """The rank of every word, 0 for those that are not common."""
+        if not len(self.hashes):
+            return np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.ranks[at], 0)
+
+
+def _words_inside(low: str, ranks: CommonWords) -> dict[int, list[tuple[int, int]]]:
+    """Common words in a lower-case text: start -> (end, rank)."""
+    letters = np.array([c.isalpha() for c in low] + [False])
+    stops = np.flatnonzero(~letters)
+    left = stops[np.searchsorted(stops, np.arange(len(low)))] - np.arange(len(low))  # letters from each place on
+    data = np.frombuffer(low.encode("utf-8", "replace"), np.uint8)
+    places = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    found: dict[int, list[tuple[int, int]]] = {}
+    for size in range(3, min(LONGEST_WORD, int(left.max(initial=0))) + 1):
+        starts = np.flatnonzero(left >= size)
+        rank = ranks.of(hash_spans(data, places[starts], places[starts + size]))
+        for start, own in zip(starts[rank > 0].tolist(), rank[rank > 0].tolist()):
+            found.setdefault(start, []).append((start + size, own))
+    return found
+
+
+def guess_cost(value: str, ranks: CommonWords) -> float:
     """Decimal logarithm of the guesses that the cheapest segmentation needs.
 
-    ``ranks`` gives the frequency rank of common words by ``hash_text``.
+    Time and memory grow with the length of the value, not with its square.
     """
-    n, low = len(value), value.lower()
+    n, low = len(value), "".join(c.lower() if len(c.lower()) == 1 else c for c in value)
     cheapest = [0.0] + [float("inf")] * n
     same = _run_ends(low, lambda a, b: a == b)
     walks = _run_ends(low, lambda a, b: (a, b) in _BESIDE)
     steps = [_run_ends(low, lambda a, b, d=d: ord(b) - ord(a) == d and a.isalnum() and b.isalnum()) for d in (1, -1)]
+    words = _words_inside(low, ranks)
     dates: dict[int, int] = {}
     for start in range(n):
         if value[start].isdigit() and (match := DATE.match(value, start)):
@@ -80,18 +112,14 @@ def guess_cost(value: str, ranks: dict[int, int]) -> float:
                 offer(run[i], here + 1.0 + log10(run[i] - i))
         if i in dates:
             offer(dates[i], here + (2.1 if dates[i] - i == 4 else 4.6))
-        if low[i].isalpha():
-            for j in range(i + 3, min(n, i + LONGEST_WORD) + 1):
-                if not low[j - 1].isalpha():
-                    break
-                if rank := ranks.get(hash_text(low[i:j])):
-                    case = 0.0 if value[i:j] == low[i:j] else 0.3 if value[i + 1:j] == low[i + 1:j] else 1.0
-                    offer(j, here + log10(rank + 1) + case)
+        for j, rank in words.get(i, ()):
+            case = 0.0 if value[i:j] == low[i:j] else 0.3 if value[i + 1:j] == low[i + 1:j] else 1.0
+            offer(j, here + log10(rank + 1) + case)
     return cheapest[n]
 
 
-def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> dict[int, int]:
-    """Frequency ranks of the most common words of the corpus, by hash."""
+def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> CommonWords:
+    """The most common words of the corpus."""
 
     def run(batches):
         keys, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
@@ -109,7 +137,9 @@ def common_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> dict[int, int
     # Written first, so that tasks merge their candidates instead of the driver.
     top = materialize(counted.orderBy(F.desc("n"), "word").limit(size), "common-words").orderBy(
         F.desc("n"), "word").collect()
-    return {row["word"] % 2**64: rank for rank, row in enumerate(top, 1)}
+    hashes = np.array([row["word"] for row in top], np.int64).view(np.uint64)
+    order = np.argsort(hashes)
+    return CommonWords(hashes[order], order + 1)
 
 
 def _hex_runs(data: np.ndarray, bounds: np.ndarray):
@@ -127,7 +157,7 @@ def _hex_runs(data: np.ndarray, bounds: np.ndarray):
             a, row = end, row + 1
 
 
-def _row_secrets(text: bytes, ranks: dict[int, int]):
+def _row_secrets(text: bytes, ranks: CommonWords):
     for match in ASSIGN.finditer(text):
         if len(match[1]) >= 6:
             yield "assign", *match.span(), True, guess_cost(match[1].decode(), ranks)
@@ -136,7 +166,7 @@ def _row_secrets(text: bytes, ranks: dict[int, int]):
             yield "access", *match.span(), True, None
 
 
-def find_secrets(docs: DataFrame, ranks: dict[int, int]) -> DataFrame:
+def find_secrets(docs: DataFrame, ranks: CommonWords) -> DataFrame:
     """All columns of ``docs`` and ``secrets``: spans in code points, ordered
     by start and kind.  ``known`` tells the spans of fixed patterns, and
     ``guesses`` the decimal logarithm of the guesses that a value needs.

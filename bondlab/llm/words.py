@@ -141,6 +141,12 @@ def hash_text(word: str) -> int:
     return int(_hash_spans(folded, np.array([0]), np.array([len(data)]))[0])
 
 
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of parts of a lower-case text, as ``hash_words`` gives them for
+    whole words.  Both bounds must grow; the parts may overlap."""
+    return _hash_spans(np.where(data == 0, 1, data).astype(np.uint8), starts, ends)
+
+
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words inside a row, and the row bounds.
 
