@@ -24,15 +24,22 @@ from bondlab.session import checkpoint_dir, materialize
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose doc_id is not listed; the list is broadcast only
-    if its row count allows it."""
+    if its row count allows it.  Documents without an id can't be told apart,
+    so they stay."""
     rejected = materialize(rejected.select("doc_id").distinct(), "rejected")
     return join_bounded(docs, rejected, "doc_id", "left_anti", bound_rows=rejected.count()).select(*docs.columns)
 
 
+def packaged(docs: DataFrame) -> DataFrame:
+    """The id and text of every document, beside the whole row.  What an
+    operator adds then never meets a column of the same name."""
+    return docs.select("doc_id", "text", F.struct("*").alias("_document"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones finds toxic."""
-    scored = find_toxic_passages(docs, fit_toxicity(docs, table(spark, root, "labels")))
-    return scored.where(F.col("score") < TOXIC_SCORE).select(*docs.columns)
+    scored = find_toxic_passages(packaged(docs), fit_toxicity(docs, table(spark, root, "labels")))
+    return scored.where(F.col("score") < TOXIC_SCORE).select("_document.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -47,12 +54,12 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data by its kind, and correct the stated length."""
-    text = redacted(F.col("text"), F.col("personal_data"))
-    clean = find_personal_data(docs).withColumn("text", text)
+    found = find_personal_data(packaged(docs))
+    clean = F.col("_document").withField("text", redacted(F.col("text"), F.col("personal_data")))
     if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.when(F.size("personal_data") > 0, F.length("text").cast("long"))
-                                 .otherwise(F.col("n_chars")))
-    return clean.select(*docs.columns)
+        length = F.when(F.size("personal_data") > 0, F.length(clean["text"]).cast("long"))
+        clean = clean.withField("n_chars", F.coalesce(length, F.col("_document.n_chars")))
+    return found.select(clean.alias("_document")).select("_document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
