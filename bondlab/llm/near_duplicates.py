@@ -11,10 +11,12 @@
    skipping pairs already connected, so every link left out joins documents
    that are in one component anyway.
 
-Lists and groups beyond a size limit are split into blocks, and every pair
-of blocks is compared in a task of its own: no task holds more than two
-blocks, no row stands for a pair inside a group except forest links, and
-nothing is capped.
+Lists and groups beyond a size limit are split into blocks that are compared
+apart, each together with a few members that all blocks of the group receive.
+Near copies are nearly all connected by then.  Only members outside a group's
+largest component are compared with the whole group, block by block.  So the
+work on a group of near copies grows with its size, no task holds more than
+two blocks, and nothing is capped.
 
 ``matches`` follows from the similarity asked for, so that a pair at exactly
 that similarity misses step 2 with a probability below 4 in a million (at 0.8
@@ -29,6 +31,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bondlab.llm.components import connected_components
 from bondlab.llm.grouped_batches import group_bounds, whole_groups
@@ -41,9 +44,10 @@ MOST_MATCHES = 17            # more would post less, but miss more of the close
 MISSED = 4e-6                # probability that a pair on the threshold is no candidate
 LIST_BLOCK = 1024            # members of a list or group that one block holds
 SET_BLOCK_BYTES = 32 << 20   # shingle sets that one block holds
+HUB_SHARE = 8                # every block also gets members of the whole group, an eighth of a block
 _FACTORS = np.random.Generator(np.random.PCG64(7)).integers(
     1, 2**62, size=COORDINATES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-BLOCKED = ["grp", "low", "high"]
+BLOCKED = ["grp", "cell"]    # rows that are compared in one task
 
 
 def least_matches(similarity: float) -> int:
@@ -120,22 +124,76 @@ def _post(classes: DataFrame, matches: int) -> DataFrame:
     return classes.select("id", "signature").mapInArrow(run, "grp long, id long, brief binary")
 
 
-def _in_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add the block columns: a member of a group with ``blocks`` blocks (in
-    ``sizes``, which lists only groups of more than one) goes to every pair
-    of blocks that holds its own."""
-    sizes = materialize(sizes, "large-groups")
-    n = sizes.count()
-    if n:
-        members = join_bounded(members, sizes, "grp", "left", bound_rows=n)
-        members = members.withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-        members = members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-        members = members.withColumn("other", F.explode(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int"))))
-        members = members.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-        members = members.drop("blocks", "other")
-    else:
-        members = members.withColumns({c: F.lit(0) for c in ("block", "low", "high")})
-    return members.repartition(*BLOCKED).sortWithinPartitions(*BLOCKED, "id")
+def first_cells(members: DataFrame, large: DataFrame, bound_rows: int) -> DataFrame:
+    """Add ``cells``, the blocks that each member goes to: its own, or all of
+    its group for the few that connect the blocks.  ``large`` has the number
+    of ``blocks`` of groups with more than one."""
+    blocks = F.coalesce("blocks", F.lit(1))
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    everywhere = F.pmod(F.hash("id"), blocks * HUB_SHARE) == 0
+    cells = F.when(everywhere, F.sequence(F.lit(0), (blocks - 1).cast("int"))).otherwise(F.array(own))
+    return join_bounded(members, large, "grp", "left", bound_rows).select(*members.columns, cells.alias("cells"))
+
+
+def open_groups(reached: DataFrame) -> DataFrame:
+    """Groups in more than one piece: their largest component ``main``, and
+    the number of blocks ``rests`` that hold the members outside it."""
+    parts = reached.groupBy("grp", "blocks", "known").count()
+    return parts.groupBy("grp").agg(
+        F.max_by("known", "count").alias("main"),
+        F.ceil((F.sum("count") - F.max("count")) * F.max("blocks") / F.sum("count")).cast("int").alias("rests")
+    ).where("rests > 0")
+
+
+def second_cells(reached: DataFrame, unfinished: DataFrame, bound_rows: int) -> DataFrame:
+    """Add ``cells`` for comparing members outside the largest component (side
+    2) with all members (side 1).  A pair of two outsiders meets once."""
+    outside = F.col("known") != F.col("main")
+    own, other = F.pmod(F.xxhash64("id"), "blocks").cast("int"), F.pmod(F.hash("id"), "rests").cast("int")
+
+    def cell(block, rest, side):
+        return F.struct((block * F.col("rests") + rest).alias("cell"), F.lit(side).alias("side"))
+
+    among_all = F.transform(F.sequence(F.lit(0), F.when(outside, other).otherwise(F.col("rests") - 1)),
+                            lambda rest: cell(own, rest, 1))
+    as_rest = F.transform(F.sequence(F.lit(0), (F.col("blocks") - 1).cast("int")), lambda block: cell(block, other, 2))
+    cells = F.when(outside, F.concat(among_all, as_rest)).otherwise(among_all)
+    return join_bounded(reached, unfinished, "grp", bound_rows=bound_rows).withColumn("cells", cells).drop(
+        "blocks", "main", "rests")
+
+
+def _components(members: DataFrame, blocks: DataFrame, compare, load=lambda members: members) -> DataFrame:
+    """(id, component) under the links that ``compare`` finds in each group.
+
+    ``members`` has ``grp`` and ``id``; ``load`` adds what is compared, once
+    for every member.  ``blocks`` lists the groups of more than one block.
+    """
+
+    def links(placed: DataFrame) -> DataFrame:
+        return placed.repartition(*BLOCKED).sortWithinPartitions(*BLOCKED, "id").mapInArrow(compare, "a long, b long")
+
+    large = materialize(blocks, "large-groups")
+    n = large.count()
+    if not n:
+        return connected_components(links(load(members).withColumn("cell", F.lit(0))))
+    placed = load(first_cells(members, large, n))
+    found = connected_components(links(placed.withColumn("cell", F.explode("cells")).drop("cells")))
+    reached = materialize(join_bounded(members, large, "grp", bound_rows=n).join(found, "id", "left").withColumn(
+        "known", F.coalesce("component", "id")).drop("component"), "reached")
+    unfinished = materialize(open_groups(reached), "unfinished-groups")
+    n = unfinished.count()
+    if not n:
+        return found
+    placed = load(second_cells(reached, unfinished, n)).withColumn("at", F.explode("cells"))
+    more = links(placed.withColumns({"cell": F.col("at.cell"), "side": F.col("at.side")}).drop("at", "cells"))
+    return connected_components(more.union(found.select("id", "component")))
+
+
+def _state(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's component so far, and its side: rows of one side are not compared."""
+    if "side" in table.column_names:
+        return table["known"].to_numpy().copy(), table["side"].to_numpy()
+    return table["id"].to_numpy().copy(), np.arange(table.num_rows)
 
 
 def _edges(found) -> pa.RecordBatch:
@@ -153,14 +211,12 @@ def _merge_lists(batches, matches: int):
         bounds = group_bounds(table, BLOCKED)
         sizes = np.diff(bounds)
         first, end = np.repeat(bounds[:-1], sizes), np.repeat(bounds[1:], sizes)
-        ids, block = table["id"].to_numpy(), table["block"].to_numpy()
-        cross = table["low"].to_numpy() != table["high"].to_numpy()
+        ids, (label, side), found = table["id"].to_numpy(), _state(table), []
         brief = np.frombuffer(b"".join(table["brief"].to_pylist()), np.uint8).reshape(-1, COORDINATES)
-        label, found = np.arange(len(ids)), []
         active, step = np.flatnonzero(sizes[np.searchsorted(bounds, first, "right") - 1] > 1), 1
         while len(active := active[active + step < end[active]]):
             near = active + step
-            test = (label[active] != label[near]) & ~(cross[active] & (block[active] == block[near]))
+            test = (label[active] != label[near]) & (side[active] != side[near])
             i, j = active[test], near[test]
             keep = _agreeing(brief[i], brief[j], matches)
             for x, y in zip(i[keep], j[keep]):
@@ -183,18 +239,17 @@ def _compare_sets(similarity: float):
                 if hi - lo < 2:
                     continue
                 group = table.slice(lo, hi - lo)
-                ids, block = group["id"].to_numpy(), group["block"].to_numpy()
-                cross = group["low"][0].as_py() != group["high"][0].as_py()
+                ids, (label, side) = group["id"].to_numpy(), _state(group)
                 sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
                 sizes = np.array([len(s) for s in sets])
                 starts = np.concatenate([[0], np.cumsum(sizes)])
                 words = np.unique(np.concatenate(sets), return_inverse=True)[1]
-                mark, label = np.zeros(words.max() + 1, bool), np.arange(len(ids))
+                mark = np.zeros(words.max() + 1, bool)
                 for i in range(len(ids) - 1):
                     rest = np.arange(i + 1, len(ids))
                     small, large = np.minimum(sizes[i], sizes[rest]), np.maximum(sizes[i], sizes[rest])
                     rest = rest[(label[rest] != label[i]) & (100 * small >= percent * large)
-                                & ~(cross & (block[rest] == block[i]))]
+                                & (side[rest] != side[i])]
                     if not len(rest):
                         continue
                     own = words[starts[i]:starts[i + 1]]
@@ -218,7 +273,8 @@ def _compare_sets(similarity: float):
 
 
 def _with_sets(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
-    """Full shingle sets of the listed documents, read again from their texts."""
+    """Add the full shingle sets of the listed documents, read again from their texts."""
+    schema = T.StructType([*members.schema, T.StructField("shingles", T.BinaryType())])
 
     def run(batches):
         for batch in batches:
@@ -226,12 +282,12 @@ def _with_sets(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataF
                 keys, bounds = shingle_sets(batch["text"][lo:hi], shingle_words)
                 sets = [keys[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["grp"][lo:hi], batch["id"][lo:hi], pa.array(sets, pa.binary())],
-                    names=["grp", "id", "shingles"])
+                    [*(batch[c][lo:hi] for c in schema.names[:-1]), pa.array(sets, pa.binary())], names=schema.names)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    listed = join_bounded(texts, members.select("id", "grp"), "id", bound_rows=members.count())
-    return listed.select("grp", "id", "text").mapInArrow(run, "grp long, id long, shingles binary")
+    # With its cells a listed row takes a few times the space of a plain one.
+    return join_bounded(texts, members, "id", bound_rows=4 * members.count()).select(
+        *members.columns, "text").mapInArrow(run, schema)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -259,15 +315,13 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
     postings = _post(classes, matches)
     lists = postings.groupBy("grp").count().where(F.col("count") > LIST_BLOCK).select(
         "grp", F.ceil(F.col("count") / LIST_BLOCK).alias("blocks"))
-    candidates = _in_blocks(postings, lists).mapInArrow(
-        lambda batches: _merge_lists(batches, matches), "a long, b long")
-    members = materialize(connected_components(candidates).withColumnRenamed("component", "grp"), "candidates")
+    candidates = _components(postings, lists, lambda batches: _merge_lists(batches, matches))
+    members = materialize(candidates.withColumnRenamed("component", "grp"), "candidates")
     volumes = members.join(classes.select("id", "n"), "id").groupBy("grp").agg(
         F.greatest(F.ceil(F.sum("n") * 8 / SET_BLOCK_BYTES), F.ceil(F.count("*") / LIST_BLOCK)).alias("blocks")
     ).where("blocks > 1")
-    links = _in_blocks(_with_sets(docs, members, shingle_words), volumes).mapInArrow(
-        _compare_sets(similarity), "a long, b long")
-    components = connected_components(links)
+    components = _components(members, volumes, _compare_sets(similarity),
+                             lambda listed: _with_sets(docs, listed, shingle_words))
     labelled = classes.select("set_a", "set_b", "id").join(components, "id", "left").select(
         "set_a", "set_b", F.coalesce("component", "id").alias("found"))
     linked = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(labelled, ["set_a", "set_b"], "left")
