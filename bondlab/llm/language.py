@@ -62,6 +62,23 @@ def _probes(keys: np.ndarray):
         yield (keys >> np.uint64(probe * SLOT_BITS)) & np.uint64((1 << SLOT_BITS) - 1)
 
 
+def sample_ids(labelled: DataFrame, sizes: dict[str, int], most: int) -> DataFrame:
+    """The ``most`` ids of each language with the smallest hashes.
+
+    Ids whose hash can't be among them are left out before the sort, so a
+    frequent language sends a few thousand ids to one task, not all.  The
+    bound leaves ``2 * most + 100`` ids on average; fewer than ``most`` is
+    less likely than one in a billion.
+    """
+    near = 2 * most + 100
+    bounds = labelled.sparkSession.createDataFrame(
+        [(lang, near * 2**64 // n - 2**63 if n > near else None) for lang, n in sizes.items()],
+        "lang string, bound long")  # no bound: all ids
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash", "doc_id"))
+    return labelled.withColumn("hash", F.xxhash64("doc_id")).join(F.broadcast(bounds), "lang").where(
+        "bound IS NULL OR hash <= bound").withColumn("place", place).where(F.col("place") <= most).select("doc_id").distinct()
+
+
 def fit_languages(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> LanguageFilter:
     """Learn from ``text`` and ``lang`` of rows where neither is null.
 
@@ -69,10 +86,9 @@ def fit_languages(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Langua
     a hash of the id.  An n-gram counts for a language when it stands in two
     of its documents at least.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     sample = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "lang", "text")
-    chosen = sample.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(
-        F.col("place") <= max_documents).select("doc_id").distinct()
+    sizes = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
+    chosen = sample_ids(sample.select("doc_id", "lang"), sizes, max_documents)
 
     def run(batches):
         for batch in batches:
@@ -90,7 +106,6 @@ def fit_languages(docs: DataFrame, max_documents: int = MAX_DOCUMENTS) -> Langua
     # ids of at most max_documents rows per language
     counted = sample.join(F.broadcast(chosen), "doc_id").select("lang", "text").mapInArrow(
         run, "lang string, ngram long, n long").groupBy("lang", "ngram").agg(F.sum("n").alias("n")).where("n > 1")
-    sizes = {r["lang"]: r["count"] for r in sample.groupBy("lang").count().collect()}
     read = docs.sparkSession.createDataFrame(
         [(lang, float(min(n, max_documents))) for lang, n in sizes.items()], "lang string, read double")
     shares = counted.join(F.broadcast(read), "lang").withColumn("share", F.col("n") / F.col("read"))
