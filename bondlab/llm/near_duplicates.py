@@ -4,8 +4,10 @@
    minima.  Documents with equal sets form one class; only classes go on.
 2. Classes are posted under their coordinate-value pairs.  Two signatures
    that agree in ``matches`` of ``COORDINATES`` places must share one of the
-   first ``COORDINATES - matches + 1`` (the prefix), so only those are
-   posted.  Each posting list is merged counting agreements, skipping pairs
+   first ``COORDINATES - matches + 1`` (the prefix) in any order that is the
+   same for all, so only those are posted.  Common pairs come last in that
+   order: a passage that many documents quote makes no list of unrelated
+   texts, unless it is most of each.  Each posting list is merged counting agreements, skipping pairs
    that are already connected, and gives the links of a spanning forest.
 3. Inside each connected group the full shingle sets are compared, again
    skipping pairs already connected, so every link left out joins documents
@@ -33,6 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bondlab.llm.array_store import SortedArrays, store_sorted
 from bondlab.llm.components import connected_components
 from bondlab.llm.grouped_batches import group_bounds, whole_groups
 from bondlab.llm.words import hash_words, mix, slices, windows
@@ -101,9 +104,30 @@ def sign(docs: DataFrame, shingle_words: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_a long, set_b long, signature binary")
 
 
-def _post(classes: DataFrame, matches: int) -> DataFrame:
-    """One row per class and prefix coordinate; ``brief`` holds one byte of
-    every coordinate, enough to count agreements (a chance agreement adds a
+def _value_keys(signatures: pa.Array) -> np.ndarray:
+    """One key for every coordinate-value pair, a row for each signature."""
+    values = np.frombuffer(b"".join(signatures.to_pylist()), np.uint32).reshape(-1, COORDINATES)
+    return mix((values.astype(np.uint64) | np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)).ravel()).reshape(
+        values.shape)
+
+
+def _common_values(classes: DataFrame) -> SortedArrays | None:
+    """How many classes have a coordinate-value pair, for pairs of more than a block."""
+
+    def run(batches):
+        for batch in batches:
+            keys, n = np.unique(_value_keys(batch["signature"]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], names=["key", "n"])
+
+    counted = classes.select("signature").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    common = materialize(counted.where(F.col("n") > LIST_BLOCK), "common-values")
+    rows = common.count()
+    return store_sorted(common, "common-values", rows) if rows else None
+
+
+def _post(classes: DataFrame, matches: int, common: SortedArrays | None) -> DataFrame:
+    """One row per class and coordinate of its prefix; ``brief`` holds one byte
+    of every coordinate, enough to count agreements (a chance agreement adds a
     candidate, it never hides one)."""
 
     def run(batches):
@@ -112,12 +136,13 @@ def _post(classes: DataFrame, matches: int) -> DataFrame:
             n = batch.num_rows
             if not n:
                 continue
-            values = np.frombuffer(b"".join(batch["signature"].to_pylist()), np.uint32).reshape(n, COORDINATES)
-            places = np.arange(prefix, dtype=np.uint64) << np.uint64(32)
-            keys = mix(values[:, :prefix].astype(np.uint64) | places)
-            brief = [row.tobytes() for row in values.astype(np.uint8)]
+            keys = _value_keys(batch["signature"])
+            if common is not None:
+                counts = common.find(keys.ravel())[1][0].reshape(keys.shape)
+                keys = np.take_along_axis(keys, np.argsort(counts, axis=1, kind="stable"), axis=1)
+            brief = [np.frombuffer(s, np.uint32).astype(np.uint8).tobytes() for s in batch["signature"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(np.asarray(batch["id"]), prefix)),
+                [pa.array(keys[:, :prefix].ravel().view(np.int64)), pa.array(np.repeat(np.asarray(batch["id"]), prefix)),
                  pa.array(np.repeat(np.array(brief, object), prefix), pa.binary())],
                 names=["grp", "id", "brief"])
 
@@ -312,7 +337,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, shingle_words: int
             F.min("doc_id").alias("id"), F.first("n_shingles").alias("n"), F.first("signature").alias("signature")),
         "classes")
     matches = least_matches(similarity)
-    postings = _post(classes, matches)
+    postings = _post(classes, matches, _common_values(classes))
     lists = postings.groupBy("grp").count().where(F.col("count") > LIST_BLOCK).select(
         "grp", F.ceil(F.col("count") / LIST_BLOCK).alias("blocks"))
     candidates = _components(postings, lists, lambda batches: _merge_lists(batches, matches))
