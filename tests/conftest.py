@@ -27,7 +27,8 @@ def scratch():
 @pytest.fixture(scope="session")
 def spark(scratch):
     session = build_session(master="local[4]", shuffle_partitions=8,
-                            extra={"spark.bondlab.store.dir": f"{scratch}/store"})
+                            extra={"spark.bondlab.store.dir": f"{scratch}/store",
+                                   "spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
     yield session
     session.stop()
