@@ -25,6 +25,17 @@ from bondlab.sources.schemas import QUOTE_FIELDS
 FIRST_SOURCE = "BGN"
 SECOND_SOURCE = "BVAL"
 QUOTE_KEY = ("bond_id", "src", "dt")
+ROWS_PER_TASK = 250_000
+
+
+def spread_rows(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle ``rows`` by ``keys`` into tasks of about ``ROWS_PER_TASK`` rows.
+
+    Aggregates that hold all keys of a task then need the same memory for a
+    history of any length.  The rows are counted without reading a column.
+    """
+    tasks = max(rows.count() // ROWS_PER_TASK + 1, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys)
 
 
 def latest_per_key(df: DataFrame, keys=QUOTE_KEY, order_col: str = "loaded_at") -> DataFrame:

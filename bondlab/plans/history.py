@@ -19,7 +19,7 @@ from bondlab.operators.calendar import business_calendar as build_calendar, cale
 from bondlab.operators.joins import join_bounded
 from bondlab.operators.history import (FIRST_SOURCE, QUOTE_KEY, SECOND_SOURCE, choose_source, fill_forward,
                                        filled_source, flag_gaps, latest_per_key, life_spans, reduce_seed,
-                                       within_life)
+                                       spread_rows, within_life)
 from bondlab.plans.universe import SCREEN_INDEX, screened_universe
 from bondlab.session import materialize, store_root
 from bondlab.sources.schemas import QUOTE_FIELDS
@@ -225,7 +225,7 @@ def quote_restatements(spark: SparkSession, root: str) -> DataFrame:
     t = BondTables(spark, root)
     # One shuffle by quote key serves both steps: copies share key and load
     # time, so one row per load keeps the counts exact, then loads per key.
-    loads = t.bond_quotes.select(*QUOTE_KEY, "loaded_at", "px_mid").repartition(*QUOTE_KEY)
+    loads = spread_rows(t.bond_quotes.select(*QUOTE_KEY, "loaded_at", "px_mid"), *QUOTE_KEY)
     per_load = loads.groupBy(*QUOTE_KEY, "loaded_at").agg(F.first("px_mid").alias("px_mid"))
     audit = per_load.groupBy(*QUOTE_KEY).agg(
         F.count(F.lit(1)).alias("loads"),

@@ -10,8 +10,9 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from bondlab.operators import history
 from bondlab.operators.history import fill_forward, latest_per_key, reduce_seed
-from bondlab.plans.history import HISTORY_COLUMNS, by_bucket, history_rows, update_history
+from bondlab.plans.history import HISTORY_COLUMNS, by_bucket, history_rows, quote_restatements, update_history
 from bondlab.sources.schemas import QUOTE_FIELDS
 
 D = dt.date
@@ -219,3 +220,18 @@ def test_history_changes_compare_every_column(spark):
     old = spark.createDataFrame([("same", day, 1.0, nan, None, 1.0, 1.0, 1.0), ("other", day, 1.0, 1.0, 1.0, 1.0, 1.0, nan)], columns)
     new = spark.createDataFrame([("same", day, 1.0, nan, None, 1.0, 1.0, 1.0), ("other", day, 1.0, 1.0, 1.0, 1.0, 1.0, None)], columns)
     assert [tuple(r) for r in history_changes(old, new).collect()] == [("other", day, "changed", 1.0, 1.0)]
+
+
+def daily_quotes(spark, bonds, days):
+    """Quotes at 100 of every bond, each loaded twice."""
+    return spark.createDataFrame(
+        [quote(f"B{b}", "BGN", D(2019, 1, 1) + dt.timedelta(d), 100.0, TS(2019, 3, load))
+         for b in range(bonds) for d in range(days) for load in (1, 2)], QUOTE_SCHEMA)
+
+
+def test_restatements_split_a_longer_history_over_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(history, "ROWS_PER_TASK", 20, raising=False)
+    daily_quotes(spark, 30, 20).write.parquet(f"{tmp_path}/bond_quotes.parquet")
+    found = quote_restatements(spark, str(tmp_path))
+    assert found.count() == 600
+    assert found.rdd.getNumPartitions() > 60
