@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bondlab.functions.numeric import usable
-from bondlab.operators.history import FIRST_SOURCE, QUOTE_KEY, SECOND_SOURCE
+from bondlab.operators.history import FIRST_SOURCE, QUOTE_KEY, SECOND_SOURCE, spread_rows
 from bondlab.sources.tables import BondTables
 
 ROUNDING = 1e-9  # a difference this close to a limit is on it
@@ -25,7 +25,7 @@ def challenged_prices(quotes: DataFrame, jump: float = 0.10, frozen_days: int =
     The latest load of a quote counts, if its price is a positive number.  All
     steps work per bond, so the quotes are shuffled once.
     """
-    rows = quotes.select(*QUOTE_KEY, "px_mid", "loaded_at").repartition("bond_id")
+    rows = spread_rows(quotes.select(*QUOTE_KEY, "px_mid", "loaded_at"), "bond_id")
     latest = rows.groupBy(*QUOTE_KEY).agg(F.max_by("px_mid", "loaded_at").alias("px_mid"))
     series = Window.partitionBy("bond_id", "src").orderBy("dt")
     day = Window.partitionBy("bond_id", "dt")

@@ -10,9 +10,9 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from bondlab.operators import history
 from bondlab.operators.history import fill_forward, latest_per_key, reduce_seed
 from bondlab.plans.history import HISTORY_COLUMNS, by_bucket, history_rows, quote_restatements, update_history
+from bondlab.plans.price_checks import challenged_prices
 from bondlab.sources.schemas import QUOTE_FIELDS
 
 D = dt.date
@@ -230,8 +230,15 @@ def daily_quotes(spark, bonds, days):
 
 
 def test_restatements_split_a_longer_history_over_more_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(history, "ROWS_PER_TASK", 20, raising=False)
+    monkeypatch.setattr("bondlab.operators.history.ROWS_PER_TASK", 20)
     daily_quotes(spark, 30, 20).write.parquet(f"{tmp_path}/bond_quotes.parquet")
     found = quote_restatements(spark, str(tmp_path))
     assert found.count() == 600
     assert found.rdd.getNumPartitions() > 60
+
+
+def test_price_checks_split_a_longer_history_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr("bondlab.operators.history.ROWS_PER_TASK", 20)
+    found = challenged_prices(daily_quotes(spark, 30, 20))
+    assert found.where("challenge = 'frozen'").count() == found.count() == 30 * 16
+    assert found.rdd.getNumPartitions() > 60
