@@ -5,14 +5,17 @@ All texts, numbers and passwords here are made up for the tests.
 
 import random
 import time
+import tracemalloc
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from bondlab.llm.personal_data import find_personal_data
+from bondlab.llm.search import _word_hashes
 from bondlab.llm.secrets import DATE, KEY_ROWS, LONGEST_WORD, SPAN_COST, CommonWords, find_secrets, guess_cost
-from bondlab.llm.words import hash_text
+from bondlab.llm.words import ALPHANUMERIC, hash_text, hash_words
 
 WORDS = ["winter", "love", "pass", "secret", "sun", "sunday"]
 
@@ -84,3 +87,14 @@ def test_long_lines_of_numbers_take_seconds(spark):
     found = {r.doc_id: r.personal_data for r in find_personal_data(docs).collect()}
     assert all([(s["kind"], s["start"], s["end"]) for s in found[i]] == [("phone", 5, 19)] for i in range(2, 600))
     assert time.monotonic() - started < 90
+
+
+def test_search_index_hashes_long_columns_in_little_memory():
+    texts = pa.array(["some words of a text " * 500] * 800)  # made up for the test
+    whole = hash_words(texts, ALPHANUMERIC)
+    tracemalloc.start()
+    hashes, lengths = _word_hashes(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (hashes == whole.hashes).all() and (lengths == whole.counts).all()
+    assert peak < 6 * texts.nbytes
