@@ -7,6 +7,7 @@ one stage and no plan grows across stages.
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from bondlab.llm.packing import pack
 from bondlab.llm.personal_data import find_personal_data, redacted
 from bondlab.llm.toxicity import find_toxic_passages, fit_toxicity
 from bondlab.operators.joins import join_bounded
-from bondlab.session import checkpoint_dir, materialize
+from bondlab.session import checkpoint_dir, limit_batches, materialize
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
@@ -31,27 +32,48 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def packaged(docs: DataFrame) -> DataFrame:
-    """The id and text of every document, beside the whole row.  What an
-    operator adds then never meets a column of the same name."""
-    return docs.select("doc_id", "text", F.struct("*").alias("_document"))
+    """The id and text of every document, beside the rest of its row.  What an
+    operator adds then never meets a column of the same name.
 
+    The row holds no second copy of the text, which would double the batches
+    that an operator exchanges with its Python workers.
+    """
+    rest = F.struct("*").withField("text", F.lit(None).cast(docs.schema["text"].dataType))
+    return docs.select("doc_id", "text", rest.alias("_document"))
 
+
+def in_small_batches(stage):
+    """The stage, with whole texts sent to Python workers a few megabytes at a time."""
+
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+        limit_batches(spark)
+        return stage(spark, docs, root)
+
+    return run_stage
+
+
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that a model of the labelled ones finds toxic."""
     scored = find_toxic_passages(packaged(docs), fit_toxicity(docs, table(spark, root, "labels")))
-    return scored.where(F.col("score") < TOXIC_SCORE).select("_document.*")
+    whole = F.col("_document").withField("text", F.col("text"))
+    return scored.where(F.col("score") < TOXIC_SCORE).select(whole.alias("_document")).select("_document.*")
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates."""
     return without(docs, near_duplicates(docs).where(~F.col("kept")))
 
 
+@in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that contain a passage of the benchmark."""
     return without(docs, find_passages(docs, table(spark, root, "benchmark")).where("n_hit > 0"))
 
 
+@in_small_batches
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace personal data by its kind, and correct the stated length."""
     found = find_personal_data(packaged(docs))
@@ -62,6 +84,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return found.select(clean.alias("_document")).select("_document.*")
 
 
+@in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Place every piece of every document in a training sequence."""
     return pack(docs)

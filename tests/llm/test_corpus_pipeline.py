@@ -5,9 +5,12 @@ All texts here are made up for the tests.
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from bondlab.session import BATCH_CONF
 
 WORDS = [a + b for a in ("ba", "do", "ki", "lu", "me", "no") for b in ("ra", "sti", "ven", "wo", "zel", "pam")]
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars", "score", "passages", "personal_data")
@@ -57,3 +60,23 @@ def test_pipeline_packs_what_is_left(spark, corpus):
     rows = corpus_pipeline.run(spark, root).collect()
     assert {r.doc_id for r in rows} == {i for i in texts if i >= 400 or i % 4} - {401, 402, 403}
     assert max(r.offset + r.length for r in rows) <= 1024
+
+
+@pytest.mark.parametrize("stage, operator", [("toxicity", "find_toxic_passages"), ("personal_data", "find_personal_data")])
+def test_operators_get_every_text_once(spark, corpus, monkeypatch, stage, operator):
+    root, texts = corpus
+    given = []
+    real = getattr(corpus_pipeline, operator)
+    monkeypatch.setattr(corpus_pipeline, operator, lambda docs, *more: given.append(docs) or real(docs, *more))
+    dict(corpus_pipeline.STAGES)[stage](spark, spark.read.parquet(f"{root}/documents.parquet"), root)
+    assert sum(len(t or "") for t in texts.values()) <= given[0].toArrow().nbytes < 1.5 * sum(len(t or "") for t in texts.values())
+
+
+def test_stages_send_long_texts_in_small_batches(spark, corpus):
+    root, _ = corpus
+    spark.conf.unset(BATCH_CONF)
+    corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{root}/documents.parquet"), root)
+    texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("word "), 2000).alias("text"))
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long")
+    sizes = [r.n for r in sizes.collect()]
+    assert sum(sizes) >= 20_000_000 and max(sizes) < 5_000_000
