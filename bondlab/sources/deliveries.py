quote_file_load: do less work for records without faults

Symptom: Loading a delivery spends most of its CPU time turning lines into columns.
Evidence: On 434,716 records the stage that reads the text took 15 of the job's JVM CPU seconds. Every field was split and joined again to resolve escape signs, though few fields have any, and the stored copy kept each line's full text beside its columns.
Fix: Fields without a backslash are taken as they are, and the stored copy keeps the text of faulty records only.
Effect: at 1 GB of input CPU 1870 -> 1291 s, shuffle 2.23 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 8.13 -> 8.13 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 9468 -> 6430 s, shuffle 13.35 -> 13.35 GB, spill 0.00 -> 0.00 GB, read 48.70 -> 48.69 GB, longest task 40 -> 24 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 1754 -> 1282 s, shuffle 2.24 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 8.24 -> 8.24 GB, longest task 35 -> 21 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -42,7 +42,8 @@ def unescaped(field: Column) -> Column:
 
     # Between doubled backslashes, every other one starts a sign.
     parts = F.transform(F.split(field, r"\\\\"), plain)
-    return F.when(field != NULL, F.array_join(parts, "\\"))
+    # Most fields have no sign, and they are already plain.
+    return F.when(~F.contains(field, F.lit("\\")), field).when(field != NULL, F.array_join(parts, "\\"))
 
 
 def quote_fields(date_text: Column | None = None) -> dict[str, Column]:
@@ -96,7 +97,9 @@ def load_delivery(spark: SparkSession, folder: str, store: str) -> DataFrame:
     The quotes go to ``<store>/delivered_quotes``, the faulty lines with
     their reason to ``<store>/rejected_records``.
     """
-    rows = materialize(read_delivery(spark, folder), "delivery")
+    # A good record's text is all in its columns; only faulty ones are needed as delivered.
+    faulty_text = F.when(F.col("reason").isNotNull(), F.col("record"))
+    rows = materialize(read_delivery(spark, folder).withColumn("record", faulty_text), "delivery")
     overwrite_table(rows.where(F.col("reason").isNull()).select(*LOADED), f"{store}/delivered_quotes", "dt")
     overwrite_table(rows.where(F.col("reason").isNotNull()).select("record", "reason"), f"{store}/rejected_records")
     return rows.select(*LOADED, "reason")

@@ -5,6 +5,7 @@ import math
 
 from pyspark.sql import functions as F
 
+from bondlab.sources import deliveries
 from bondlab.sources.deliveries import LOADED, load_delivery, quote_fields, record, write_delivery
 from bondlab.sources.schemas import SCHEMAS
 
@@ -44,3 +45,23 @@ def test_faulty_records_are_set_aside(spark, tmp_path):
         assert r.reason is None or all(v is None for v in tuple(r)[2:-1])
     stored = spark.read.parquet(f"{store}/rejected_records").where(F.col("reason").isNotNull()).collect()
     assert {r.record: r.reason for r in stored} == {x: reason for x, reason in lines.items() if reason}
+
+
+def test_only_faulty_records_are_copied_as_text(spark, tmp_path, monkeypatch):
+    copies = []
+
+    def copied(rows, name):
+        copies.append(materialize(rows, name))
+        return copies[-1]
+
+    materialize = deliveries.materialize
+    monkeypatch.setattr(deliveries, "materialize", copied)
+    # Made up: a good record, one without values, one cut off and one without any text.
+    good = "X@BVAL\t2019/3/8\tT\t1\t1\t1\t1\t1\t1\t2019-03-08 22:00:00.000001Z"
+    blank = "\t".join(["X@BVAL", *["\\N"] * 9])
+    lines = [good, good, blank, "X@BVAL\t2019-03-08", ""]
+    write_delivery(spark.createDataFrame([(x,) for x in lines], "record string"), str(tmp_path / "in"))
+    loaded = load_delivery(spark, str(tmp_path / "in"), str(tmp_path / "store")).collect()
+    assert sorted((r.ticker or "", r.reason or "") for r in loaded) == [
+        ("", ""), ("", "cut_off"), ("", "cut_off"), ("T", ""), ("T", "")]
+    assert sorted(str(r.record) for r in copies[0].collect()) == ["", "None", "None", "None", "X@BVAL\t2019-03-08"]
